@@ -115,14 +115,8 @@ _MESSAGES = (
 )
 
 
-_REQUEST_CLASS: list = []
-
-
-def request_class():
-    """The ``ExportTraceServiceRequest`` message class, built once per process."""
-    if _REQUEST_CLASS:
-        return _REQUEST_CLASS[0]
-    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+def _file_descriptor():
+    from google.protobuf import descriptor_pb2
 
     fdp = descriptor_pb2.FileDescriptorProto(
         name="tracemill_otlp_trace.proto", package=_PROTO_PACKAGE, syntax="proto3"
@@ -141,13 +135,25 @@ def request_class():
             field.label = FDP.LABEL_REPEATED if label == "repeated" else FDP.LABEL_OPTIONAL
             if type_name:
                 field.type_name = f".{_PROTO_PACKAGE}.{type_name}"
-    pool = descriptor_pool.DescriptorPool()
-    pool.Add(fdp)
-    cls = message_factory.GetMessageClass(
-        pool.FindMessageTypeByName(f"{_PROTO_PACKAGE}.ExportTraceServiceRequest")
-    )
-    _REQUEST_CLASS.append(cls)
-    return cls
+    return fdp
+
+
+def request_class():
+    """The ``ExportTraceServiceRequest`` message class.
+
+    The descriptor is registered once per process in protobuf's default pool,
+    which also caches the generated class.
+    """
+    from google.protobuf import descriptor_pool, message_factory
+
+    pool = descriptor_pool.Default()
+    full_name = f"{_PROTO_PACKAGE}.ExportTraceServiceRequest"
+    try:
+        descriptor = pool.FindMessageTypeByName(full_name)
+    except KeyError:
+        pool.Add(_file_descriptor())
+        descriptor = pool.FindMessageTypeByName(full_name)
+    return message_factory.GetMessageClass(descriptor)
 
 
 _VALUE_TYPE = pa.struct(
