@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tracemill.functions.avro import avro_long, avro_string
+from tracemill.functions.avro import encode_record
 from tracemill.operators.encode import encode_spans, encode_token_events
 from tracemill.schemas import CANONICAL_FIELDS, PAYLOAD_LOG, TOKEN_EVENTS, TOKEN_LOG
 from tracemill.sources import logs
@@ -102,7 +102,7 @@ def test_corrupt_empty_and_null_payloads(spark):
 def test_avro_long_vectors(spark):
     values = [0, -1, 63, 64, 123, 1668069002431, -(2**63), 2**63 - 1]
     df = spark.createDataFrame([(v,) for v in values], "n long")
-    got = [r[0] for r in df.select(F.hex(avro_long(F.col("n")))).collect()]
+    got = [r[0] for r in df.select(F.hex(encode_record([F.col("n")], ["long"]))).collect()]
     assert got[:6] == ["00", "01", "7E", "8001", "F601", "FEB2C88A8C61"]
     assert got[6] == "FF" * 9 + "01"
     assert got[7] == "FE" + "FF" * 8 + "01"
@@ -110,7 +110,7 @@ def test_avro_long_vectors(spark):
 
 def test_avro_string_is_length_prefixed_utf8(spark):
     df = spark.createDataFrame([("",), ("é" * 40,)], "s string")
-    got = [bytes(r[0]) for r in df.select(avro_string(F.col("s"))).collect()]
+    got = [bytes(r[0]) for r in df.select(encode_record([F.col("s")], ["string"])).collect()]
     assert got[0] == b"\x00"
     assert got[1] == bytes([0xA0, 0x01]) + ("é" * 40).encode()
 
@@ -182,3 +182,40 @@ def test_token_event_dead_letters(spark, value, kind):
     classified = logs.classify_token_events(log, versions)
     (row,) = classified.collect()
     assert row["error_kind"] == kind and row["event"] is None
+
+
+def _python_varint(n: int) -> bytes:
+    u = ((n << 1) ^ (n >> 63)) & ((1 << 64) - 1)
+    out = bytearray()
+    while True:
+        byte = u & 0x7F
+        u >>= 7
+        if u:
+            out.append(byte | 0x80)
+        else:
+            out.append(byte)
+            return bytes(out)
+
+
+def test_avro_long_matches_reference_encoder_on_boundaries(spark):
+    import random
+
+    rng = random.Random(7)
+    values = {0, 1, -1, 2**63 - 1, -(2**63)}
+    for bits in range(1, 64):
+        for delta in (-1, 0, 1):
+            for sign in (1, -1):
+                v = sign * (2**bits + delta) // 2
+                if -(2**63) <= v < 2**63:
+                    values.add(v)
+    values |= {rng.randrange(-(2**63), 2**63) for _ in range(200)}
+    values = sorted(values)
+    df = spark.createDataFrame([(v,) for v in values], "n long")
+    got = [bytes(r[0]) for r in df.select(encode_record([F.col("n")], ["long"])).collect()]
+    assert got == [_python_varint(v) for v in values]
+
+
+def test_record_with_a_null_field_is_null(spark):
+    df = spark.createDataFrame([("a", 1), (None, 2), ("c", None)], "s string, n long")
+    got = [r[0] for r in df.select(encode_record([F.col("s"), F.col("n")], ["string", "long"], b"\x00")).collect()]
+    assert got[0] == bytearray(b"\x00\x02a\x02") and got[1] is None and got[2] is None

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.config import TOKEN_EVENT_TYPES
-from tracemill.functions.avro import avro_enum, avro_long, avro_string, frame_header
+from tracemill.functions.avro import encode_record, enum_ordinal, frame_header
 from tracemill.schemas import CANONICAL_FIELDS
 
 
@@ -32,28 +32,29 @@ def latest_schema_id(schema_versions: DataFrame, subject: str) -> int:
 
 def encode_spans(spans: DataFrame, schema_id: int) -> DataFrame:
     """Encode canonical spans: key = UTF-8 token, value = framed Avro record in wire order."""
-    body = []
-    for column, _, dtype in CANONICAL_FIELDS:
-        encode = avro_long if dtype.typeName() == "long" else avro_string
-        body.append(encode(F.col(column)))
+    columns = [F.col(column) for column, _, _ in CANONICAL_FIELDS]
+    kinds = [dtype.typeName() for _, _, dtype in CANONICAL_FIELDS]
     return spans.select(
         F.encode(F.col("landscape_token"), "UTF-8").alias("key"),
-        F.concat(frame_header(schema_id), *body).alias("value"),
+        encode_record(columns, kinds, frame_header(schema_id)).alias("value"),
     )
 
 
 def encode_token_events(events: DataFrame, schema_id: int) -> DataFrame:
     """Encode token events for a log sink; a tombstone keeps a null value."""
     e = F.col("event")
-    body = F.concat(
+    body = encode_record(
+        [
+            enum_ordinal(e["type"], TOKEN_EVENT_TYPES),
+            e["token"]["value"],
+            e["token"]["owner_id"],
+            e["token"]["secret"],
+            e["token"]["created"],
+            e["token"]["alias"],
+            e["cloned_token"],
+        ],
+        ["long", "string", "string", "string", "long", "string", "string"],
         frame_header(schema_id),
-        avro_enum(e["type"], TOKEN_EVENT_TYPES),
-        avro_string(e["token"]["value"]),
-        avro_string(e["token"]["owner_id"]),
-        avro_string(e["token"]["secret"]),
-        avro_long(e["token"]["created"]),
-        avro_string(e["token"]["alias"]),
-        avro_string(e["cloned_token"]),
     )
     return events.select(
         F.encode(F.col("key"), "UTF-8").alias("key"),
