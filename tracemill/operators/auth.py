@@ -15,24 +15,40 @@ from pyspark.sql import functions as F
 
 from tracemill.config import DEFAULT_BROADCAST_MAX_ROWS
 from tracemill.functions.columns import not_blank
+from tracemill.operators.common import snapshot
 
 AUTHORIZED = "authorized"
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+    """Store the small side of a join once, and mark it for broadcast if it has at most ``max_rows`` rows.
 
-    Counting runs the plan of ``df``; pass a checkpointed or stored table so
-    the count is cheap and the join reads the same rows.
+    The stored table is what gets counted and joined, so the size check holds
+    for the rows actually broadcast. Storing also hides the side's filters from
+    constraint inference, which would otherwise copy them (with the attribute
+    lookup they depend on) onto the large side.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    stored = snapshot(df)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def _usable_token() -> Column:
+    """The entry's key when it can authorize a span, else null (which matches nothing).
+
+    An entry authorizes only when its value equals its key and key and secret
+    are non-blank. A span with a blank token or secret could only equal an
+    entry with the same blank value, so nulling such entries here is the same
+    as requiring non-blank span credentials. It is a projection rather than a
+    filter on purpose: a filter would be inferred onto the span side through
+    the join equality and re-evaluate the attribute lookup there.
+    """
+    ok = (F.col("value") == F.col("key")) & not_blank(F.col("key")) & not_blank(F.col("secret"))
+    return F.when(ok, F.col("key"))
 
 
 def live_credentials(registry: DataFrame) -> DataFrame:
-    """(token, secret) pairs that authorize: entries whose value equals their key."""
-    return registry.where(F.col("value") == F.col("key")).select(
-        F.col("key").alias("_auth_token"), F.col("secret").alias("_auth_secret")
-    )
+    """(token, secret) pairs that authorize a span; unusable entries have a null token."""
+    return registry.select(_usable_token().alias("_auth_token"), F.col("secret").alias("_auth_secret"))
 
 
 def live_tokens(registry: DataFrame) -> DataFrame:
@@ -65,8 +81,7 @@ def authorized_spans(
 ) -> DataFrame:
     """Keep spans with non-blank credentials that match a live registry entry."""
     creds = bounded_broadcast(live_credentials(registry), broadcast_max_rows)
-    usable = fields.where(not_blank(F.col("landscape_token")) & not_blank(F.col("secret")))
-    return usable.join(creds, _credential_condition(usable, creds), "left_semi")
+    return fields.join(creds, _credential_condition(fields, creds), "left_semi")
 
 
 def known_token_spans(
@@ -95,8 +110,8 @@ def with_authorization_asof(
     the span count. The join is an equi-join on (token, secret) with the time
     range as a residual condition; no per-tenant sort of spans is needed.
     """
-    live = intervals.where(F.col("value") == F.col("key")).select(
-        F.col("key").alias("_auth_token"),
+    live = intervals.select(
+        _usable_token().alias("_auth_token"),
         F.col("secret").alias("_auth_secret"),
         F.col("valid_from").alias("_from"),
         F.col("valid_to").alias("_to"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tracemill.config import DEFAULT_BROADCAST_MAX_ROWS, DEFAULT_COUNT_INTERVAL
 from tracemill.operators.auth import bounded_broadcast
-from tracemill.operators.common import snapshot
 
 
 def _counts() -> list[Column]:
@@ -94,7 +93,7 @@ def repeated_spans(spans: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST
     fingerprinted = spans.select(*content).withColumn(
         "_fp", F.xxhash64(*[F.col(c) for c in content])
     )
-    candidates = snapshot(
+    candidates = (
         fingerprinted.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         .select("_fp")
     )

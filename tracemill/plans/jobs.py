@@ -40,9 +40,7 @@ from tracemill.plans.flows import (
     accepted_canonical,
     filtered_token_log,
     ingest_outputs,
-    intervals_snapshot,
     parse_instant,
-    registry_snapshot,
 )
 from tracemill.plans.tables import Tables
 from tracemill.schemas import REGISTRY, SPAN_ROW_COLUMNS
@@ -51,14 +49,14 @@ from tracemill.sources import logs
 from tracemill.sources.sinks import read_spans, read_token_changelog, write_spans as write_span_log
 from tracemill.sources.sinks import write_token_changelog as write_changelog
 from tracemill.streaming import flows as streams
-from tracemill.functions.columns import not_blank
 
 # Instant used by the point-in-time registry jobs unless another is given.
 DEFAULT_REGISTRY_INSTANT = "2026-03-05T00:00:00Z"
 
 
 def _registry(t: Tables) -> DataFrame:
-    return registry_snapshot(t.token_log(), t.schema_versions())
+    """The current registry; the joins store and size-check the part they broadcast."""
+    return compact_registry(_filtered(t))
 
 
 def _filtered(t: Tables) -> DataFrame:
@@ -273,7 +271,7 @@ def ingest_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_ingest_spans_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch flow with each span authorized as of its record's arrival."""
     t = Tables(spark, tables_dir)
-    intervals = intervals_snapshot(t.token_log(), t.schema_versions())
+    intervals = validity_intervals(_filtered(t))
     return ingest_outputs(t.payloads(), intervals=intervals).accepted
 
 
@@ -430,9 +428,7 @@ def unknown_token_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def authorized_spans_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Span rows authorized by the registry as it stood at their arrival."""
     t = Tables(spark, tables_dir)
-    intervals = intervals_snapshot(t.token_log(), t.schema_versions())
-    filled = _filled(t).where(not_blank(F.col("landscape_token")) & not_blank(F.col("secret")))
-    judged = with_authorization_asof(filled, intervals)
+    judged = with_authorization_asof(_filled(t), validity_intervals(_filtered(t)))
     return judged.where(F.col(AUTHORIZED)).select(*SPAN_ROW_COLUMNS)
 
 
