@@ -274,3 +274,31 @@ def test_custom_rules_first_failure(spark):
     rules = [("no_start", F.col("start_ns") > 0), ("named", F.col("name").isNotNull())]
     got = sorted((r["reject_reason"] or "") for r in validation.custom_rules(df, rules).collect())
     assert got == ["", "named", "no_start"]
+
+
+def test_validity_intervals_across_offset_buckets(spark):
+    from tracemill.operators.tokens import token_validity_intervals
+
+    def at(h):
+        return dt.datetime(2026, 3, 2, h)
+
+    events = [
+        ("k", 0, 1, at(1), _event("CREATED", "k", "s1")),
+        ("k", 0, 2, at(2), _event("CREATED", "k", "s2")),
+        ("k", 0, 7, at(3), None),
+        ("k", 0, 7, at(3), None),
+        ("k", 0, 15, at(4), _event("CREATED", "k", "s3")),
+        ("j", 0, 3, at(5), _event("CREATED", "j", "t")),
+    ]
+    df = filter_token_events(spark.createDataFrame(events, TOKEN_EVENTS))
+    for bucket in (1, 2, 5, 100):
+        got = sorted(
+            (r["key"], r["secret"], r["valid_from"], r["valid_to"], r["opened_offset"])
+            for r in token_validity_intervals(df, offset_bucket=bucket).collect()
+        )
+        assert got == [
+            ("j", "t", at(5), None, 3),
+            ("k", "s1", at(1), at(2), 1),
+            ("k", "s2", at(2), at(3), 2),
+            ("k", "s3", at(4), None, 15),
+        ], bucket

@@ -105,13 +105,22 @@ def merge_token_registry(
     return kept.select(*REGISTRY_COLUMNS).unionByName(upserts.select(*REGISTRY_COLUMNS))
 
 
-def token_validity_intervals(filtered: DataFrame) -> DataFrame:
+# Offsets per bucket when splitting one key's history across tasks.
+DEFAULT_OFFSET_BUCKET = 100_000
+
+
+def token_validity_intervals(filtered: DataFrame, offset_bucket: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
     """Arrival-time interval during which each registered entry was live.
 
     Each ``CREATED`` record opens an interval at its timestamp; the key's next
     filtered record (``CREATED`` or tombstone) closes it. ``valid_to`` is null
     for an entry still live. A span arriving at ``A`` sees the entry with
     ``valid_from <= A < valid_to``.
+
+    The next record is found without sorting a whole key in one task: records
+    are split into (key, offset bucket) groups and ordered within them; the
+    last record of a group takes the first record of the key's next non-empty
+    bucket, looked up in a table with one row per bucket.
     """
     # Copies of one record count once; the partial aggregate keeps this cheap.
     records = (
@@ -119,14 +128,28 @@ def token_validity_intervals(filtered: DataFrame) -> DataFrame:
         .groupBy("key", "partition", "offset")
         .agg(F.max_by(F.struct("arrival_ts", "event"), "arrival_ts").alias("_r"))
         .select("key", "partition", "offset", "_r.*")
+        .withColumn("_bucket", F.floor(F.col("offset") / F.lit(offset_bucket)))
+    )
+    order = ["offset", "arrival_ts", "partition"]
+    within = Window.partitionBy("key", "_bucket").orderBy(*order)
+    with_next = records.withColumn("_next_ts", F.lead("arrival_ts").over(within))
+
+    # First record of every bucket, then the first record of the following bucket.
+    firsts = records.groupBy("key", "_bucket").agg(
+        F.min_by("arrival_ts", F.struct(*order)).alias("_first_ts")
+    )
+    following = Window.partitionBy("key").orderBy("_bucket")
+    bridges = firsts.select(
+        "key",
+        "_bucket",
+        F.lead("_first_ts").over(following).alias("_next_bucket_ts"),
     )
-    w = Window.partitionBy("key").orderBy("offset", "arrival_ts", "partition")
-    with_next = records.withColumn("valid_to", F.lead("arrival_ts").over(w))
-    return with_next.where(F.col("event").isNotNull()).select(
+    joined = with_next.join(bridges, ["key", "_bucket"], "left")
+    return joined.where(F.col("event").isNotNull()).select(
         "key",
         F.col("event.token.value").alias("value"),
         F.col("event.token.secret").alias("secret"),
         F.col("arrival_ts").alias("valid_from"),
-        "valid_to",
+        F.coalesce(F.col("_next_ts"), F.col("_next_bucket_ts")).alias("valid_to"),
         F.col("offset").alias("opened_offset"),
     )
