@@ -197,3 +197,19 @@ def test_rejected_and_valid_cover_input(spark, tables):
     rejected = jobs.rejected_spans(spark, tables)
     assert "attributes" not in rejected.columns and "secret" not in rejected.columns
     assert valid + rejected.count() == len(_spans(tables))
+
+
+def test_own_counts_agree_with_the_others(spark, tables):
+    per_token = {r["landscape_token"]: tuple(r)[1:] for r in jobs.ingest_counts_by_token(spark, tables).collect()}
+    summed: dict = {}
+    for r in jobs.ingest_counts_by_token_interval(spark, tables).collect():
+        acc = summed.setdefault(r["landscape_token"], [0, 0, 0])
+        for i, c in enumerate(("received", "valid", "invalid")):
+            acc[i] += r[c]
+    assert {k: tuple(v) for k, v in summed.items()} == per_token
+    _, corrupt = _events(tables)
+    letters = {(r["source"], r["error_kind"]): r["records"] for r in jobs.dead_letter_counts(spark, tables).collect()}
+    token_letters = {k: v for (src, k), v in letters.items() if src == "token_events"}
+    assert token_letters == dict(Counter(c["error_kind"] for c in corrupt))
+    payload_total = sum(v for (src, _), v in letters.items() if src == "otlp_payloads")
+    assert payload_total == jobs.corrupt_payloads(spark, tables).count()

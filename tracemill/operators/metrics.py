@@ -44,6 +44,22 @@ def ingest_counts_by_token(checked_fields_df: DataFrame) -> DataFrame:
     return checked_fields_df.groupBy("landscape_token").agg(*_counts())
 
 
+def ingest_counts_by_token_interval(
+    checked_fields_df: DataFrame, every: str = DEFAULT_COUNT_INTERVAL, time_column: str = "arrival_ts"
+) -> DataFrame:
+    """Counts per filled landscape token and arrival window: the per-tenant status report."""
+    window_start = F.window(F.col(time_column), every).start.alias("window_start")
+    return checked_fields_df.groupBy("landscape_token", window_start).agg(*_counts())
+
+
+def dead_letter_counts(payload_letters: DataFrame, token_letters: DataFrame) -> DataFrame:
+    """Dead-lettered records per source log and error kind."""
+    tagged = payload_letters.select(F.lit("otlp_payloads").alias("source"), "error_kind").unionByName(
+        token_letters.select(F.lit("token_events").alias("source"), "error_kind")
+    )
+    return tagged.groupBy("source", "error_kind").agg(F.count(F.lit(1)).alias("records"))
+
+
 def reject_counts_by_reason(checked: DataFrame) -> DataFrame:
     """Rejected spans per reason; reasons that never occur give no row."""
     return (

@@ -254,6 +254,19 @@ def ingest_counts_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.ingest_counts_by_token(validation.checked_fields(t.span_rows(), _registry(t)))
 
 
+def ingest_counts_by_token_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per landscape token and 20-second arrival window."""
+    t = Tables(spark, tables_dir)
+    return metrics.ingest_counts_by_token_interval(validation.checked_fields(t.span_rows(), _registry(t)))
+
+
+def dead_letter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead-lettered trace and token records per source and error kind."""
+    t = Tables(spark, tables_dir)
+    payload_letters = logs.corrupt_payloads(logs.decode_payloads(t.payloads()))
+    return metrics.dead_letter_counts(payload_letters, logs.corrupt_token_events(_classified(t)))
+
+
 def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Span contents delivered more than once."""
     return metrics.repeated_spans(Tables(spark, tables_dir).span_rows())
