@@ -10,6 +10,8 @@ the partitions of dominant tenants.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,18 +64,63 @@ def _credential_condition(spans: DataFrame, creds: DataFrame) -> Column:
     )
 
 
-def with_authorization(
-    fields: DataFrame, registry: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
-) -> DataFrame:
+@dataclass(frozen=True)
+class CredentialLookup:
+    """The stored, size-checked small side of the authorization join.
+
+    ``side`` holds usable (token, secret) pairs, plus their validity interval
+    when ``as_of`` is set. Prepare it once and apply it to every span table
+    of a run.
+    """
+
+    side: DataFrame
+    as_of: bool
+
+
+def prepare_lookup(
+    registry: DataFrame | None = None,
+    intervals: DataFrame | None = None,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+) -> CredentialLookup | None:
+    """Build the lookup from a registry, or from validity intervals for as-of judging."""
+    if intervals is not None:
+        live = intervals.select(
+            _usable_token().alias("_auth_token"),
+            F.col("secret").alias("_auth_secret"),
+            F.col("valid_from").alias("_from"),
+            F.col("valid_to").alias("_to"),
+        )
+        return CredentialLookup(bounded_broadcast(live, broadcast_max_rows), as_of=True)
+    if registry is not None:
+        return CredentialLookup(bounded_broadcast(live_credentials(registry), broadcast_max_rows), as_of=False)
+    return None
+
+
+def apply_lookup(fields: DataFrame, lookup: CredentialLookup) -> DataFrame:
     """Add a boolean ``authorized`` column to a table with filled credentials.
 
-    Registry keys are unique, so the left join never multiplies spans.
+    Registry keys are unique and one key's intervals do not overlap, so each
+    span matches at most one row and the left join never multiplies spans. The
+    as-of form is an equi-join on (token, secret) with the time range as a
+    residual condition; no per-tenant sort of spans is needed.
     """
-    creds = bounded_broadcast(live_credentials(registry), broadcast_max_rows)
-    joined = fields.join(creds, _credential_condition(fields, creds), "left")
-    return joined.withColumn(AUTHORIZED, F.col("_auth_token").isNotNull()).drop(
-        "_auth_token", "_auth_secret"
-    )
+    side = lookup.side
+    cond = _credential_condition(fields, side)
+    if lookup.as_of:
+        cond = (
+            cond
+            & (fields["arrival_ts"] >= side["_from"])
+            & (side["_to"].isNull() | (fields["arrival_ts"] < side["_to"]))
+        )
+    joined = fields.join(side, cond, "left")
+    return joined.withColumn(AUTHORIZED, F.col("_auth_token").isNotNull()).drop(*side.columns)
+
+
+def with_authorization(
+    fields: DataFrame, registry: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Add ``authorized`` judged against the current registry."""
+    return apply_lookup(fields, prepare_lookup(registry=registry, broadcast_max_rows=broadcast_max_rows))
 
 
 def authorized_spans(
@@ -105,24 +152,6 @@ def with_authorization_asof(
 ) -> DataFrame:
     """Add ``authorized`` judged against the registry as of each span's ``arrival_ts``.
 
-    ``intervals`` comes from ``token_validity_intervals``. Intervals of one key
-    do not overlap, so each span matches at most one and the left join keeps
-    the span count. The join is an equi-join on (token, secret) with the time
-    range as a residual condition; no per-tenant sort of spans is needed.
+    ``intervals`` comes from ``token_validity_intervals``.
     """
-    live = intervals.select(
-        _usable_token().alias("_auth_token"),
-        F.col("secret").alias("_auth_secret"),
-        F.col("valid_from").alias("_from"),
-        F.col("valid_to").alias("_to"),
-    )
-    live = bounded_broadcast(live, broadcast_max_rows)
-    cond = (
-        _credential_condition(fields, live)
-        & (fields["arrival_ts"] >= live["_from"])
-        & (live["_to"].isNull() | (fields["arrival_ts"] < live["_to"]))
-    )
-    joined = fields.join(live, cond, "left")
-    return joined.withColumn(AUTHORIZED, F.col("_auth_token").isNotNull()).drop(
-        "_auth_token", "_auth_secret", "_from", "_to"
-    )
+    return apply_lookup(fields, prepare_lookup(intervals=intervals, broadcast_max_rows=broadcast_max_rows))

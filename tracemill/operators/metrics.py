@@ -69,25 +69,21 @@ def reject_counts_by_reason(checked: DataFrame) -> DataFrame:
     )
 
 
-def payload_ingest_counts(checked: DataFrame, dead_letters: DataFrame) -> DataFrame:
+def payload_ingest_counts(checked_with_letters: DataFrame) -> DataFrame:
     """Span counters over decoded records plus the number of dead-lettered records.
 
-    Both inputs are tagged and counted in one aggregate.
+    The input is ``spans_and_dead_letters`` after checking: span rows carry a
+    null ``decode_error``, dead-letter rows a non-null one. A dead letter adds
+    to no span counter.
     """
-    tagged = checked.select(
-        F.lit(1).alias("_span"),
-        F.col("reject_reason").isNotNull().cast("int").alias("_bad"),
-        F.lit(0).alias("_dead"),
-    ).unionByName(
-        dead_letters.select(F.lit(0).alias("_span"), F.lit(0).alias("_bad"), F.lit(1).alias("_dead"))
-    )
-    received = F.coalesce(F.sum("_span"), F.lit(0)).cast("long")
-    invalid = F.coalesce(F.sum("_bad"), F.lit(0)).cast("long")
-    return tagged.agg(
+    dead = F.col("decode_error").isNotNull()
+    received = F.count_if(~dead)
+    invalid = F.count_if(~dead & F.col("reject_reason").isNotNull())
+    return checked_with_letters.agg(
         received.alias("received"),
         (received - invalid).alias("valid"),
         invalid.alias("invalid"),
-        F.coalesce(F.sum("_dead"), F.lit(0)).cast("long").alias("dead_letters"),
+        F.count_if(dead).alias("dead_letters"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tracemill.config import DEFAULT_BROADCAST_MAX_ROWS
 from tracemill.functions.columns import first_failure, not_blank, operation_is_valid
-from tracemill.operators.auth import AUTHORIZED, with_authorization, with_authorization_asof
+from tracemill.operators.auth import AUTHORIZED, CredentialLookup, apply_lookup, prepare_lookup
 from tracemill.operators.spans import span_fields
 from tracemill.schemas import SPAN_ROW_COLUMNS
 
@@ -112,22 +112,20 @@ def checked_fields(
     registry: DataFrame | None = None,
     intervals: DataFrame | None = None,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    lookup: CredentialLookup | None = None,
 ) -> DataFrame:
     """``span_fields`` plus ``reject_reason``, computed once for every output.
 
     With ``registry`` the lookup is on; with ``intervals`` (validity intervals)
-    each span is judged as of its arrival; with neither the lookup is off.
+    each span is judged as of its arrival; with neither the lookup is off. A
+    prepared ``lookup`` takes the place of both.
     """
     fields = span_fields(spans)
-    if intervals is not None:
-        fields = with_authorization_asof(fields, intervals, broadcast_max_rows)
-        authorized = F.col(AUTHORIZED)
-    elif registry is not None:
-        fields = with_authorization(fields, registry, broadcast_max_rows)
-        authorized = F.col(AUTHORIZED)
-    else:
-        authorized = None
-    return apply_rules(fields, builtin_rules(authorized))
+    if lookup is None:
+        lookup = prepare_lookup(registry, intervals, broadcast_max_rows)
+    if lookup is None:
+        return apply_rules(fields, builtin_rules(None))
+    return apply_rules(apply_lookup(fields, lookup), builtin_rules(F.col(AUTHORIZED)))
 
 
 def checked_spans(

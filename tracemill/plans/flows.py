@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tracemill.config import DEFAULT_BROADCAST_MAX_ROWS, DEFAULT_COUNT_INTERVAL
 from tracemill.operators import metrics
+from tracemill.operators.auth import prepare_lookup
 from tracemill.operators.common import snapshot
 from tracemill.operators.spans import canonical_columns
 from tracemill.operators.tokens import (
@@ -33,6 +34,7 @@ from tracemill.sources.logs import (
     decode_payloads,
     decode_token_events,
     flatten_spans,
+    spans_and_dead_letters,
 )
 from tracemill.sources.sinks import write_spans
 
@@ -91,15 +93,17 @@ def ingest_outputs(
     """
     requests = decode_payloads(payloads)
     spans = flatten_spans(requests)
-    checked = checked_fields(spans, registry, intervals, broadcast_max_rows)
+    lookup = prepare_lookup(registry, intervals, broadcast_max_rows)
+    checked = checked_fields(spans, lookup=lookup)
     dead = corrupt_payloads(requests)
+    counted = checked_fields(spans_and_dead_letters(requests), lookup=lookup)
     return IngestOutputs(
         requests=requests,
         checked=checked,
         accepted=accepted_canonical(checked),
         rejected=rejected_spans(checked),
         dead_letters=dead,
-        counts=metrics.payload_ingest_counts(checked, dead),
+        counts=metrics.payload_ingest_counts(counted),
     )
 
 

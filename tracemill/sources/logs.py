@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.config import TOKEN_EVENT_SUBJECTS
-from tracemill.schemas import PAYLOAD_LOG, SCHEMA_VERSIONS, SPAN_ROWS, TOKEN_LOG
+from tracemill.schemas import PAYLOAD_LOG, SCHEMA_VERSIONS, SPAN, SPAN_ROWS, TOKEN_LOG
 from tracemill.sources.avro import decode_token_body, frame_magic_ok, frame_schema_id
 from tracemill.sources.otlp import decode_payload
 
@@ -152,6 +152,25 @@ def flatten_spans(requests: DataFrame) -> DataFrame:
     return spans.select("partition", "offset", "arrival_ts", "_span.*")
 
 
+def spans_and_dead_letters(requests: DataFrame) -> DataFrame:
+    """One row per span of a decoded record, plus one row per dead-lettered record.
+
+    Dead-letter rows have null span fields and a non-null ``decode_error``.
+    Counting both kinds from this single table decodes each payload once.
+    """
+    spans = F.flatten(
+        F.transform(
+            F.col("resource_spans"),
+            lambda r: F.flatten(F.transform(r["scope_spans"], lambda s: s["spans"])),
+        )
+    )
+    items = F.when(F.col("decode_error").isNull(), spans).otherwise(F.array(F.lit(None).cast(SPAN)))
+    rows = requests.select(
+        "partition", "offset", "arrival_ts", "decode_error", F.explode(items).alias("_span")
+    )
+    return rows.select("partition", "offset", "arrival_ts", "_span.*", "decode_error")
+
+
 # ---------------------------------------------------------------- token events
 
 
