@@ -118,10 +118,12 @@ def canonical_spans(fields: DataFrame) -> DataFrame:
 def key_by_token(spans: DataFrame) -> DataFrame:
     """Make the landscape token the record key of each canonical span.
 
-    A keyed log sink places all spans of a token together; no shuffle is
-    needed here, since the sink (or ``write_spans``) does the grouping.
+    A keyed log sink partitions records by key, so all spans of a token land
+    together. Rows are also sorted by key within each task, so every task
+    hands a keyed sink one run per token; there is no shuffle, so a dominant
+    token is never gathered into one task.
     """
-    return spans.select(F.col("landscape_token").alias("key"), *spans.columns)
+    return spans.select(F.col("landscape_token").alias("key"), *spans.columns).sortWithinPartitions("key")
 
 
 def custom_projection(fields: DataFrame, convert: Callable[[DataFrame], DataFrame]) -> DataFrame:
