@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tracemill.session import checkpoint_dir
+from tracemill.session import work_path
 
 
-def snapshot(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` once in the shared checkpoint folder and cut its lineage.
+def snapshot(df: DataFrame, name: str = "snapshot") -> DataFrame:
+    """Write ``df`` once as a table in the shared checkpoint folder and read it back.
 
     Used for small tables that are both counted (to bound a broadcast) and
-    joined, such as the token registry, so their plan runs only once and a
-    lost executor does not recompute them from the logs.
+    joined, such as the token registry: their plan runs exactly once, a lost
+    executor rereads the table instead of recomputing it from the logs, and the
+    read-back relation reports its real size to the planner.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
