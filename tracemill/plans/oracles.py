@@ -214,4 +214,277 @@ def oracle_queries() -> dict[str, str]:
         "repeated_spans": REPEATED_SPANS_SQL,
         "read_payloads": READ_PAYLOADS_SQL,
         "read_token_events": READ_TOKEN_EVENTS_SQL,
+        **registry_oracles(),
+    }
+
+
+# ---------------------------------------------------------------- token log in SQL
+
+# Token-event body fields in order: (name, 'long' | 'string').
+_TOKEN_BODY = (
+    ("t_type", "long"),
+    ("t_value", "string"),
+    ("t_owner_id", "string"),
+    ("t_secret", "string"),
+    ("t_created", "long"),
+    ("t_alias", "string"),
+    ("t_cloned", "string"),
+)
+_TWO_64 = "18446744073709551616::HUGEINT"
+
+
+def _token_decode_ctes() -> str:
+    """CTEs reading framed Avro token events byte by byte; the last one is ``decoded``.
+
+    Each stage reads one zigzag varint at ``p`` (1-based) into the bytes list
+    ``b``; a missing terminator, an over-long varint, a negative or overlong
+    string length makes the position null, so every later field is null too.
+    """
+    stages = [
+        """token_raw AS (
+  SELECT decode(key) AS key, partition, "offset", "timestamp" AS arrival_ts, value,
+    hex(value) AS h, octet_length(value) AS n
+  FROM token_events
+),
+s0 AS (
+  SELECT *, list_transform(range(0, coalesce(n, 0)), lambda i: ('0x' || substr(h, 2 * i + 1, 2))::INTEGER) AS b,
+    6 AS p0
+  FROM token_raw
+)"""
+    ]
+    prev = "s0"
+    for i, (name, kind) in enumerate(_TOKEN_BODY):
+        p = f"p{i}"
+        end = f"e{i}"
+        stage_end = f"""s{i}e AS (
+  SELECT *, CASE WHEN {p} IS NOT NULL AND {p} <= n
+    THEN list_position(list_transform(b[{p}:], lambda x: x < 128), true) END AS {end}
+  FROM {prev}
+)"""
+        raw_u = f"u{i}"
+        stage_u = f"""s{i}u AS (
+  SELECT *, CASE WHEN {end} IS NOT NULL AND {end} <= 10 THEN
+    list_sum(list_transform(range(0, {end}), lambda k: ((b[{p} + k] & 127)::HUGEINT << (7 * k)))) % {_TWO_64}
+  END AS {raw_u}
+  FROM s{i}e
+)"""
+        value = f"CASE WHEN {raw_u} % 2 = 0 THEN {raw_u} // 2 ELSE -({raw_u} // 2) - 1 END"
+        if kind == "long":
+            stage_v = f"""s{i}v AS (
+  SELECT *, ({value})::BIGINT AS {name}, {p} + {end} AS p{i + 1}
+  FROM s{i}u
+)"""
+        else:
+            length = f"len{i}"
+            stage_v = f"""s{i}l AS (
+  SELECT *, ({value})::BIGINT AS {length} FROM s{i}u
+),
+s{i}v AS (
+  SELECT *,
+    CASE WHEN {length} >= 0 AND {p} + {end} + {length} - 1 <= n
+      THEN decode(unhex(substr(h, 2 * ({p} + {end} - 1) + 1, 2 * {length}))) END AS {name},
+    CASE WHEN {length} >= 0 AND {p} + {end} + {length} - 1 <= n
+      THEN {p} + {end} + {length} END AS p{i + 1}
+  FROM s{i}l
+)"""
+        stages += [stage_end, stage_u, stage_v]
+        prev = f"s{i}v"
+    stages.append(
+        f"""ids AS (
+  SELECT DISTINCT schema_id FROM schema_versions
+  WHERE subject IN ('token-events-value', 'token-events-table-value')
+),
+classified AS (
+  SELECT *,
+    CASE
+      WHEN value IS NULL THEN NULL
+      WHEN n < 5 OR b[1] <> 0 THEN 'magic'
+      WHEN (b[2] * 16777216::BIGINT + b[3] * 65536 + b[4] * 256 + b[5]) NOT IN (SELECT schema_id FROM ids) THEN 'schema_id'
+      WHEN p{len(_TOKEN_BODY)} IS NULL OR t_type NOT BETWEEN 0 AND 4 THEN 'body'
+    END AS error_kind
+  FROM {prev}
+),
+decoded AS (
+  SELECT key, partition, "offset", arrival_ts,
+    CASE WHEN value IS NULL THEN NULL ELSE {{
+      'type': ['CREATED', 'DELETED', 'ACCESS_GRANTED', 'ACCESS_REVOKED', 'CLONED'][t_type + 1],
+      'token': {{'value': t_value, 'owner_id': t_owner_id, 'secret': t_secret, 'created': t_created, 'alias': t_alias}},
+      'cloned_token': t_cloned}} END AS event
+  FROM classified WHERE error_kind IS NULL
+),
+filtered AS (
+  SELECT * FROM decoded WHERE event IS NULL OR event.type = 'CREATED'
+)"""
+    )
+    return "WITH " + ",\n".join(stages) + "\n"
+
+
+TOKEN_LOG_SQL = _token_decode_ctes()
+
+# Latest filtered record per key; a tombstone removes the key.
+_REGISTRY_CTE = """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, arrival_ts DESC, partition DESC) AS rn
+  FROM filtered WHERE key IS NOT NULL{asof}
+),
+registry AS (
+  SELECT key, event.type AS type, event.token.value AS value, event.token.owner_id AS owner_id,
+    event.token.secret AS secret, event.token.created AS created, event.token.alias AS alias,
+    event.cloned_token AS cloned_token, partition, "offset", arrival_ts
+  FROM ranked WHERE rn = 1 AND event IS NOT NULL
+)
+"""
+
+_REGISTRY_COLUMNS = 'key, type, value, owner_id, secret, created, alias, cloned_token, partition, "offset", arrival_ts'
+
+DECODE_TOKEN_EVENTS_SQL = TOKEN_LOG_SQL + "SELECT * FROM decoded"
+
+CORRUPT_TOKEN_EVENTS_SQL = (
+    TOKEN_LOG_SQL
+    + 'SELECT key, partition, "offset", arrival_ts, value, error_kind FROM classified WHERE error_kind IS NOT NULL'
+)
+
+FILTER_TOKEN_EVENTS_SQL = TOKEN_LOG_SQL + "SELECT * FROM filtered"
+
+IGNORED_TOKEN_EVENTS_SQL = TOKEN_LOG_SQL + "SELECT * FROM decoded WHERE event IS NOT NULL AND event.type <> 'CREATED'"
+
+TOKEN_REGISTRY_SQL = TOKEN_LOG_SQL + _REGISTRY_CTE.format(asof="") + f"SELECT {_REGISTRY_COLUMNS} FROM registry"
+
+# The registry as of the default instant of the point-in-time jobs.
+TOKEN_REGISTRY_ASOF_SQL = (
+    TOKEN_LOG_SQL
+    + _REGISTRY_CTE.format(asof=" AND arrival_ts <= TIMESTAMPTZ '2026-03-05 00:00:00+00'")
+    + f"SELECT {_REGISTRY_COLUMNS} FROM registry"
+)
+
+# Validity intervals: each CREATED record until the key's next filtered record.
+TOKEN_VALIDITY_INTERVALS_SQL = (
+    TOKEN_LOG_SQL
+    + """,
+records AS (
+  SELECT DISTINCT ON (key, partition, "offset") * FROM filtered WHERE key IS NOT NULL
+),
+nexts AS (
+  SELECT *, lead(arrival_ts) OVER (PARTITION BY key ORDER BY "offset", arrival_ts, partition) AS valid_to
+  FROM records
+)
+SELECT key, event.token.value AS value, event.token.secret AS secret, arrival_ts AS valid_from, valid_to,
+  "offset" AS opened_offset
+FROM nexts WHERE event IS NOT NULL
+"""
+)
+
+
+def _span_tail(select: str) -> str:
+    """Span fields joined to the current registry, with the rule chain as ``reason``."""
+    return (
+        TOKEN_LOG_SQL
+        + _REGISTRY_CTE.format(asof="")
+        + ",\n"
+        + SPAN_FIELDS_SQL.strip()[len("WITH "):]
+        + f""",
+checked AS (
+  SELECT fields.*, r_key IS NOT NULL AS authorized,
+    CASE
+      WHEN NOT coalesce(start_ns, 0) > 0 THEN 'start_time'
+      WHEN NOT coalesce(end_ns, 0) > 0 THEN 'end_time'
+      WHEN NOT {_not_blank('landscape_token')} THEN 'token_blank'
+      WHEN NOT {_not_blank('secret')} THEN 'secret_blank'
+      WHEN r_key IS NULL THEN 'unauthorized'
+      ELSE {_REASON_WITHOUT_LOOKUP}
+    END AS reject_reason
+  FROM fields LEFT JOIN (SELECT key AS r_key, value AS r_value, secret AS r_secret FROM registry) r
+    ON r_key = fields.landscape_token AND r_value = r_key AND r_secret = fields.secret
+)
+{select}"""
+    )
+
+
+_CANONICAL_SELECT = """landscape_token, git_commit_checksum, span_id_hex AS span_id,
+  parent_span_id_hex AS parent_span_id, trace_id_hex AS trace_id, '' AS name, start_ms, end_ms,
+  operation_fqn, host_name, host_ip, app_name, app_instance_id, app_language,
+  k8s_pod, k8s_node, k8s_namespace, k8s_deployment"""
+
+_COUNTS = """count(*) AS received, count(*) FILTER (WHERE reject_reason IS NULL) AS valid,
+  count(*) FILTER (WHERE reject_reason IS NOT NULL) AS invalid"""
+
+_WINDOW_START = "to_timestamp((epoch_us(arrival_ts) // 20000000) * 20)"
+
+CHECKED_SPANS_SQL = _span_tail(f"SELECT {_SPAN_ROW_COLUMNS}, reject_reason FROM checked")
+
+VALID_SPANS_SQL = _span_tail(f"SELECT {_SPAN_ROW_COLUMNS} FROM checked WHERE reject_reason IS NULL")
+
+REJECTED_SPANS_SQL = _span_tail(
+    'SELECT partition, "offset", arrival_ts, trace_id, span_id, parent_span_id, name, start_ns, end_ns,'
+    " landscape_token, reject_reason FROM checked WHERE reject_reason IS NOT NULL"
+)
+
+INGEST_SPAN_ROWS_SQL = _span_tail(f"SELECT {_CANONICAL_SELECT} FROM checked WHERE reject_reason IS NULL")
+
+KEY_BY_TOKEN_SQL = _span_tail(
+    f"SELECT landscape_token AS key, {_CANONICAL_SELECT} FROM checked WHERE reject_reason IS NULL"
+)
+
+CUSTOM_PROJECTION_SQL = _span_tail(
+    "SELECT landscape_token, trace_id_hex AS trace_id, span_id_hex AS span_id, operation_fqn,"
+    " end_ms - start_ms AS duration_ms FROM checked WHERE reject_reason IS NULL"
+)
+
+INGEST_COUNTS_SQL = _span_tail(f"SELECT {_COUNTS} FROM checked")
+
+INGEST_COUNTS_BY_INTERVAL_SQL = _span_tail(
+    f"SELECT {_WINDOW_START} AS window_start, {_COUNTS} FROM checked GROUP BY 1"
+)
+
+INGEST_COUNTS_BY_TOKEN_SQL = _span_tail(f"SELECT landscape_token, {_COUNTS} FROM checked GROUP BY 1")
+
+INGEST_COUNTS_BY_TOKEN_INTERVAL_SQL = _span_tail(
+    f"SELECT landscape_token, {_WINDOW_START} AS window_start, {_COUNTS} FROM checked GROUP BY 1, 2"
+)
+
+REJECT_COUNTS_BY_REASON_SQL = _span_tail(
+    "SELECT reject_reason, count(*) AS spans FROM checked WHERE reject_reason IS NOT NULL GROUP BY 1"
+)
+
+AUTHORIZED_SPANS_SQL = _span_tail(
+    f"SELECT {_SPAN_ROW_COLUMNS} FROM checked WHERE authorized AND {_not_blank('landscape_token')}"
+    f" AND {_not_blank('secret')}"
+)
+
+_KNOWN = "landscape_token IN (SELECT key FROM registry WHERE value = key)"
+
+KNOWN_TOKEN_SPANS_SQL = _span_tail(f"SELECT {_SPAN_ROW_COLUMNS} FROM checked WHERE {_KNOWN}")
+
+UNKNOWN_TOKEN_SPANS_SQL = _span_tail(f"SELECT {_SPAN_ROW_COLUMNS} FROM checked WHERE NOT ({_KNOWN})")
+
+
+def registry_oracles() -> dict[str, str]:
+    """Query name -> DuckDB SQL for the queries that need the token registry."""
+    return {
+        "decode_token_events": DECODE_TOKEN_EVENTS_SQL,
+        "corrupt_token_events": CORRUPT_TOKEN_EVENTS_SQL,
+        "filter_token_events": FILTER_TOKEN_EVENTS_SQL,
+        "write_token_changelog": FILTER_TOKEN_EVENTS_SQL,
+        "ignored_token_events": IGNORED_TOKEN_EVENTS_SQL,
+        "token_registry": TOKEN_REGISTRY_SQL,
+        "stream_token_registry": TOKEN_REGISTRY_SQL,
+        "merge_token_registry": TOKEN_REGISTRY_SQL,
+        "token_registry_asof": TOKEN_REGISTRY_ASOF_SQL,
+        "token_validity_intervals": TOKEN_VALIDITY_INTERVALS_SQL,
+        "checked_spans": CHECKED_SPANS_SQL,
+        "valid_spans": VALID_SPANS_SQL,
+        "rejected_spans": REJECTED_SPANS_SQL,
+        "ingest_span_rows": INGEST_SPAN_ROWS_SQL,
+        "write_spans": INGEST_SPAN_ROWS_SQL,
+        "key_by_token": KEY_BY_TOKEN_SQL,
+        "custom_projection": CUSTOM_PROJECTION_SQL,
+        "ingest_counts": INGEST_COUNTS_SQL,
+        "ingest_counts_by_interval": INGEST_COUNTS_BY_INTERVAL_SQL,
+        "stream_ingest_counts_by_interval": INGEST_COUNTS_BY_INTERVAL_SQL,
+        "ingest_counts_by_token": INGEST_COUNTS_BY_TOKEN_SQL,
+        "ingest_counts_by_token_interval": INGEST_COUNTS_BY_TOKEN_INTERVAL_SQL,
+        "reject_counts_by_reason": REJECT_COUNTS_BY_REASON_SQL,
+        "authorized_spans": AUTHORIZED_SPANS_SQL,
+        "known_token_spans": KNOWN_TOKEN_SPANS_SQL,
+        "unknown_token_spans": UNKNOWN_TOKEN_SPANS_SQL,
     }
