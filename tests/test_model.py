@@ -213,3 +213,86 @@ def test_own_counts_agree_with_the_others(spark, tables):
     assert token_letters == dict(Counter(c["error_kind"] for c in corrupt))
     payload_total = sum(v for (src, _), v in letters.items() if src == "otlp_payloads")
     assert payload_total == jobs.corrupt_payloads(spark, tables).count()
+
+
+def _payload_spans(tables):
+    """Spans of the decodable trace records, decoded here with the protobuf runtime."""
+    from google.protobuf.message import DecodeError
+
+    from tracemill.sources.otlp import request_class
+
+    cls = request_class()
+    rows, dead = [], 0
+    for rec in model.read_rows(f"{tables}/otlp_payloads.parquet"):
+        if rec["value"] is None:
+            dead += 1
+            continue
+        req = cls()
+        try:
+            req.ParseFromString(rec["value"])
+        except DecodeError:
+            dead += 1
+            continue
+        for rs in req.resource_spans:
+            for ss in rs.scope_spans:
+                for sp in ss.spans:
+                    attrs = []
+                    for kv in sp.attributes:
+                        arm = kv.value.WhichOneof("value")
+                        attrs.append({"key": kv.key, "value": {"string_value": kv.value.string_value if arm == "string_value" else None}})
+                    rows.append({
+                        "partition": rec["partition"], "offset": rec["offset"], "arrival_ts": rec["timestamp"],
+                        "trace_id": sp.trace_id, "span_id": sp.span_id, "parent_span_id": sp.parent_span_id,
+                        "name": sp.name, "start_ns": sp.start_time_unix_nano, "end_ns": sp.end_time_unix_nano,
+                        "attributes": attrs,
+                    })
+    return rows, dead
+
+
+def test_payload_flow_against_model(spark, tables):
+    good, _ = _events(tables)
+    reg = model.registry(good)
+    spans, dead = _payload_spans(tables)
+    want = sorted(
+        (model.canonical(f) for f in map(model.span_fields, spans) if model.reject_reason(f, reg) is None), key=repr
+    )
+    assert rows_of_spark(jobs.ingest_spans(spark, tables)) == want
+    counts = jobs.payload_ingest_counts(spark, tables).first()
+    assert counts["received"] == len(spans) and counts["valid"] == len(want) and counts["dead_letters"] == dead
+    assert jobs.flatten_spans(spark, tables).count() == len(spans)
+
+
+def test_replay_against_model(spark, tables):
+    good, _ = _events(tables)
+    spans, _ = _payload_spans(tables)
+    cache: dict = {}
+    want = []
+    for row in spans:
+        at = model.utc(row["arrival_ts"])
+        if at not in cache:
+            cache[at] = model.registry(good, at)
+        f = model.span_fields(row)
+        if model.reject_reason(f, cache[at]) is None:
+            want.append(model.canonical(f))
+    assert rows_of_spark(jobs.replay_ingest_spans_asof(spark, tables)) == sorted(want, key=repr)
+
+
+def test_encoders_round_trip(spark, tables):
+    from tracemill.sources.avro import _read_long, _read_string, read_token_event
+
+    def read_span(value):
+        pos, out = 5, []
+        for kind in ["s"] * 6 + ["l", "l"] + ["s"] * 10:
+            v, pos = (_read_long if kind == "l" else _read_string)(value, pos)
+            out.append(v)
+        return tuple(out)
+
+    spans = [read_span(bytes(r["value"])) for r in jobs.encode_spans(spark, tables).collect()]
+    assert sorted(spans, key=repr) == rows_of_spark(jobs.ingest_span_rows(spark, tables))
+    events = []
+    for r in jobs.encode_token_events(spark, tables).collect():
+        event = None if r["value"] is None else read_token_event(bytes(r["value"])[5:])
+        key = None if r["key"] is None else bytes(r["key"]).decode()
+        events.append(normalize((key, r["partition"], r["offset"], event)))
+    want = [normalize((e["key"], e["partition"], e["offset"], e["event"])) for e in model.filtered(_events(tables)[0])]
+    assert sorted(events, key=repr) == sorted(want, key=repr)
