@@ -68,7 +68,7 @@ def test_span_stream_restart_matches_batch(spark, small_tables, scratch):
     assert (counts["received"], counts["valid"], counts["invalid"], counts["dead"]) == tuple(batch_counts)
 
 
-def test_batch_retry_replaces_its_output(spark, small_tables, scratch):
+def test_retried_batch_is_read_once(spark, small_tables, scratch):
     payloads = read_payloads(spark, os.path.join(small_tables, "otlp_payloads.parquet"))
     versions = read_schema_versions(spark, os.path.join(small_tables, "schema_versions.parquet"))
     tokens = read_token_log(spark, os.path.join(small_tables, "token_events.parquet"))
@@ -109,13 +109,13 @@ def test_tombstone_between_batches_takes_effect(spark, small_tables, scratch):
     pq.write_table(table, os.path.join(incoming, "batch1.parquet"))
     run()
 
-    spans = spark.read.parquet(os.path.join(out, "spans"))
+    spans = streams.read_stream_output(spark, out, "spans", keep_batch_id=True)
     per_batch = {
         r["batch_id"]: r["n"]
         for r in spans.where(F.col("landscape_token") == token).groupBy("batch_id").agg(F.count("*").alias("n")).collect()
     }
     assert per_batch.get(0, 0) > 0 and per_batch.get(1, 0) == 0
-    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    rejects = streams.read_stream_output(spark, out, "rejects", keep_batch_id=True)
 
     later = REJECT_REASONS[REJECT_REASONS.index("unauthorized"):]
 

@@ -16,5 +16,5 @@ def snapshot(df: DataFrame, name: str = "snapshot") -> DataFrame:
     read-back relation reports its real size to the planner.
     """
     path = work_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

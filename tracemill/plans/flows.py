@@ -37,6 +37,7 @@ from tracemill.sources.logs import (
     spans_and_dead_letters,
 )
 from tracemill.sources.sinks import write_spans
+from tracemill.streaming.commits import attempt_path, commit, new_attempt
 
 
 def filtered_token_log(token_log: DataFrame, schema_versions: DataFrame) -> DataFrame:
@@ -108,30 +109,30 @@ def ingest_outputs(
 
 
 def write_ingest_outputs(outputs: IngestOutputs, out_dir: str, batch_id: int | None = None) -> None:
-    """Write accepted spans, rejects, counts and dead letters below ``out_dir``.
+    """Append accepted spans, rejects, counts and dead letters below ``out_dir``.
 
     The decoded records are persisted once, so the protobuf decode runs a
-    single time for all four outputs. With ``batch_id`` every output goes to its
-    own ``batch_id=N`` folder, replaced on a retry, which makes a streaming
-    micro-batch idempotent.
+    single time for all four outputs. With ``batch_id`` (a streaming
+    micro-batch) the outputs go to a fresh attempt folder of that batch and the
+    batch is committed afterwards, so a retried batch is read only once.
     """
+    attempt = new_attempt() if batch_id is not None else None
 
     def target(name: str) -> str:
-        base = os.path.join(out_dir, name)
-        return base if batch_id is None else os.path.join(base, f"batch_id={batch_id}")
+        if batch_id is None:
+            return os.path.join(out_dir, name)
+        return attempt_path(out_dir, name, batch_id, attempt)
 
-    mode = "append" if batch_id is None else "overwrite"
     outputs.requests.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if batch_id is None:
-            write_spans(outputs.accepted, target("spans"))
-        else:
-            outputs.accepted.write.mode(mode).parquet(target("spans"))
-        outputs.rejected.write.mode(mode).parquet(target("rejects"))
-        outputs.counts.write.mode(mode).parquet(target("counts"))
-        outputs.dead_letters.write.mode(mode).parquet(target("dead_letters"))
+        write_spans(outputs.accepted, target("spans"))
+        outputs.rejected.write.mode("append").parquet(target("rejects"))
+        outputs.counts.write.mode("append").parquet(target("counts"))
+        outputs.dead_letters.write.mode("append").parquet(target("dead_letters"))
     finally:
         outputs.requests.unpersist()
+    if batch_id is not None:
+        commit(outputs.requests.sparkSession, out_dir, batch_id, attempt)
 
 
 def counts_by_interval(checked: DataFrame, every: str = DEFAULT_COUNT_INTERVAL) -> DataFrame:

@@ -389,7 +389,7 @@ def merge_token_registry(
     filtered = _filtered(t)
     instant = parse_instant(at)
     path = work_path(spark, "registry_snapshot")
-    compact_registry_asof(filtered, instant).write.mode("overwrite").parquet(path)
+    compact_registry_asof(filtered, instant).write.parquet(path)
     stored = spark.read.schema(REGISTRY).parquet(path)
     return merge_registry(stored, filtered, instant)
 

@@ -1,22 +1,20 @@
 """Checkpointed streaming versions of the flows.
 
 Each stream runs its micro-batches through the batch operators inside
-``foreachBatch``. Every output of a micro-batch goes to its own
-``batch_id=N`` folder that a retry replaces, so a restart from the checkpoint
-neither loses nor repeats rows, even though ``foreachBatch`` itself is
-at-least-once. Readers combine the batch folders.
+``foreachBatch``. Every run of a micro-batch writes its outputs to a fresh
+attempt folder and then commits the batch (``commits``); readers take one
+committed attempt per batch, so a restart from the checkpoint neither loses
+nor repeats rows, even though ``foreachBatch`` itself is at-least-once.
 
 The token registry is rebuilt from the changelog at the start of every
-micro-batch and stored under ``registry/batch_id=N``; a retried batch reuses
-the stored snapshot and so makes the same decisions.
+micro-batch and stored with its own commit; a retried batch reuses the stored
+snapshot and so makes the same decisions.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +26,7 @@ from tracemill.operators.validation import checked_spans
 from tracemill.plans.flows import ingest_outputs, write_ingest_outputs
 from tracemill.schemas import CANONICAL_COLUMNS, REGISTRY, TOKEN_EVENT_COLUMNS
 from tracemill.sources.logs import classify_token_events, corrupt_token_events, decode_token_events
+from tracemill.streaming.commits import attempt_path, commit, committed_attempt, new_attempt, read_committed
 
 # The trigger interval the service commits at.
 DEFAULT_TRIGGER_INTERVAL = "5 seconds"
@@ -51,13 +50,13 @@ def batch_registry(
     ``changelog`` returns the filtered token log (creations and tombstones) as
     it stands now.
     """
-    path = os.path.join(out_dir, "registry", f"batch_id={batch_id}")
-    try:
-        return spark.read.schema(REGISTRY).parquet(path)
-    except AnalysisException:
-        pass
-    token_registry(changelog()).write.mode("overwrite").parquet(path)
-    return spark.read.schema(REGISTRY).parquet(path)
+    attempt = committed_attempt(spark, out_dir, batch_id, log="registry")
+    if attempt is None:
+        attempt = new_attempt()
+        path = attempt_path(out_dir, "registry", batch_id, attempt)
+        token_registry(changelog()).write.mode("append").parquet(path)
+        commit(spark, out_dir, batch_id, attempt, log="registry")
+    return spark.read.schema(REGISTRY).parquet(attempt_path(out_dir, "registry", batch_id, attempt))
 
 
 def start_span_stream(
@@ -84,10 +83,10 @@ def start_span_stream(
     return _trigger(writer, trigger).start()
 
 
-def read_stream_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """All micro-batch folders of one output, without the ``batch_id`` column."""
-    df = spark.read.parquet(os.path.join(out_dir, name))
-    return df.drop("batch_id")
+def read_stream_output(spark: SparkSession, out_dir: str, name: str, keep_batch_id: bool = False) -> DataFrame:
+    """One output of a stream: the committed attempt of every micro-batch."""
+    df = read_committed(spark, out_dir, name)
+    return df if keep_batch_id else df.drop("batch_id")
 
 
 def read_stream_spans(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -109,17 +108,18 @@ def start_token_stream(
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = new_attempt()
         classified = classify_token_events(batch, schema_versions).persist()
         try:
-            part = f"batch_id={batch_id}"
-            corrupt_token_events(classified).write.mode("overwrite").parquet(
-                os.path.join(out_dir, "dead_letters", part)
+            corrupt_token_events(classified).write.mode("append").parquet(
+                attempt_path(out_dir, "dead_letters", batch_id, attempt)
             )
-            filter_token_events(decode_token_events(classified)).write.mode("overwrite").parquet(
-                os.path.join(out_dir, "changelog", part)
+            filter_token_events(decode_token_events(classified)).write.mode("append").parquet(
+                attempt_path(out_dir, "changelog", batch_id, attempt)
             )
         finally:
             classified.unpersist()
+        commit(batch.sparkSession, out_dir, batch_id, attempt)
 
     writer = token_log.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -157,9 +157,10 @@ def start_count_stream(
         checked = checked_spans(batch, registry, None, broadcast_max_rows)
         partial = metrics.ingest_counts_by_interval(checked, every)
         seen = batch.agg(F.max("arrival_ts").alias("max_arrival_ts"))
-        part = f"batch_id={batch_id}"
-        partial.write.mode("overwrite").parquet(os.path.join(out_dir, "counts", part))
-        seen.write.mode("overwrite").parquet(os.path.join(out_dir, "progress", part))
+        attempt = new_attempt()
+        partial.write.mode("append").parquet(attempt_path(out_dir, "counts", batch_id, attempt))
+        seen.write.mode("append").parquet(attempt_path(out_dir, "progress", batch_id, attempt))
+        commit(spark, out_dir, batch_id, attempt)
 
     writer = timed.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
