@@ -94,9 +94,13 @@ def span_fields(spans: DataFrame) -> DataFrame:
     """Everything validation and conversion need, computed once per span.
 
     Adds the raw attribute columns, the filled columns, ``operation_fqn``, the
-    hex IDs and the millisecond times to the span table.
+    hex IDs and the millisecond times to the span table. Spans that already
+    carry the raw attribute columns (from a decoder that read only those keys)
+    skip the attribute lookup.
     """
-    return normalize_times(normalize_ids(resolve_operations(fill_defaults(extract_attributes(spans)))))
+    has_raw = set(RAW_ATTRIBUTE_COLUMNS) <= set(spans.columns)
+    wide = spans if has_raw else extract_attributes(spans)
+    return normalize_times(normalize_ids(resolve_operations(fill_defaults(wide))))
 
 
 def canonical_columns() -> list[Column]:

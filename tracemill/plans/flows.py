@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.config import DEFAULT_BROADCAST_MAX_ROWS, DEFAULT_COUNT_INTERVAL
+from tracemill.config import ATTRIBUTE_KEYS, DEFAULT_BROADCAST_MAX_ROWS, DEFAULT_COUNT_INTERVAL
 from tracemill.operators import metrics
 from tracemill.operators.auth import prepare_lookup
 from tracemill.operators.common import snapshot
@@ -92,7 +92,8 @@ def ingest_outputs(
     With ``registry`` each span is judged against the current registry; with
     ``intervals`` against the registry as of its record's arrival.
     """
-    requests = decode_payloads(payloads)
+    # The decoder reads only the attributes the flow uses, as columns.
+    requests = decode_payloads(payloads, attribute_keys=ATTRIBUTE_KEYS)
     spans = flatten_spans(requests)
     lookup = prepare_lookup(registry, intervals, broadcast_max_rows)
     checked = checked_fields(spans, lookup=lookup)

@@ -9,12 +9,13 @@ Kafka connector is installed (the connector yields the same columns).
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.config import TOKEN_EVENT_SUBJECTS
-from tracemill.schemas import PAYLOAD_LOG, SCHEMA_VERSIONS, SPAN, SPAN_ROWS, TOKEN_LOG
+from tracemill.schemas import PAYLOAD_LOG, SCHEMA_VERSIONS, SPAN_ROWS, TOKEN_LOG
 from tracemill.sources.avro import decode_token_body, frame_magic_ok, frame_schema_id
 from tracemill.sources.otlp import decode_payload
 
@@ -96,12 +97,13 @@ def read_schema_versions(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- trace payloads
 
 
-def decode_payloads(payloads: DataFrame) -> DataFrame:
+def decode_payloads(payloads: DataFrame, attribute_keys: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Decode each trace record into its nested resource, scope and span groups.
 
     Output columns: topic, partition, offset, arrival_ts, decode_error, value
     (kept only for records that failed, for the dead-letter table) and
-    resource_spans. One row per input record.
+    resource_spans. One row per input record. With ``attribute_keys`` spans
+    carry those attributes as columns instead of their attribute list.
     """
     decoded = payloads.select(
         "topic",
@@ -109,7 +111,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
         "offset",
         F.col("timestamp").alias("arrival_ts"),
         F.col("value"),
-        decode_payload(F.col("value")).alias("_decoded"),
+        decode_payload(F.col("value"), attribute_keys).alias("_decoded"),
     )
     return decoded.select(
         "topic",
@@ -164,7 +166,10 @@ def spans_and_dead_letters(requests: DataFrame) -> DataFrame:
             lambda r: F.flatten(F.transform(r["scope_spans"], lambda s: s["spans"])),
         )
     )
-    items = F.when(F.col("decode_error").isNull(), spans).otherwise(F.array(F.lit(None).cast(SPAN)))
+    span_type = requests.schema["resource_spans"].dataType.elementType["scope_spans"].dataType.elementType[
+        "spans"
+    ].dataType.elementType
+    items = F.when(F.col("decode_error").isNull(), spans).otherwise(F.array(F.lit(None).cast(span_type)))
     rows = requests.select(
         "partition", "offset", "arrival_ts", "decode_error", F.explode(items).alias("_span")
     )

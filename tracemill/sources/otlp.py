@@ -16,6 +16,7 @@ end times are declared ``sfixed64``: the wire bytes are the same as
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracemill.schemas import RESOURCE_SPANS
+from tracemill.schemas import RESOURCE_SPANS, SPAN
 
 DECODED_PAYLOAD = T.StructType(
     [
@@ -32,6 +33,22 @@ DECODED_PAYLOAD = T.StructType(
     ]
 )
 
+
+def decoded_fields_type(attribute_keys: Sequence[tuple[str, str]]) -> T.StructType:
+    """Decoder output when only some attributes are read: one string column per key."""
+    span = T.StructType(
+        [f for f in SPAN.fields if f.name != "attributes"]
+        + [T.StructField(name, T.StringType()) for _, name in attribute_keys]
+    )
+    groups = T.ArrayType(
+        T.StructType(
+            [T.StructField("scope_spans", T.ArrayType(T.StructType([T.StructField("spans", T.ArrayType(span))])))]
+        )
+    )
+    return T.StructType(
+        [T.StructField("decode_error", T.StringType()), T.StructField("resource_spans", groups)]
+    )
+
 NULL_VALUE = "null_value"
 UNDECODABLE = "undecodable"
 
@@ -166,8 +183,13 @@ _VALUE_TYPE = pa.struct(
 )
 
 
-def _decode_batch(values: pa.Array) -> pa.Array:
-    """Parse a batch of payloads into the ``DECODED_PAYLOAD`` struct array."""
+def _decode_batch(values: pa.Array, attribute_keys: Sequence[tuple[str, str]] | None = None) -> pa.Array:
+    """Parse a batch of payloads into the ``DECODED_PAYLOAD`` struct array.
+
+    With ``attribute_keys`` each span carries one column per key instead of its
+    attribute list: the value of the last entry with that key, ``''`` for a
+    non-string value, null when absent.
+    """
     from google.protobuf.message import DecodeError
 
     cls = request_class()
@@ -187,6 +209,8 @@ def _decode_batch(values: pa.Array) -> pa.Array:
     bools: list[bool | None] = []
     ints: list[int | None] = []
     doubles: list[float | None] = []
+    wanted = None if attribute_keys is None else {key: i for i, (key, _) in enumerate(attribute_keys)}
+    picked: list[list[str | None]] = [[] for _ in (attribute_keys or ())]
 
     for raw in values.to_pylist():
         if raw is None:
@@ -216,6 +240,16 @@ def _decode_batch(values: pa.Array) -> pa.Array:
                     names.append(span.name)
                     starts.append(span.start_time_unix_nano)
                     ends.append(span.end_time_unix_nano)
+                    if wanted is not None:
+                        found: list[str | None] = [None] * len(picked)
+                        for kv in span.attributes:
+                            i = wanted.get(kv.key)
+                            if i is not None:
+                                v = kv.value
+                                found[i] = v.string_value if v.WhichOneof("value") == "string_value" else ""
+                        for column, value in zip(picked, found):
+                            column.append(value)
+                        continue
                     n_attrs = 0
                     for kv in span.attributes:
                         n_attrs += 1
@@ -231,31 +265,34 @@ def _decode_batch(values: pa.Array) -> pa.Array:
             resource_offsets.append(resource_offsets[-1] + n_scopes)
         record_offsets.append(record_offsets[-1] + n_resources)
 
-    value_struct = pa.StructArray.from_arrays(
-        [
-            pa.array(strings, pa.string()),
-            pa.array(bools, pa.bool_()),
-            pa.array(ints, pa.int64()),
-            pa.array(doubles, pa.float64()),
-        ],
-        fields=list(_VALUE_TYPE),
-    )
-    attr_struct = pa.StructArray.from_arrays(
-        [pa.array(keys, pa.string()), value_struct], names=["key", "value"]
-    )
-    attributes = pa.ListArray.from_arrays(pa.array(span_attr_offsets, pa.int32()), attr_struct)
-    spans = pa.StructArray.from_arrays(
-        [
-            pa.array(trace_ids, pa.binary()),
-            pa.array(span_ids, pa.binary()),
-            pa.array(parent_ids, pa.binary()),
-            pa.array(names, pa.string()),
-            pa.array(starts, pa.int64()),
-            pa.array(ends, pa.int64()),
-            attributes,
-        ],
-        names=["trace_id", "span_id", "parent_span_id", "name", "start_ns", "end_ns", "attributes"],
-    )
+    span_columns = [
+        pa.array(trace_ids, pa.binary()),
+        pa.array(span_ids, pa.binary()),
+        pa.array(parent_ids, pa.binary()),
+        pa.array(names, pa.string()),
+        pa.array(starts, pa.int64()),
+        pa.array(ends, pa.int64()),
+    ]
+    span_names = ["trace_id", "span_id", "parent_span_id", "name", "start_ns", "end_ns"]
+    if attribute_keys is not None:
+        span_columns += [pa.array(column, pa.string()) for column in picked]
+        span_names += [name for _, name in attribute_keys]
+    else:
+        value_struct = pa.StructArray.from_arrays(
+            [
+                pa.array(strings, pa.string()),
+                pa.array(bools, pa.bool_()),
+                pa.array(ints, pa.int64()),
+                pa.array(doubles, pa.float64()),
+            ],
+            fields=list(_VALUE_TYPE),
+        )
+        attr_struct = pa.StructArray.from_arrays(
+            [pa.array(keys, pa.string()), value_struct], names=["key", "value"]
+        )
+        span_columns.append(pa.ListArray.from_arrays(pa.array(span_attr_offsets, pa.int32()), attr_struct))
+        span_names.append("attributes")
+    spans = pa.StructArray.from_arrays(span_columns, names=span_names)
     scope_list = pa.ListArray.from_arrays(pa.array(scope_offsets, pa.int32()), spans)
     scopes = pa.StructArray.from_arrays([scope_list], names=["spans"])
     resource_list = pa.ListArray.from_arrays(pa.array(resource_offsets, pa.int32()), scopes)
@@ -266,16 +303,24 @@ def _decode_batch(values: pa.Array) -> pa.Array:
     )
 
 
-def decode_payload(value: Column) -> Column:
+def decode_payload(value: Column, attribute_keys: Sequence[tuple[str, str]] | None = None) -> Column:
     """Column expression decoding one payload into ``DECODED_PAYLOAD``.
 
     ``decode_error`` is ``'null_value'`` for a null payload, ``'undecodable'``
     when the bytes do not parse as a trace request, and null otherwise. An empty
-    payload is a valid request without spans.
+    payload is a valid request without spans. With ``attribute_keys`` the
+    decoder narrows its output: spans carry only those attributes, as columns
+    (see ``decoded_fields_type``), so attribute lists never leave Python.
     """
+    keys = None if attribute_keys is None else tuple(attribute_keys)
+    out_type = DECODED_PAYLOAD if keys is None else decoded_fields_type(keys)
+
+    def fn(values: pa.Array) -> pa.Array:
+        return _decode_batch(values, keys)
+
     # Marked non-deterministic so the optimizer never copies the call into a
     # pushed-down filter: each payload is parsed exactly once.
-    return F.arrow_udf(_decode_batch, DECODED_PAYLOAD).asNondeterministic()(value)
+    return F.arrow_udf(fn, out_type).asNondeterministic()(value)
 
 
 # Ship this module's code with the function, so executors need not have the
