@@ -296,3 +296,17 @@ def test_encoders_round_trip(spark, tables):
         events.append(normalize((key, r["partition"], r["offset"], event)))
     want = [normalize((e["key"], e["partition"], e["offset"], e["event"])) for e in model.filtered(_events(tables)[0])]
     assert sorted(events, key=repr) == sorted(want, key=repr)
+
+
+def test_narrowed_decoder_matches_full_decode(spark, tables):
+    from tracemill.config import ATTRIBUTE_KEYS
+    from tracemill.operators import spans as span_ops
+    from tracemill.plans.tables import Tables
+    from tracemill.sources import logs
+
+    payloads = Tables(spark, tables).payloads()
+    columns = ["partition", "offset", "trace_id", "span_id", "name", "start_ns", "end_ns",
+               *span_ops.RAW_ATTRIBUTE_COLUMNS]
+    full = span_ops.extract_attributes(logs.flatten_spans(logs.decode_payloads(payloads))).select(*columns)
+    narrow = logs.flatten_spans(logs.decode_payloads(payloads, attribute_keys=ATTRIBUTE_KEYS)).select(*columns)
+    assert rows_of_spark(narrow) == rows_of_spark(full)
