@@ -1,15 +1,16 @@
 """Command-line entry point for the span flows.
 
     python -m tracemill ingest  --tables DIR --out DIR [--as-of]
-    python -m tracemill stream  --tables DIR --out DIR [--trigger "5 seconds" | --available-now]
+    python -m tracemill stream  --tables DIR --out DIR [--changelog DIR] [--trigger "5 seconds" | --available-now]
     python -m tracemill tokens  --tables DIR --out DIR [--available-now]
 
 ``ingest`` runs the batch flow over the trace log and writes accepted spans
 (grouped by token), rejects with their reason, counts and dead letters below
 ``--out``. ``stream`` runs the same flow as a checkpointed stream over the
-trace-log folder, rebuilding the registry from the token log for every
-micro-batch. ``tokens`` streams the token log into the changelog that span
-jobs read. The checkpoint folder is ``--out``/checkpoint.
+trace-log folder, rebuilding the registry for every micro-batch from the
+token log, or from the changelog folder that ``tokens`` keeps when
+``--changelog`` names it. ``tokens`` streams the token log into that
+changelog. The checkpoint folder is ``--out``/checkpoint.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", action="store_true", help="judge each span by the registry at its arrival")
     parser.add_argument("--trigger", default="5 seconds", help="processing-time trigger of a stream")
     parser.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    parser.add_argument("--changelog", default=None, help="output folder of the tokens stream to read the registry from")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
@@ -47,9 +49,15 @@ def main(argv: list[str] | None = None) -> None:
             outputs = ingest_outputs(tables.payloads(), registry=token_registry(filtered))
         write_ingest_outputs(outputs, args.out)
     elif args.command == "stream":
+        if args.changelog:
+            def changelog():
+                return streams.read_changelog(spark, args.changelog)
+        else:
+            def changelog():
+                return filtered_token_log(tables.token_log(), tables.schema_versions())
         query = streams.start_span_stream(
             tables.payloads(stream=True),
-            changelog=lambda: filtered_token_log(tables.token_log(), tables.schema_versions()),
+            changelog=changelog,
             out_dir=args.out,
             checkpoint=checkpoint,
             trigger=trigger,
