@@ -13,7 +13,8 @@ from tracemill.config import REJECT_REASONS
 from tracemill.plans import jobs
 from tracemill.plans.flows import filtered_token_log, ingest_outputs, registry_snapshot, write_ingest_outputs
 from tracemill.schemas import TOKEN_EVENTS
-from tracemill.sources.logs import read_payloads, read_schema_versions, read_token_log
+from tracemill.operators.tokens import token_registry
+from tracemill.sources.logs import read_payloads, read_schema_versions, read_span_rows, read_token_log
 from tracemill.sources.sinks import read_token_changelog, write_token_changelog
 from tracemill.streaming import flows as streams
 
@@ -127,3 +128,60 @@ def test_tombstone_between_batches_takes_effect(spark, small_tables, scratch):
     # there, all stop at the lookup in batch 1; no span gets a later reason.
     assert rejected(1, ["unauthorized"]) == per_batch[0] + rejected(0, later)
     assert rejected(1, later[1:]) == 0
+
+
+def test_token_stream_restart_keeps_changelog_whole(spark, medium_tables, scratch):
+    staging = os.path.join(scratch, "staging")
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(staging)
+    os.makedirs(incoming)
+    files = _split(os.path.join(medium_tables, "token_events.parquet"), staging, 3)
+    versions = read_schema_versions(spark, os.path.join(medium_tables, "schema_versions.parquet"))
+    out = os.path.join(scratch, "out")
+    ckpt = os.path.join(scratch, "ckpt")
+
+    def run():
+        stream = read_token_log(spark, incoming, stream=True, options={"maxFilesPerTrigger": "1"})
+        streams.start_token_stream(stream, versions, out, ckpt, trigger="available_now").awaitTermination()
+
+    os.rename(files[0], os.path.join(incoming, os.path.basename(files[0])))
+    run()
+    for f in files[1:]:
+        os.rename(f, os.path.join(incoming, os.path.basename(f)))
+    run()
+    run()
+    changelog = streams.read_changelog(spark, out)
+    assert rows_of_spark(changelog) == rows_of_spark(jobs.filter_token_events(spark, medium_tables))
+    assert rows_of_spark(token_registry(changelog)) == rows_of_spark(jobs.token_registry(spark, medium_tables))
+    letters = streams.read_stream_output(spark, out, "dead_letters")
+    assert letters.count() == jobs.corrupt_token_events(spark, medium_tables).count()
+
+
+def test_count_stream_restart_matches_batch(spark, medium_tables, scratch):
+    staging = os.path.join(scratch, "staging")
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(staging)
+    os.makedirs(incoming)
+    files = _split(os.path.join(medium_tables, "span_rows.parquet"), staging, 4)
+    versions = read_schema_versions(spark, os.path.join(medium_tables, "schema_versions.parquet"))
+    tokens = read_token_log(spark, os.path.join(medium_tables, "token_events.parquet"))
+    out = os.path.join(scratch, "out")
+    ckpt = os.path.join(scratch, "ckpt")
+
+    def run():
+        stream = read_span_rows(spark, incoming, stream=True)
+        streams.start_count_stream(
+            stream, lambda: filtered_token_log(tokens, versions), out, ckpt, trigger="available_now"
+        ).awaitTermination()
+
+    # Later files first: rows arrive out of arrival-time order across batches.
+    for f in reversed(files[2:]):
+        os.rename(f, os.path.join(incoming, os.path.basename(f)))
+    run()
+    for f in files[:2]:
+        os.rename(f, os.path.join(incoming, os.path.basename(f)))
+    run()
+    run()
+    got = sorted(tuple(r) for r in streams.read_stream_counts(spark, out).collect())
+    want = sorted(tuple(r) for r in jobs.ingest_counts_by_interval(spark, medium_tables).collect())
+    assert got == want
