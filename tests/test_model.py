@@ -310,3 +310,38 @@ def test_narrowed_decoder_matches_full_decode(spark, tables):
     full = span_ops.extract_attributes(logs.flatten_spans(logs.decode_payloads(payloads))).select(*columns)
     narrow = logs.flatten_spans(logs.decode_payloads(payloads, attribute_keys=ATTRIBUTE_KEYS)).select(*columns)
     assert rows_of_spark(narrow) == rows_of_spark(full)
+
+
+def test_shuffled_lookup_matches_broadcast(spark, tables):
+    """Above the broadcast bound the registry joins through a shuffle, with the same result."""
+    from tracemill.operators import spans as span_ops
+    from tracemill.operators import validation
+    from tracemill.operators.auth import with_authorization_asof
+    from tracemill.operators.tokens import token_registry, token_validity_intervals
+    from tracemill.plans.flows import filtered_token_log
+    from tracemill.plans.tables import Tables
+
+    t = Tables(spark, tables)
+    filtered = filtered_token_log(t.token_log(), t.schema_versions())
+    registry = token_registry(filtered)
+    filled = span_ops.fill_defaults(span_ops.extract_attributes(t.span_rows()))
+    intervals = token_validity_intervals(filtered)
+    expected = rows_of_spark(validation.checked_spans(t.span_rows(), registry))
+    expected_asof = rows_of_spark(with_authorization_asof(filled, intervals).select("offset", "span_id", "authorized"))
+    # Also keep Spark from broadcasting the small stored side on its own.
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        shuffled = validation.checked_spans(t.span_rows(), registry, broadcast_max_rows=0)
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert rows_of_spark(shuffled) == expected
+        asof = with_authorization_asof(filled, intervals, broadcast_max_rows=0)
+        assert rows_of_spark(asof.select("offset", "span_id", "authorized")) == expected_asof
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
