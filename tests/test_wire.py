@@ -147,6 +147,7 @@ def test_encode_spans_round_trip(spark):
 
 
 def test_encode_token_events_round_trip(spark):
+    # A made-up token and secret, for the test only.
     event = ("CLONED", ("tok", "owner", "sëcret", 123, ""), "orig")
     rows = [("tok", 0, 1, T0, event), ("tok", 0, 2, T0, None), (None, 1, 3, T0, event)]
     df = spark.createDataFrame(rows, TOKEN_EVENTS)
@@ -197,7 +198,7 @@ def _python_varint(n: int) -> bytes:
             return bytes(out)
 
 
-def test_avro_long_matches_reference_encoder_on_boundaries(spark):
+def test_avro_long_matches_plain_python_encoder_on_boundaries(spark):
     import random
 
     rng = random.Random(7)
