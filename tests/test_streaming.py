@@ -185,3 +185,23 @@ def test_count_stream_restart_matches_batch(spark, medium_tables, scratch):
     got = sorted(tuple(r) for r in streams.read_stream_counts(spark, out).collect())
     want = sorted(tuple(r) for r in jobs.ingest_counts_by_interval(spark, medium_tables).collect())
     assert got == want
+
+
+def test_incremental_registry_equals_full_compaction(spark, medium_tables, scratch):
+    versions = read_schema_versions(spark, os.path.join(medium_tables, "schema_versions.parquet"))
+    tokens = read_token_log(spark, os.path.join(medium_tables, "token_events.parquet"))
+    log = filtered_token_log(tokens, versions)
+    changelog_dir = os.path.join(scratch, "changelog")
+    out = os.path.join(scratch, "out")
+    bounds = sorted(r["offset"] for r in log.select("offset").distinct().collect())
+    cuts = [bounds[len(bounds) // 3], bounds[2 * len(bounds) // 3], bounds[-1] + 1]
+    low = -1
+    for batch_id, cut in enumerate(cuts):
+        write_token_changelog(log.where((F.col("offset") > low) & (F.col("offset") <= cut)), changelog_dir)
+        low = cut
+        registry = streams.batch_registry(spark, lambda: read_token_changelog(spark, changelog_dir), out, batch_id)
+        full = token_registry(read_token_changelog(spark, changelog_dir))
+        assert rows_of_spark(registry) == rows_of_spark(full), batch_id
+        # A retried batch reuses its stored snapshot.
+        again = streams.batch_registry(spark, lambda: read_token_changelog(spark, changelog_dir), out, batch_id)
+        assert rows_of_spark(again) == rows_of_spark(registry)

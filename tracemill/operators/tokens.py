@@ -89,7 +89,12 @@ def merge_token_registry(
     removes it when it is a tombstone; keys without newer records keep theirs.
     Only keys that changed are shuffled against the snapshot.
     """
-    changes = latest_per_key(filtered.where(F.col("arrival_ts") > F.lit(after).cast("timestamp")))
+    return merge_changes(snapshot, filtered.where(F.col("arrival_ts") > F.lit(after).cast("timestamp")))
+
+
+def merge_changes(snapshot: DataFrame, newer: DataFrame) -> DataFrame:
+    """Upsert filtered records that all follow the snapshot into it (see ``merge_token_registry``)."""
+    changes = latest_per_key(newer)
     changed = changes.select(
         F.col("key").alias("_ckey"),
         F.col("event").isNull().alias("_deleted"),

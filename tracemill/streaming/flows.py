@@ -17,16 +17,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tracemill.config import DEFAULT_BROADCAST_MAX_ROWS, DEFAULT_COUNT_INTERVAL
 from tracemill.operators import metrics
-from tracemill.operators.tokens import filter_token_events, token_registry
+from tracemill.operators.tokens import filter_token_events, merge_changes, token_registry
 from tracemill.operators.validation import checked_spans
 from tracemill.plans.flows import ingest_outputs, write_ingest_outputs
 from tracemill.schemas import CANONICAL_COLUMNS, REGISTRY, TOKEN_EVENT_COLUMNS
 from tracemill.sources.logs import classify_token_events, corrupt_token_events, decode_token_events
-from tracemill.streaming.commits import attempt_path, commit, committed_attempt, new_attempt, read_committed
+from tracemill.streaming.commits import (
+    attempt_path,
+    commit,
+    committed,
+    committed_attempt,
+    new_attempt,
+    read_committed,
+)
 
 # The trigger interval the service commits at.
 DEFAULT_TRIGGER_INTERVAL = "5 seconds"
@@ -48,17 +56,54 @@ def batch_registry(
     """The registry snapshot a micro-batch uses, built once and stored for retries.
 
     ``changelog`` returns the filtered token log (creations and tombstones) as
-    it stands now.
+    it stands now. The first batch compacts it whole. Later batches start from
+    the latest stored snapshot and merge only the records that follow it: each
+    snapshot keeps, per log partition, the highest offset it covers, and a
+    key's records stay in one partition with rising offsets. So the work per
+    batch grows with the registry and the new changes, not with the history.
     """
     attempt = committed_attempt(spark, out_dir, batch_id, log="registry")
     if attempt is None:
         attempt = new_attempt()
-        path = attempt_path(out_dir, "registry", batch_id, attempt)
-        token_registry(changelog()).write.mode("append").parquet(path)
+        log = changelog()
+        earlier = (
+            committed(spark, out_dir, "registry")
+            .where(F.col("batch_id") < F.lit(batch_id))
+            .orderBy(F.col("batch_id").desc())
+            .first()
+        )
+        if earlier is None:
+            registry = token_registry(log)
+            covered = log.groupBy("partition").agg(F.max("offset").alias("max_offset"))
+        else:
+            previous = spark.read.schema(REGISTRY).parquet(
+                attempt_path(out_dir, "registry", earlier["batch_id"], earlier["attempt"])
+            )
+            previous_marks = spark.read.schema(_MARKS).parquet(
+                attempt_path(out_dir, "registry_marks", earlier["batch_id"], earlier["attempt"])
+            )
+            # One row per log partition: a fixed, small table.
+            marks = F.broadcast(previous_marks.withColumnRenamed("max_offset", "_covered"))
+            newer = (
+                log.join(marks, "partition", "left")
+                .where(F.col("offset") > F.coalesce(F.col("_covered"), F.lit(-1)))
+                .drop("_covered")
+            )
+            registry = merge_changes(previous, newer)
+            covered = (
+                previous_marks.unionByName(newer.groupBy("partition").agg(F.max("offset").alias("max_offset")))
+                .groupBy("partition")
+                .agg(F.max("max_offset").alias("max_offset"))
+            )
+        registry.write.mode("append").parquet(attempt_path(out_dir, "registry", batch_id, attempt))
+        covered.write.mode("append").parquet(attempt_path(out_dir, "registry_marks", batch_id, attempt))
         commit(spark, out_dir, batch_id, attempt, log="registry")
     return spark.read.schema(REGISTRY).parquet(attempt_path(out_dir, "registry", batch_id, attempt))
 
 
+_MARKS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("max_offset", T.LongType())])
+
+
 def start_span_stream(
     payloads: DataFrame,
     changelog: Callable[[], DataFrame],
