@@ -87,3 +87,6 @@ DEFAULT_COUNT_INTERVAL = "20 seconds"
 # Largest registry, in rows, that is broadcast to every task. Larger registries
 # use a shuffled join on the token, with adaptive skew handling.
 DEFAULT_BROADCAST_MAX_ROWS = 500_000
+# ... and at most this many bytes of values (strings and binaries plus a fixed
+# allowance per row).
+DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024

@@ -14,24 +14,40 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tracemill.config import DEFAULT_BROADCAST_MAX_ROWS
+from tracemill.config import DEFAULT_BROADCAST_MAX_BYTES, DEFAULT_BROADCAST_MAX_ROWS
 from tracemill.functions.columns import not_blank
 from tracemill.operators.common import snapshot
 
 AUTHORIZED = "authorized"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Store the small side of a join once, and mark it for broadcast if it has at most ``max_rows`` rows.
+def bounded_broadcast(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
+) -> DataFrame:
+    """Store the small side of a join once; mark it for broadcast only within the bounds.
 
-    The stored table is what gets counted and joined, so the size check holds
-    for the rows actually broadcast. Storing also hides the side's filters from
-    constraint inference, which would otherwise copy them (with the attribute
-    lookup they depend on) onto the large side.
+    The stored table is measured (rows, and bytes of its string and binary
+    values) in one aggregate, so the check holds for the rows actually
+    broadcast; beyond either bound the join shuffles instead. Storing also
+    hides the side's filters from constraint inference, which would otherwise
+    copy them (with the attribute lookup they depend on) onto the large side.
     """
     stored = snapshot(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    widths = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        for f in stored.schema.fields
+        if isinstance(f.dataType, (T.StringType, T.BinaryType))
+    ]
+    row_bytes = sum(widths[1:], widths[0]) if widths else F.lit(0)
+    size = stored.agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes + F.lit(16)), F.lit(0)).alias("bytes")
+    ).first()
+    fits = size["rows"] <= max_rows and size["bytes"] <= max_bytes
+    return F.broadcast(stored) if fits else stored
 
 
 def _usable_token() -> Column:
