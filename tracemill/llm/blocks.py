@@ -21,22 +21,23 @@ from pyspark.sql import functions as F
 
 from tracemill.llm.textbytes import U64, pack, unpack
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20  # of the planner's size estimate, about 4 MB of text
 BUCKET_KEYS = 1 << 20
+MAX_ROW_BYTES = 64 << 10
 QUESTIONS = "kind int, bucket int, block int, n int, keys binary, amounts binary"
 ANSWERS = "kind int, bucket int, block int, n int, answers binary"
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents with a ``block`` number, and how many blocks and bytes of text there are."""
+    """Documents with a ``block`` number, how many blocks there are, and the estimated size in bytes."""
 
     docs: DataFrame
     count: int
     size: int
 
     def buckets(self, keys_per_byte: float) -> int:
-        return max(12, int(self.size * keys_per_byte) // BUCKET_KEYS + 1)
+        return max(12, int(2 * self.size * keys_per_byte) // BUCKET_KEYS + 1)
 
 
 def _range_of(borders: np.ndarray) -> Callable:
@@ -55,7 +56,10 @@ def into_blocks(docs: DataFrame, by_range: bool = False, **columns: Column) -> B
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         *(c.alias(name) for name, c in columns.items()),
     )
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # The planner knows the size of stored tables; reading all texts to add up their lengths
+    # would cost as much as a whole pass. Estimates of joins can be far too high, rows can't.
+    size = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = min(size, docs.count() * MAX_ROW_BYTES)
     count = max(1, -(-size // BLOCK_BYTES))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
     if by_range and count > 1:

@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemill.llm.contamination import find_benchmark_items
 from tracemill.llm.jaccard import jaccard_groups
+from tracemill.llm.linear import quality_scores
 from tracemill.llm.packing import pack_documents
+from tracemill.llm.perplexity import quality_rules
 from tracemill.llm.substrings import remove_repeated_strings
 from tracemill.llm.suffixtree import score_texts
 from tracemill.llm.tokenfile import read_token_file, write_token_file
 from tracemill.llm.tokens import tokenizer_path
+from tracemill.llm.toxicity import toxicity_scores
 from tracemill.session import work_path
 
+GOOD_FROM = 0.3  # quality score from which a text counts as good
+TOXIC_FROM = 0.5  # toxicity score from which a text counts as toxic
+
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
@@ -52,3 +59,31 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Group of each document under links of 80 % common five-word shingles."""
     return jaccard_groups(table(spark, tables, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    return quality_rules(table(spark, tables, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_perplexity"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark items found in documents, one row per document and item."""
+    return find_benchmark_items(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+
+
+def _verdicts(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels of four of five folds."""
+    labels = table(spark, tables, "labels").where(fold(5) != 0)
+    return _verdicts(quality_scores(table(spark, tables, "documents"), labels), GOOD_FROM)
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels of four of five folds."""
+    labels = table(spark, tables, "labels").where(fold(5) != 0)
+    return _verdicts(toxicity_scores(table(spark, tables, "documents"), labels), TOXIC_FROM)
