@@ -102,7 +102,10 @@ def _measures(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, logs: np.
     """Per text: words, characters in them, symbols, repeated lines and words, n-grams, their log10 sum."""
     n = len(offsets) - 1
     start, end = word_spans(data, offsets)
-    total = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
+
+    def total(flags: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
+
     inside = np.zeros(len(data) + 1, np.int8)
     inside[start] += 1
     inside[end] -= 1

@@ -55,6 +55,13 @@ def window_keys(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     return np.concatenate(starts), np.concatenate(keys)
 
 
+def _runs(starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Index of the first of each run of neighbouring strings of one text that have the same key."""
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1)
+    return np.flatnonzero(new)
+
+
 def _refined(ids: np.ndarray, later: np.ndarray) -> np.ndarray:
     """Split the buckets ``ids`` by the identifiers ``later`` of the strings that follow.
 
@@ -104,7 +111,7 @@ def _shared_strings(table: pa.Table, answers: pa.Table, length: int):
     found = answers_of(answers, 0)
     shared = np.zeros(0, np.int64)
     if len(keys):
-        change = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))  # neighbours share keys
+        change = _runs(starts, keys)
         runs = keys[change]
         hit = found[np.searchsorted(distinct(runs)[0], runs)] > 1
         shared = starts[np.repeat(hit, np.diff(np.append(change, len(keys))))]
@@ -164,10 +171,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     buckets = blocks.buckets(0.1)
 
     def ask_keys(table: pa.Table) -> pa.Table:
-        keys = window_keys(*text_buffers(in_order(table)["text"]), length)[1]
+        starts, keys = window_keys(*text_buffers(in_order(table)["text"]), length)
         # A run of equal neighbours is one place in the text, not a repetition.
-        runs = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
-        return pa.Table.from_batches([questions(table["block"][0].as_py(), 0, *distinct(runs), buckets)])
+        runs = distinct(keys[_runs(starts, keys)])
+        return pa.Table.from_batches([questions(table["block"][0].as_py(), 0, *runs, buckets)])
 
     def ask_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = table["block"][0].as_py()

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.llm.blocks import QUESTIONS, answered, answers_of, distinct, in_order, into_blocks, questions, summed
-from tracemill.llm.textbytes import U64, gram_hashes, text_buffers, word_hashes
+from tracemill.llm.textbytes import U64, gram_hashes, text_buffers, unpack, word_hashes
 
 DEPTH = 2
 MIN_COUNT = 4  # occurrences below which a context is never a state
@@ -94,7 +94,10 @@ def _score(table: pa.Table, answers: pa.Table, total: int, known: int, once: int
         escape = np.minimum(ESCAPE + (1 - ESCAPE) * once_after / context[n - 1][at], 1)
         chance[at] = (1 - escape) * counts[n][at] / context[n - 1][at] + escape * chance[at]
     ends = np.cumsum(sizes)
-    by_text = lambda values: np.add.reduceat(values, ends - sizes) if len(sizes) else values
+
+    def by_text(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, ends - sizes) if len(sizes) else values
+
     base = np.log10((counts[0] + 1) / (total + known + 1))
     return pa.table({
         "doc_id": table["doc_id"], "held_out": pa.array(~table["learn"].to_numpy(zero_copy_only=False)),
@@ -114,8 +117,6 @@ def _vocabulary(blocks, buckets: int) -> tuple[int, int, int]:
         return pa.Table.from_batches([questions(0, 0, *distinct(_symbols(table)[0]), buckets)])
 
     def tally(table: pa.Table) -> pa.Table:
-        from tracemill.llm.textbytes import unpack
-
         sizes = table["n"].to_numpy()
         keys = np.concatenate([np.cumsum(unpack(k.as_py(), n), dtype=U64) for n, k in zip(sizes, table["keys"], strict=True)])
         amounts = np.concatenate([unpack(a.as_py(), n) for n, a in zip(sizes, table["amounts"], strict=True)])

@@ -2,9 +2,9 @@
 
 A byte-level or word-level BPE tokenizer first splits a text by fixed rules and
 then encodes each part by itself. The batch is cut at places where those rules
-always split: before a single space or a line break that other characters
-follow, after a line break, and between a letter and ASCII punctuation. Each
-distinct piece goes through the ``tokenizers`` library once per worker, and the
+always split: before the last space or line break of a run that other
+characters follow, after it if it is a line break, and between a letter and ASCII
+punctuation. Each distinct piece goes through the ``tokenizers`` library once per worker, and the
 ids are put together with array operations.
 """
 
@@ -37,11 +37,11 @@ def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Positions at which the texts can be cut without changing their ids; borders included."""
     cut = np.zeros(len(data) + 1, bool)
     before, after = data[:-1], data[1:]
-    firm = ~_MAYBE_SPACE[after]
-    cut[: len(data) - 1] = (before == 0x20) & firm
-    cut[1 : len(data)] |= (before == 0x0A) & firm
+    last = ~_MAYBE_SPACE[after] & ((before == 0x20) | (before == 0x0A))  # of a run of white space
+    last[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False  # what follows there is another text
+    cut[: len(data) - 1] = last
+    cut[1 : len(data)] |= last & (before == 0x0A)
     cut[1 : len(data)] |= _LETTER[before] & _PUNCTUATION[after]
-    cut[1 : len(data) - 1] |= (after[:-1] == 0x0A) & firm[1:] & _LETTER[before[:-1]]
     cut[offsets] = True
     return np.flatnonzero(cut)
 
