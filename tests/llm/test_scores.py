@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import numpy as np
@@ -19,6 +20,11 @@ from tracemill.llm.toxicity import toxicity_scores
 END = None
 
 
+@pytest.fixture
+def large_tables(medium_tables) -> str:
+    return os.path.join(os.path.dirname(medium_tables), "sf0.1")
+
+
 def test_base_score_and_counts(spark):
     texts = ODD_TEXTS + made_up_texts(11)
     symbols = {i: [*words(t, lower=True), END] for i, t in enumerate(texts, 1)}
@@ -95,11 +101,10 @@ def accuracy(scores, labels, label: str, least: float) -> tuple[float, float]:
 
 
 @pytest.mark.parametrize(("scorer", "label", "least"), [(quality_scores, "quality", 0.3), (toxicity_scores, "toxic", 0.5)])
-def test_held_out_labels_are_found(spark, medium_tables, scorer, label, least):
-    docs, labels = (spark.read.parquet(f"{medium_tables}/{t}.parquet") for t in ("documents", "labels"))
+def test_held_out_labels_are_found(spark, large_tables, scorer, label, least):
+    docs, labels = (spark.read.parquet(f"{large_tables}/{t}.parquet") for t in ("documents", "labels"))
     found, right = accuracy(scorer(docs, labels.where(fold(5) != 0)), labels, label, least)
-    print(label, found, right)
-    assert found > 0.7 and right > 0.7
+    assert found > 0.85 and right > 0.9
 
 
 @pytest.mark.parametrize("scorer", [quality_scores, toxicity_scores])

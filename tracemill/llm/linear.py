@@ -8,7 +8,7 @@ penalty leaves most weights at zero, so a score is a short sparse dot product.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +25,21 @@ _KIND[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80,
 _AGAIN = U64(0x1F83D9ABFB41BD6B)
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens, and the borders of the texts among them."""
+def token_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all tokens."""
     kind = _KIND[data]
     change = np.ones(len(data) + 1, bool)
     change[1:-1] = kind[1:] != kind[:-1]
     change[offsets] = True
     at = np.flatnonzero(change)
     solid = kind[at[:-1]] > 0
-    start, end = at[:-1][solid], at[1:][solid]
-    return mix(span_hashes(prefix_hashes(data, lower), start, end)), np.searchsorted(start, offsets)
+    return at[:-1][solid], at[1:][solid]
 
 
-def features(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of all texts, repetitions included, and the text that each belongs to."""
-    words, borders = tokens(data, offsets, lower)
+    start, end = token_spans(data, offsets)
+    words, borders = mix(span_hashes(prefix_hashes(data), start, end)), np.searchsorted(start, offsets)
     owner = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
     pairs, again = gram_hashes(words, 2), np.flatnonzero(words[1:] == words[:-1])
     pairs[again] = _AGAIN
@@ -71,17 +71,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int =
     return rows["text"], rows["label"].to_numpy().astype(np.float64)
 
 
-def feature_rows(text: pa.ChunkedArray, lower: bool = False) -> list[np.ndarray]:
+def feature_rows(text: pa.ChunkedArray, extract: Callable = features) -> list[np.ndarray]:
+    """Sorted distinct features of each text."""
     data, offsets = text_buffers(text)
     out: list[np.ndarray] = []
     for i, j in chunks(offsets):
-        every, owner = features(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], lower)
+        every, owner = extract(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
         pairs = np.unique((owner << BITS) | every)
         out += np.split(pairs & ((1 << BITS) - 1), np.searchsorted(pairs >> BITS, np.arange(1, j - i)))
     return out
 
 
-def score(docs: DataFrame, weights: np.ndarray, lower: bool = False) -> DataFrame:
+def score(docs: DataFrame, weights: np.ndarray, extract: Callable = features) -> DataFrame:
     """``doc_id`` and ``score``, the probability of label 1, for every row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +90,7 @@ def score(docs: DataFrame, weights: np.ndarray, lower: bool = False) -> DataFram
             data, offsets = text_buffers(batch["text"])
             total = np.full(len(offsets) - 1, float(weights[-1]))
             for i, j in chunks(offsets):
-                every, owner = features(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], lower)
+                every, owner = extract(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
                 heavy = np.flatnonzero(weights[every])
                 pairs = np.unique((owner[heavy] << BITS) | every[heavy])
                 total[i:j] += np.bincount(pairs >> BITS, weights[pairs & ((1 << BITS) - 1)], minlength=j - i)

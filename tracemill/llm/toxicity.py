@@ -1,12 +1,12 @@
 """Toxicity scores from weak supervision: many voters, a label model, a linear classifier.
 
-Voters look for words of a lexicon or for a pattern and vote toxic or not. The
-lexicon comes from labelled texts: words that toxic texts use far more often
-than others, dealt into several small lexicons. The given label is one more,
-fallible voter. A generative model estimates how
-often each voter is right, and which voters agree more than their accuracies
-explain; those share their weight. Its posterior labels train a classifier over
-hashed word n-grams, which then sees more than the lexicons list.
+Voters look for words of a lexicon or for a pattern and vote toxic or not. A word
+counts by its beginning, so one entry covers all its forms, and a beginning that
+occurs again is an entry of its own. The lexicon comes from labelled texts: entries
+that toxic texts have far more often than others, dealt into several small
+lexicons. The given label is one more, fallible voter. A generative model estimates
+how often each voter is right, and which voters agree more than their accuracies
+explain; those share their weight. Its posterior labels train a linear classifier.
 """
 
 from __future__ import annotations
@@ -14,19 +14,36 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tracemill.llm.linear import BITS, SAMPLE, feature_rows, fit, labelled_sample, score
+from tracemill.llm.linear import BITS, SAMPLE, feature_rows, fit, labelled_sample, score, token_spans
+from tracemill.llm.textbytes import U64, mix, prefix_hashes, span_hashes
 
+STEM = 4  # characters of a word that count
 LEXICONS = 12
 MIN_TEXTS = 4  # labelled toxic texts that a lexicon word occurs in, at least
 MIN_RATIO = 20.0  # times as frequent in toxic texts as in others, at least
-MIN_SURPRISE = 7.0  # standard errors by which a word's texts must be more toxic than others
+MIN_SURPRISE = 5.0  # standard errors by which a word's texts must be more toxic than others
+MIN_SHARE = 0.4  # of the most telling word's surprise; copied and very long texts make many words look telling
+
+
+def stems(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features for the beginnings of a text's words, once and again, and the text of each."""
+    start, end = token_spans(data, offsets)
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), [len(data)] * STEM)
+    end = np.minimum(end, characters[np.searchsorted(characters, start) + STEM])
+    owner = np.searchsorted(offsets, start, "right") - 1
+    found = mix(span_hashes(prefix_hashes(data, lower=True), start, end)) >> U64(64 - BITS)
+    once, n = np.unique((owner << BITS) | found.astype(np.int64), return_counts=True)
+    again = once[n > 1]
+    other = mix((again & ((1 << BITS) - 1)).astype(U64) + U64(1)) >> U64(64 - BITS)
+    every = np.concatenate([once & ((1 << BITS) - 1), other.astype(np.int64)])
+    return every, np.concatenate([once, again]) >> BITS
 
 
 def lexicon(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Features that mark toxic texts."""
     clean, bad = telling_counts(rows, toxic)
     ratio = (bad / max(toxic.sum(), 1)) / ((clean + 0.5) / max((1 - toxic).sum(), 1))
-    return np.flatnonzero((bad >= MIN_TEXTS) & (ratio >= MIN_RATIO) & (surprise(clean, bad, toxic.mean()) >= MIN_SURPRISE))
+    return np.flatnonzero((bad >= MIN_TEXTS) & (ratio >= MIN_RATIO) & telling(clean, bad, toxic))
 
 
 def telling_counts(rows: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +59,12 @@ def surprise(clean: np.ndarray, bad: np.ndarray, prior: float) -> np.ndarray:
     return (bad - texts * prior) / np.sqrt(texts * max(prior * (1 - prior), 1e-6))
 
 
+def telling(clean: np.ndarray, bad: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Where a feature tells toxic texts from others about as well as the best one does."""
+    found = surprise(clean, bad, toxic.mean() if len(toxic) else 0.0)
+    return found >= max(MIN_SURPRISE, MIN_SHARE * found.max())
+
+
 def votes(rows: list[np.ndarray], words: np.ndarray) -> np.ndarray:
     """One column per voter: a word of each lexicon, and patterns of two, three and five of any."""
     found = [np.intersect1d(r, words, assume_unique=True) for r in rows]
@@ -59,7 +82,8 @@ def posterior(cast: np.ndarray, toxic: np.ndarray, prior: float, rounds: int = 1
     correlated with inside both classes.
     """
     cast = np.column_stack([cast, toxic])
-    chance = np.where(toxic > 0, 0.95, 0.05)
+    # One voter alone, the label included, may be wrong. Doubt must stay small: most texts are clean.
+    chance = np.where(cast.sum(1) >= 2, 0.99, 0.001)
     weight = np.ones(cast.shape[1])
     for _ in range(rounds):
         rates = [(cast * p[:, None]).sum(0) + 0.1 for p in (chance, 1 - chance)]
@@ -67,7 +91,9 @@ def posterior(cast: np.ndarray, toxic: np.ndarray, prior: float, rounds: int = 1
         hit, false = (r / s for r, s in zip(rates, sums, strict=True))
         rest = cast - (chance[:, None] * hit + (1 - chance)[:, None] * false)
         spread = np.sqrt((rest**2).mean(0)) + 1e-9
-        weight = 1 / np.maximum((np.abs((rest.T @ rest) / len(cast) / np.outer(spread, spread)) > 0.3).sum(0), 1)
+        related = np.abs((rest.T @ rest) / len(cast) / np.outer(spread, spread))
+        by_accident = 2 / np.sqrt(max(min(chance.sum(), (1 - chance).sum()), 1))
+        weight = 1 / np.maximum((related > 0.3 + by_accident).sum(0), 1)
         evidence = cast * np.log(hit / false) + (1 - cast) * np.log((1 - hit) / (1 - false))
         chance = 1 / (1 + np.exp(-np.clip(evidence @ weight + np.log(prior / (1 - prior)), -30, 30)))
     return chance
@@ -75,8 +101,8 @@ def posterior(cast: np.ndarray, toxic: np.ndarray, prior: float, rounds: int = 1
 
 def classifier(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Weights fitted to probable labels, over the features that tell toxic texts from others."""
-    telling = np.abs(surprise(*telling_counts(rows, toxic), toxic.mean())) >= MIN_SURPRISE
-    return fit([r[telling[r]] for r in rows], toxic)
+    useful = telling(*telling_counts(rows, toxic), toxic)
+    return fit([r[useful[r]] for r in rows], toxic)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = SAMPLE) -> DataFrame:
@@ -88,11 +114,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", sa
     toxic texts every score is 0.
     """
     text, toxic = labelled_sample(docs, labels, label, sample)
-    rows = feature_rows(text, lower=True)
+    rows = feature_rows(text, stems)
     words = lexicon(rows, toxic)
     if not len(words):
         weights = np.zeros((1 << BITS) + 1, np.float32)
         weights[-1] = -30
-        return score(docs, weights, lower=True)
+        return score(docs, weights, stems)
     prior = min(max(toxic.mean(), 0.001), 0.999)
-    return score(docs, classifier(rows, posterior(votes(rows, words), toxic, prior)), lower=True)
+    return score(docs, classifier(rows, posterior(votes(rows, words), toxic, prior)), stems)
