@@ -41,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
     """
     whole = F.size("removed") == 0
     left = remove_repeated_strings(docs).select(
-        "doc_id", whole.alias("whole"), F.regexp_replace(F.decode("kept", "UTF-8"), "\ufffd", "").alias("left_text")
+        "doc_id", whole.alias("whole"), F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias("left_text")
     )
     rest = docs.drop("text").join(left.where("whole or left_text != ''"), "doc_id")
     return rest.select(*(
