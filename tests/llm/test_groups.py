@@ -60,9 +60,9 @@ def expected_rest(texts: dict[int, str | None], length: int) -> dict[int, tuple[
 
 @pytest.mark.parametrize("block_bytes", [2 << 20, 3000])
 def test_repeated_strings_go(spark, monkeypatch, block_bytes):
-    from tracemill.llm import blocks
+    from tracemill.llm import substrings
 
-    monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(substrings, "BLOCK_BYTES", block_bytes)
     texts = ODD_TEXTS + made_up_texts(5, 80) + ["ab" * 300, "ab" * 100 + "c", "x" * 49, "x" * 50]
     found = {
         r["doc_id"]: (r["n_bytes"], bytes(r["kept"]), [(s["start"], s["end"]) for s in r["removed"]])

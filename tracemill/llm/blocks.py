@@ -47,8 +47,8 @@ def _range_of(borders: np.ndarray) -> Callable:
     return F.pandas_udf(find, "int")
 
 
-def into_blocks(docs: DataFrame, by_range: bool = False, **columns: Column) -> Blocks:
-    """Deal ``doc_id`` and ``text`` (and further named columns) into blocks of about 4 MB.
+def into_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES, by_range: bool = False, **columns: Column) -> Blocks:
+    """Deal ``doc_id`` and ``text`` (and further named columns) into blocks of ``block_bytes``.
 
     With ``by_range`` the blocks are ranges of ``doc_id`` in ascending order.
     """
@@ -60,7 +60,7 @@ def into_blocks(docs: DataFrame, by_range: bool = False, **columns: Column) -> B
     # would cost as much as a whole pass. Estimates of joins can be far too high, rows can't.
     size = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     size = min(size, docs.count() * MAX_ROW_BYTES)
-    count = max(1, -(-size // BLOCK_BYTES))
+    count = max(1, -(-size // block_bytes))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
     if by_range and count > 1:
         shares = [k / count for k in range(1, count)]

@@ -25,6 +25,7 @@ from tracemill.llm.blocks import QUESTIONS, answered, answers_of, distinct, in_o
 from tracemill.llm.textbytes import U64, chunks, mix, prefix_hashes, span_hashes, text_buffers
 
 GRAM = 16
+BLOCK_BYTES = 1 << 20  # smaller than usual, since sorting needs many times the memory of the text
 
 
 def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -37,9 +38,13 @@ def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
     return values
 
 
-def window_keys(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start of every ``length``-byte string inside one text, and its smallest 16-byte hash."""
-    starts, keys = [np.zeros(0, np.int64)], [np.zeros(0, U64)]
+def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ``length``-byte strings inside one text, by their smallest 16-byte hash.
+
+    Neighbouring strings mostly share it, so they come as runs: first start,
+    number of strings, hash.
+    """
+    starts, sizes, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, U64)]
     for i, j in chunks(offsets):
         part, at = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
         if len(part) < length:
@@ -50,16 +55,14 @@ def window_keys(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
         for end in at[1:-1][at[1:-1] < len(smallest) + length]:
             inside[max(0, end - length + 1) : end] = False
         inside = np.flatnonzero(inside)
-        starts.append(inside + offsets[i])
-        keys.append(smallest[inside])
-    return np.concatenate(starts), np.concatenate(keys)
-
-
-def _runs(starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Index of the first of each run of neighbouring strings of one text that have the same key."""
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1)
-    return np.flatnonzero(new)
+        smallest = smallest[inside]
+        new = np.ones(len(inside), bool)
+        new[1:] = (smallest[1:] != smallest[:-1]) | (inside[1:] != inside[:-1] + 1)
+        first = np.flatnonzero(new)
+        starts.append(inside[first] + offsets[i])
+        sizes.append(np.diff(np.append(first, len(inside))))
+        keys.append(smallest[first])
+    return np.concatenate(starts), np.concatenate(sizes), np.concatenate(keys)
 
 
 def _refined(ids: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -107,14 +110,10 @@ def _first_of(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _shared_strings(table: pa.Table, answers: pa.Table, length: int):
     """Texts of a block, and the strings in them whose smallest hash occurs elsewhere."""
     data, offsets = text_buffers(table["text"])
-    starts, keys = window_keys(data, offsets, length)
-    found = answers_of(answers, 0)
-    shared = np.zeros(0, np.int64)
-    if len(keys):
-        change = _runs(starts, keys)
-        runs = keys[change]
-        hit = found[np.searchsorted(distinct(runs)[0], runs)] > 1
-        shared = starts[np.repeat(hit, np.diff(np.append(change, len(keys))))]
+    starts, sizes, keys = window_runs(data, offsets, length)
+    hit = answers_of(answers, 0)[np.searchsorted(distinct(keys)[0], keys)] > 1
+    starts, sizes = starts[hit], sizes[hit]
+    shared = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
     return data, offsets, shared
 
 
@@ -166,15 +165,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     maximal runs removed, as ``start`` and ``end`` in the text. Rows with equal
     or null ids do not remove each other's strings.
     """
-    blocks = into_blocks(docs, by_range=True)
+    blocks = into_blocks(docs, BLOCK_BYTES, by_range=True)
     texts = blocks.docs.groupBy("block")
     buckets = blocks.buckets(0.1)
 
     def ask_keys(table: pa.Table) -> pa.Table:
-        starts, keys = window_keys(*text_buffers(in_order(table)["text"]), length)
-        # A run of equal neighbours is one place in the text, not a repetition.
-        runs = distinct(keys[_runs(starts, keys)])
-        return pa.Table.from_batches([questions(table["block"][0].as_py(), 0, *runs, buckets)])
+        keys = window_runs(*text_buffers(in_order(table)["text"]), length)[2]
+        return pa.Table.from_batches([questions(table["block"][0].as_py(), 0, *distinct(keys), buckets)])
 
     def ask_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = table["block"][0].as_py()
