@@ -7,12 +7,13 @@ offsets, which earlier refinements have already made longer. Three facts make
 this work on any corpus size:
 
 - Equal strings of ``length`` bytes hold the same smallest 16-byte hash at the
-  same place. Only strings whose smallest hash occurs twice in the corpus are
-  positions of the suffix array.
-- Documents are dealt into blocks in ``doc_id`` order, and every block refines
-  its own positions.
-- A string's final bucket is compared with those of the other blocks once, by
-  its 64-bit hash; the answer says whether an earlier block has it.
+  same place. Neighbouring strings mostly share it and form a run. Only runs
+  whose hash occurs twice in the corpus matter.
+- Documents are dealt into blocks in ``doc_id`` order. Where all runs of a hash
+  have the same content, the first block that has it decides about all of them.
+- Other runs begin, end or differ inside a copied passage. Their strings, and
+  those that one block has twice, are positions of the block's suffix array; a
+  string is compared with the other blocks once, by its 64-bit hash.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tracemill.llm.blocks import QUESTIONS, answered, answers_of, distinct, in_order, into_blocks, questions, seen_earlier, summed
+from tracemill.llm.blocks import QUESTIONS, answered, answers_of, distinct, in_order, into_blocks, questions, seen_earlier
 from tracemill.llm.textbytes import U64, chunks, mix, prefix_hashes, span_hashes, text_buffers
 
 GRAM = 16
+COVERED, MIXED = U64(1), U64(2)  # what is known of a run after the blocks have been compared
 BLOCK_BYTES = 1 << 20  # smaller than usual, since sorting needs many times the memory of the text
 
 
@@ -107,36 +109,70 @@ def _first_of(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, inverse
 
 
-def _shared_strings(table: pa.Table, answers: pa.Table, length: int):
-    """Texts of a block, and the strings in them whose smallest hash occurs elsewhere."""
+def _expanded(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Start of every string of the given runs."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
+
+
+def _run_contents(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """40-bit hash, never 0, of the bytes that each run covers."""
+    return (_string_hashes(data, starts, sizes + length - 1) >> U64(24)) | U64(1)
+
+
+def _same_content(keys: np.ndarray, amounts: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """``COVERED`` where an earlier block has the very run, ``MIXED`` where blocks have different ones."""
+    order = np.lexsort((blocks, keys))
+    ranked, content = keys[order], amounts[order]
+    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    n = np.diff(np.append(first, len(keys)))
+    low, high = np.minimum.reduceat(content, first), np.maximum.reduceat(content, first)
+    mixed = np.repeat((n > 1) & ((low != high) | (low == 0)), n)
+    found = np.where(mixed, MIXED, COVERED)
+    found[first[~mixed[first]]] = 0
+    out = np.empty(len(keys), U64)
+    out[order] = found
+    return out
+
+
+def _runs_by_fate(table: pa.Table, answers: pa.Table, length: int):
+    """Texts of a block, its runs, the answer about each, and whether the block has its hash twice."""
     data, offsets = text_buffers(table["text"])
     starts, sizes, keys = window_runs(data, offsets, length)
-    hit = answers_of(answers, 0)[np.searchsorted(distinct(keys)[0], keys)] > 1
-    starts, sizes = starts[hit], sizes[hit]
-    shared = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
-    return data, offsets, shared
+    every, n = distinct(keys)
+    at = np.searchsorted(every, keys)
+    return data, offsets, starts, sizes, answers_of(answers, 0)[at], n[at] > 1
 
 
-def _string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+def _string_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash of the string of each length from each of the ascending ``starts``."""
     out, step = np.empty(len(starts), U64), 1 << 18
     for base in range(0, len(data), step):
         a, b = np.searchsorted(starts, [base, base + step])
         if b > a:
             at = starts[a:b] - base
-            out[a:b] = mix(span_hashes(prefix_hashes(data[base : base + step + length]), at, at + length))
+            end = at + lengths[a:b]
+            out[a:b] = mix(span_hashes(prefix_hashes(data[base : base + int(end.max())]), at, end))
     return out
 
 
 def _kept(table: pa.Table, answers: pa.Table, length: int) -> pa.Table:
     table = in_order(table)
-    data, offsets, starts = _shared_strings(table, answers, length)
+    data, offsets, starts, sizes, fate, twice = _runs_by_fate(table, answers, length)
     cover = np.zeros(len(data) + 1, np.int32)
+    covered = fate == COVERED
+    np.add.at(cover, starts[covered], 1)
+    np.add.at(cover, starts[covered] + sizes[covered] + length - 1, -1)
+    open_runs = (fate == MIXED) | (twice & ~covered)
+    asked = np.repeat((fate == MIXED)[open_runs], sizes[open_runs])
+    starts = _expanded(starts[open_runs], sizes[open_runs])
     if len(starts):
         first, bucket = _first_of(string_buckets(data, starts, length))
         ids = table["doc_id"].to_numpy(zero_copy_only=False)
         owner = np.searchsorted(offsets, starts, "right") - 1
-        hashes = _string_hashes(data, starts, length)
-        before = answers_of(answers, 1)[np.searchsorted(distinct(hashes)[0], hashes[first])] > 0
+        hashes = _string_hashes(data, starts, np.full(len(starts), length))
+        before = np.zeros(len(first), bool)
+        known = asked[first]
+        before[known] = answers_of(answers, 1)[np.searchsorted(distinct(hashes[asked])[0], hashes[first[known]])] > 0
         repeated = starts[before[bucket] | (ids[owner[first]][bucket] < ids[owner])]
         np.add.at(cover, repeated, 1)
         np.add.at(cover, repeated + length, -1)
@@ -170,16 +206,25 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     buckets = blocks.buckets(0.1)
 
     def ask_keys(table: pa.Table) -> pa.Table:
-        keys = window_runs(*text_buffers(in_order(table)["text"]), length)[2]
-        return pa.Table.from_batches([questions(table["block"][0].as_py(), 0, *distinct(keys), buckets)])
+        data, offsets = text_buffers(in_order(table)["text"])
+        starts, sizes, keys = window_runs(data, offsets, length)
+        order = np.argsort(keys, kind="stable")
+        every, n = distinct(keys)
+        content = _run_contents(data, starts, sizes, length)[order]
+        if len(every):
+            first = np.cumsum(n.astype(np.int64)) - n.astype(np.int64)
+            low, high = np.minimum.reduceat(content, first), np.maximum.reduceat(content, first)
+            content = np.where(low == high, low, U64(0))
+        return pa.Table.from_batches([questions(table["block"][0].as_py(), 0, every, content, buckets)])
 
     def ask_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = table["block"][0].as_py()
-        data, _, starts = _shared_strings(in_order(table), answers, length)
-        keys, counts = distinct(_string_hashes(data, starts, length))
+        data, _, starts, sizes, fate, _ = _runs_by_fate(in_order(table), answers, length)
+        starts = _expanded(starts[fate == MIXED], sizes[fate == MIXED])
+        keys = distinct(_string_hashes(data, starts, np.full(len(starts), length)))[0]
         return pa.Table.from_batches([questions(block, 1, keys, None, buckets)])
 
-    places = answered(texts.applyInArrow(ask_keys, QUESTIONS), summed)
+    places = answered(texts.applyInArrow(ask_keys, QUESTIONS), _same_content)
     strings = answered(texts.cogroup(places.groupBy("block")).applyInArrow(ask_strings, QUESTIONS), seen_earlier)
     return texts.cogroup(places.union(strings).groupBy("block")).applyInArrow(
         lambda table, answers: _kept(table, answers, length),
