@@ -24,6 +24,7 @@ from tracemill.llm.textbytes import U64, pack, unpack
 BLOCK_BYTES = 2 << 20  # of the planner's size estimate, about 4 MB of text
 BUCKET_KEYS = 1 << 20
 MAX_ROW_BYTES = 64 << 10
+SLICES = 8
 QUESTIONS = "kind int, bucket int, block int, n int, keys binary, amounts binary"
 ANSWERS = "kind int, bucket int, block int, n int, answers binary"
 
@@ -117,7 +118,11 @@ def answered(asked: DataFrame, answer: Callable) -> DataFrame:
         rows = list(zip(sizes, table["keys"], table["amounts"], strict=True))
         keys = np.concatenate([np.cumsum(unpack(k.as_py(), n), dtype=U64) for n, k, _ in rows])
         amounts = np.concatenate([unpack(a.as_py(), n) for n, _, a in rows])  # zeros where none were sent
-        found = answer(keys, amounts, np.repeat(table["block"].to_numpy(), sizes))
+        blocks, found = np.repeat(table["block"].to_numpy(), sizes), np.empty(len(keys), U64)
+        for part in range(SLICES):  # equal keys are in one slice; sorting needs many times its memory
+            at = np.flatnonzero(keys % U64(SLICES) == part)
+            if len(at):
+                found[at] = answer(keys[at], amounts[at], blocks[at])
         ends = np.cumsum(sizes)
         packed = [pack(found[b - n : b]) for n, b in zip(sizes, ends, strict=True)]
         kept = table.select(["kind", "bucket", "block", "n"])
