@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,20 +18,22 @@ T0 = dt.datetime(2026, 3, 2, 12, 0, 0)
 
 # A well-formed span's attributes; the credentials are made up for the test.
 BASE = {
-    "landscape.token.id": "tok",
-    "landscape.token.secret": "secret",
-    "git_commit_checksum": "gitCommitChecksum",
-    "host": "Host",
-    "host_address": "1.2.3.4",
-    "service.name": "Test App",
-    "service.instance.id": "1234L",
-    "telemetry.sdk.language": "java",
-    "java.fqn": "foo.bar.test()",
-    "k8s.pod.name": "my name is pod. james pod.",
-    "k8s.namespace.name": "name ",
-    "k8s.deployment.name": "deployment name",
-    "k8s.node.name": "node.js",
+    "landscape.token.id": "tenant-7",
+    "landscape.token.secret": "made-up-key",
+    "git_commit_checksum": "9f31c0d",
+    "host": "shop-node-03",
+    "host_address": "10.20.30.40",
+    "service.name": "orders",
+    "service.instance.id": "17",
+    "telemetry.sdk.language": "python",
+    "java.fqn": "shop.cart.Basket.add",
+    "k8s.pod.name": "orders-5d9f",
+    "k8s.namespace.name": "retail",
+    "k8s.deployment.name": "orders-web",
+    "k8s.node.name": "worker-2",
 }
+TOKEN, SECRET = BASE["landscape.token.id"], BASE["landscape.token.secret"]
+START = 1_772_452_800_123_999_999  # nanoseconds
 
 
 def _value(v):
@@ -45,8 +48,8 @@ def _value(v):
     return (None, None, None, v)
 
 
-def span_row(attrs=None, name="span name", start=1667986986000, end=1667987046000,
-             trace=b"50c246ad9c9883d1558df9f19b9ae7a6", span=b"7ef83c66eabd5fbb", parent=b"7ef83c66efe42aaa",
+def span_row(attrs=None, name="checkout", start=START, end=START + 45_000_000,
+             trace=bytes(range(16)), span=bytes(range(160, 168)), parent=bytes(range(176, 184)),
              extra=None, offset=0):
     attrs = dict(BASE if attrs is None else attrs)
     entries = [(k, _value(v)) for k, v in attrs.items()] + list(extra or [])
@@ -69,34 +72,22 @@ def reason(spark, row, registry=None):
 
 def test_full_read(spark):
     r = one(spark, span_row())
-    assert (r["landscape_token"], r["secret"], r["host_name"], r["host_ip"]) == ("tok", "secret", "Host", "1.2.3.4")
-    assert (r["app_name"], r["app_instance_id"], r["app_language"]) == ("Test App", "1234L", "java")
-    assert r["git_commit_checksum"] == "gitCommitChecksum"
-    assert (r["k8s_pod"], r["k8s_namespace"], r["k8s_deployment"], r["k8s_node"]) == (
-        "my name is pod. james pod.", "name ", "deployment name", "node.js")
-    assert r["operation_fqn"] == "foo.bar.test()"
+    columns = ["landscape_token", "secret", "git_commit_checksum", "host_name", "host_ip", "app_name", "app_instance_id",
+               "app_language", "operation_fqn", "k8s_pod", "k8s_namespace", "k8s_deployment", "k8s_node"]
+    assert [r[c] for c in columns] == list(BASE.values())
 
 
 def test_hex_ids_and_truncation(spark):
     r = one(spark, span_row())
-    assert r["trace_id_hex"] == "35306332343661643963393838336431"
-    assert r["span_id_hex"] == "3765663833633636"
-    assert r["parent_span_id_hex"] == "3765663833633636"
-    decoded = one(spark, span_row(trace=bytes.fromhex("50c246ad9c9883d1558df9f19b9ae7a6"),
-                                  span=bytes.fromhex("7ef83c66eabd5fbb"), parent=b""))
-    assert decoded["trace_id_hex"] == "50c246ad9c9883d1558df9f19b9ae7a6"
-    assert decoded["span_id_hex"] == "7ef83c66eabd5fbb"
-    assert decoded["parent_span_id_hex"] == ""
+    assert r["trace_id_hex"] == "000102030405060708090a0b0c0d0e0f"
+    assert (r["span_id_hex"], r["parent_span_id_hex"]) == ("a0a1a2a3a4a5a6a7", "b0b1b2b3b4b5b6b7")
+    long = one(spark, span_row(trace=bytes(range(32)), span=bytes(range(160, 172)), parent=b""))
+    assert (long["trace_id_hex"], long["span_id_hex"], long["parent_span_id_hex"]) == (r["trace_id_hex"], r["span_id_hex"], "")
 
 
-@pytest.mark.parametrize(
-    "ns, ms",
-    [(1668069002431000000, 1668069002431), (1668069002431999999, 1668069002431), (456, 0), (-1500000, -1),
-     (None, 0)],
-)
+@pytest.mark.parametrize("ns, ms", [(START, 1_772_452_800_123), (999_999, 0), (-1_500_000, -1), (None, 0)])
 def test_times_truncate(spark, ns, ms):
-    r = one(spark, span_row(start=ns))
-    assert r["start_ms"] == ms
+    assert one(spark, span_row(start=ns))["start_ms"] == ms
 
 
 @pytest.mark.parametrize(
@@ -117,28 +108,21 @@ def test_missing_attribute_takes_default(spark, key, column, default):
     assert one(spark, span_row(attrs))[column] == default
 
 
-@pytest.mark.parametrize(
-    "name, expected",
-    [
-        ("span name", "unknownpkg.UnknownClass.span name"),
-        ("someNiceMethod()", "unknownpkg.UnknownClass.someNiceMethod()"),
-        ("Reader.someNiceMethod()", "unknownpkg.Reader.someNiceMethod()"),
-        ("a.Reader.someNiceMethod()", "a.Reader.someNiceMethod()"),
-        ("a.b.Reader.someNiceMethod()", "a.b.Reader.someNiceMethod()"),
-        ("", "unknownpkg.UnknownClass.unknownMethod"),
-        (None, "unknownpkg.UnknownClass.unknownMethod"),
-    ],
-)
-def test_name_fallback(spark, name, expected):
+def test_short_names_are_padded(spark):
+    """A name of fewer than three parts gets the missing ones from the front of the default name."""
     attrs = {k: v for k, v in BASE.items() if k != "java.fqn"}
-    assert one(spark, span_row(attrs, name=name))["operation_fqn"] == expected
+    full, default = ["eu", "shop", "Basket", "total"], ["unknownpkg", "UnknownClass", "unknownMethod"]
+    names = [".".join(full[-n:]) for n in range(1, 5)] + ["", None]
+    rows = fields(spark, [span_row(attrs, name=n, offset=i) for i, n in enumerate(names)]).collect()
+    padded = [".".join(default[: max(3 - n, 0)] + full[-n:]) for n in range(1, 5)]
+    assert [r["operation_fqn"] for r in sorted(rows, key=lambda r: r["offset"])] == padded + [".".join(default)] * 2
 
 
 def test_operation_precedence(spark):
     attrs = dict(BASE, **{"code.namespace": "", "code.function": "add"})
     assert one(spark, span_row(attrs))["operation_fqn"] == ".add"
     attrs = dict(BASE, **{"code.namespace": "shop.Cart"})
-    assert one(spark, span_row(attrs))["operation_fqn"] == "foo.bar.test()"
+    assert one(spark, span_row(attrs))["operation_fqn"] == BASE["java.fqn"]
     attrs = dict(BASE, **{"java.fqn": ""})
     assert one(spark, span_row(attrs))["operation_fqn"] == ""
 
@@ -178,26 +162,25 @@ def test_blank_values_reject(spark, key, expected, blank):
     assert reason(spark, span_row(dict(BASE, **{key: blank}))) == expected
 
 
-@pytest.mark.parametrize(
-    "fqn",
-    ["", " ", "noMethod", "classNoPackage.method", "...", "a..", "a.b.", "a.b. ", "a..c", ".b.c", "..c", ".b."],
-)
-def test_bad_operation_names(spark, fqn):
-    assert reason(spark, span_row(dict(BASE, **{"java.fqn": fqn}))) == "operation_name"
+def test_bad_operation_names(spark):
+    """Every name with a blank among its first three parts, or with fewer parts, is rejected."""
+    names = [".".join(p) for p in itertools.product(("x", "", " "), repeat=3) if p != ("x", "x", "x")] + ["x", "x.x", "", " "]
+    df = spark.createDataFrame([span_row(dict(BASE, **{"java.fqn": n})) for n in names], SPAN_ROWS)
+    assert {r["reject_reason"] for r in validation.checked_spans(df).collect()} == {"operation_name"}
 
 
 def test_operation_checks_only_three_parts(spark):
     assert reason(spark, span_row(dict(BASE, **{"java.fqn": "a.b.c."}))) is None
 
 
-@pytest.mark.parametrize("start, end", [(0, 456), (456, 0), (0, 0), (-1, 5), (None, 5)])
+@pytest.mark.parametrize("start, end", [(0, 7), (7, 0), (0, 0), (-1, 5), (None, 5)])
 def test_bad_times(spark, start, end):
     assert reason(spark, span_row(start=start, end=end)) in ("start_time", "end_time")
 
 
 def test_small_and_reversed_times_pass(spark):
-    assert reason(spark, span_row(start=456, end=456)) is None
-    assert reason(spark, span_row(start=2000000000, end=1000000000)) is None
+    assert reason(spark, span_row(start=7, end=7)) is None
+    assert reason(spark, span_row(start=2 * START, end=START)) is None
 
 
 def test_k8s_all_or_nothing(spark):
@@ -225,29 +208,29 @@ def _registry(spark, events):
     return token_registry(filter_token_events(df))
 
 
-def _event(kind, value="tok", secret="secret"):
-    return (kind, (value, "testOwner", secret, 123, ""), "")
+def _event(kind, value=TOKEN, secret=SECRET):
+    return (kind, (value, "owner-1", secret, 123, ""), "")
 
 
 def test_token_sequences(spark):
-    created = ("tok", 0, 1, T0, _event("CREATED"))
-    tomb = ("tok", 0, 2, T0, None)
+    created = (TOKEN, 0, 1, T0, _event("CREATED"))
+    tomb = (TOKEN, 0, 2, T0, None)
     assert _registry(spark, [created]).count() == 1
     assert _registry(spark, [created, tomb]).count() == 0
     for kind in ("DELETED", "ACCESS_GRANTED", "ACCESS_REVOKED", "CLONED"):
-        assert _registry(spark, [("tok", 0, 1, T0, _event(kind))]).count() == 0
-    assert _registry(spark, [created, ("tok", 0, 2, T0, _event("DELETED"))]).count() == 1
-    assert _registry(spark, [tomb, ("tok", 0, 3, T0, _event("CREATED"))]).count() == 1
+        assert _registry(spark, [(TOKEN, 0, 1, T0, _event(kind))]).count() == 0
+    assert _registry(spark, [created, (TOKEN, 0, 2, T0, _event("DELETED"))]).count() == 1
+    assert _registry(spark, [tomb, (TOKEN, 0, 3, T0, _event("CREATED"))]).count() == 1
 
 
 def test_lookup_on_and_off(spark):
-    live = _registry(spark, [("tok", 0, 1, T0, _event("CREATED"))])
-    gone = _registry(spark, [("tok", 0, 1, T0, _event("CREATED")), ("tok", 0, 2, T0, None)])
+    live = _registry(spark, [(TOKEN, 0, 1, T0, _event("CREATED"))])
+    gone = _registry(spark, [(TOKEN, 0, 1, T0, _event("CREATED")), (TOKEN, 0, 2, T0, None)])
     assert reason(spark, span_row(), live) is None
     assert reason(spark, span_row(), gone) == "unauthorized"
     assert reason(spark, span_row(dict(BASE, **{"landscape.token.secret": "wrong"})), live) == "unauthorized"
     assert reason(spark, span_row()) is None
-    other = _registry(spark, [("tok", 0, 1, T0, _event("CREATED", value="other"))])
+    other = _registry(spark, [(TOKEN, 0, 1, T0, _event("CREATED", value="other"))])
     assert reason(spark, span_row(), other) == "unauthorized"
     # No credentials: the default pair passes only when it is registered.
     bare = {k: v for k, v in BASE.items() if not k.startswith("landscape.")}
@@ -257,10 +240,10 @@ def test_lookup_on_and_off(spark):
 
 
 def test_known_tokens_ignore_secret(spark):
-    live = _registry(spark, [("tok", 0, 1, T0, _event("CREATED"))])
+    live = _registry(spark, [(TOKEN, 0, 1, T0, _event("CREATED"))])
     rows = [span_row(dict(BASE, **{"landscape.token.secret": "wrong"})), span_row(dict(BASE, **{"landscape.token.id": "x"}))]
     filled = span_ops.fill_defaults(span_ops.extract_attributes(spark.createDataFrame(rows, SPAN_ROWS)))
-    assert [r["landscape_token"] for r in known_token_spans(filled, live).collect()] == ["tok"]
+    assert [r["landscape_token"] for r in known_token_spans(filled, live).collect()] == [TOKEN]
 
 
 def test_repeated_rows_stay(spark):
