@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.config import DEFAULT_BROADCAST_MAX_ROWS, DEFAULT_COUNT_INTERVAL
-from tracemill.operators.auth import bounded_broadcast
+from tracemill.config import DEFAULT_COUNT_INTERVAL
 
 
 def _counts() -> list[Column]:
@@ -90,28 +89,17 @@ def payload_ingest_counts(checked_with_letters: DataFrame) -> DataFrame:
 _SPAN_CONTENT = ("trace_id", "span_id", "parent_span_id", "name", "start_ns", "end_ns")
 
 
-def repeated_spans(spans: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def repeated_spans(spans: DataFrame) -> DataFrame:
     """Span contents delivered more than once, with their number of copies.
 
     Two rows are the same span when the span fields and the whole attribute
-    list (order included) are equal, nulls matching nulls. Rows are first
-    grouped by a 64-bit fingerprint of the content, which shuffles only small
-    rows; the full content is then grouped only for fingerprints seen twice,
-    so distinct spans (the vast majority) never move with their attributes.
-    The repeated fingerprints are stored once and broadcast when few enough;
-    otherwise the semi-join shuffles on the fingerprint.
+    list (order included) are equal, nulls matching nulls. The list takes part
+    as the SHA-256 of its JSON text, so one partial aggregate and one shuffle of
+    small rows are enough.
     """
-    content = [*_SPAN_CONTENT, "attributes"]
-    fingerprinted = spans.select(*content).withColumn(
-        "_fp", F.xxhash64(*[F.col(c) for c in content])
-    )
-    candidates = (
-        fingerprinted.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        .select("_fp")
-    )
-    repeated = fingerprinted.join(bounded_broadcast(candidates, broadcast_max_rows), "_fp", "left_semi")
+    attributes = F.sha2(F.to_json("attributes", {"ignoreNullFields": "false"}), 256)
     return (
-        repeated.groupBy("_fp", *content)
+        spans.groupBy(*_SPAN_CONTENT, attributes.alias("_attributes"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select(*_SPAN_CONTENT, "copies")

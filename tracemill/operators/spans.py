@@ -24,7 +24,6 @@ from tracemill.schemas import CANONICAL_COLUMNS
 
 RAW_ATTRIBUTE_COLUMNS: tuple[str, ...] = tuple(name for _, name in ATTRIBUTE_KEYS)
 FILLED_COLUMNS: tuple[str, ...] = tuple(out for out, _, _ in FILLED_ATTRIBUTES)
-_LOOKUP = "_attribute_values"
 
 
 def extract_attributes(spans: DataFrame) -> DataFrame:
@@ -34,11 +33,9 @@ def extract_attributes(spans: DataFrame) -> DataFrame:
     column is null only when the key is absent. Only span-level attributes are
     consulted. The list is walked once for all fifteen keys.
     """
-    with_lookup = spans.withColumn(_LOOKUP, attribute_lookup(F.col("attributes"), ATTRIBUTE_KEYS))
-    return with_lookup.select(
-        *[c for c in spans.columns],
-        *[F.col(_LOOKUP)[name].alias(name) for name in RAW_ATTRIBUTE_COLUMNS],
-    )
+    # A generator keeps later filters from copying the lookup into each of their conditions.
+    lookup = F.inline(F.array(attribute_lookup(F.col("attributes"), ATTRIBUTE_KEYS)))
+    return spans.select(*spans.columns, lookup)
 
 
 def fill_defaults(wide: DataFrame) -> DataFrame:

@@ -71,7 +71,11 @@ def latest_per_key(filtered: DataFrame) -> DataFrame:
 
 def token_registry(filtered: DataFrame) -> DataFrame:
     """Compact the filtered log into one row per live key; a tombstone deletes."""
-    latest = latest_per_key(filtered)
+    return live_entries(latest_per_key(filtered))
+
+
+def live_entries(latest: DataFrame) -> DataFrame:
+    """The registry held by ``latest_per_key`` records: those that are no tombstones."""
     return _flat_registry(latest.where(F.col("event").isNotNull())).select(*REGISTRY_COLUMNS)
 
 
