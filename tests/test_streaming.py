@@ -205,3 +205,32 @@ def test_incremental_registry_equals_full_compaction(spark, medium_tables, scrat
         # A retried batch reuses its stored snapshot.
         again = streams.batch_registry(spark, lambda: read_token_changelog(spark, changelog_dir), out, batch_id)
         assert rows_of_spark(again) == rows_of_spark(registry)
+
+
+def test_records_that_land_late_still_count(spark, scratch):
+    """Batch 1 of the changelog holds a creation and a tombstone with smaller offsets than batch 0 had."""
+    from tracemill.streaming.commits import attempt_path, commit
+
+    def event(token: str):
+        return ("CREATED", (token, "owner-1", "made-up-key", 5, ""), "")
+
+    at = dt.datetime(2026, 3, 2)
+    batches = [
+        [("a", 0, 10, at, event("a")), ("b", 0, 3, at, event("b")), ("c", 0, 9, at, event("c"))],
+        [("d", 0, 5, at, event("d")), ("b", 0, 4, at, None), ("c", 0, 2, at, None)],
+        [],
+    ]
+    tokens, out = os.path.join(scratch, "tokens"), os.path.join(scratch, "out")
+    for batch_id, rows in enumerate(batches):
+        if rows:
+            spark.createDataFrame(rows, TOKEN_EVENTS).write.parquet(attempt_path(tokens, "changelog", batch_id, "a1"))
+            commit(spark, tokens, batch_id, "a1")
+        registry = streams.batch_registry(spark, lambda: streams.read_changelog(spark, tokens, keep_batch_id=True), out, batch_id)
+        assert rows_of_spark(registry) == rows_of_spark(token_registry(streams.read_changelog(spark, tokens)))
+    assert sorted(r["key"] for r in registry.collect()) == ["a", "c", "d"]
+    assert not os.path.exists(os.path.join(out, "registry", "batch_id=2"))  # nothing new, nothing stored
+
+
+def test_attributes_are_read_once_without_the_lookup(spark, small_tables):
+    plan = jobs.valid_spans_without_lookup(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 1

@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "stream":
         if args.changelog:
             def changelog():
-                return streams.read_changelog(spark, args.changelog)
+                return streams.read_changelog(spark, args.changelog, keep_batch_id=True)
         else:
             def changelog():
                 return filtered_token_log(tables.token_log(), tables.schema_versions())

@@ -10,6 +10,7 @@ back. The registry is built from the whole token log and stored once per job.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -448,13 +449,26 @@ def authorized_spans_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 
+def _streamed_changelog(spark: SparkSession, t: Tables, out: str) -> Callable[[], DataFrame]:
+    """Stream the token log into a changelog folder to its end; returns the folder's reader."""
+    query = streams.start_token_stream(
+        t.token_log(stream=True),
+        t.schema_versions(),
+        out_dir=os.path.join(out, "tokens"),
+        checkpoint=os.path.join(out, "tokens_checkpoint"),
+        trigger="available_now",
+    )
+    query.awaitTermination()
+    return lambda: streams.read_changelog(spark, os.path.join(out, "tokens"), keep_batch_id=True)
+
+
 def stream_ingest_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the span stream over the trace log to the end and read the accepted spans back."""
     t = Tables(spark, tables_dir)
     out = work_path(spark, "span_stream")
     query = streams.start_span_stream(
         t.payloads(stream=True),
-        changelog=lambda: _filtered(t),
+        changelog=_streamed_changelog(spark, t, out),
         out_dir=os.path.join(out, "output"),
         checkpoint=os.path.join(out, "checkpoint"),
         trigger="available_now",
@@ -467,15 +481,7 @@ def stream_token_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the token log into a changelog and build the registry from it."""
     t = Tables(spark, tables_dir)
     out = work_path(spark, "token_stream")
-    query = streams.start_token_stream(
-        t.token_log(stream=True),
-        t.schema_versions(),
-        out_dir=os.path.join(out, "output"),
-        checkpoint=os.path.join(out, "checkpoint"),
-        trigger="available_now",
-    )
-    query.awaitTermination()
-    return compact_registry(streams.read_changelog(spark, os.path.join(out, "output")))
+    return compact_registry(_streamed_changelog(spark, t, out)())
 
 
 def stream_ingest_counts_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -484,7 +490,7 @@ def stream_ingest_counts_by_interval(spark: SparkSession, tables_dir: str) -> Da
     out = work_path(spark, "count_stream")
     query = streams.start_count_stream(
         t.span_rows(stream=True),
-        changelog=lambda: _filtered(t),
+        changelog=_streamed_changelog(spark, t, out),
         out_dir=os.path.join(out, "output"),
         checkpoint=os.path.join(out, "checkpoint"),
         trigger="available_now",

@@ -50,9 +50,11 @@ def committed(spark: SparkSession, out_dir: str, log: str = "outputs") -> DataFr
     """The chosen attempt of every committed batch: ``(batch_id, attempt)``."""
     try:
         commits = spark.read.schema(COMMITS).parquet(_log(out_dir, log))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         commits = spark.createDataFrame([], COMMITS)
-    return commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return commits.groupBy("batch_id").agg(F.min_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
 
 
 def committed_attempt(spark: SparkSession, out_dir: str, batch_id: int, log: str) -> str | None:

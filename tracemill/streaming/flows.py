@@ -22,10 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracemill.config import DEFAULT_BROADCAST_MAX_ROWS, DEFAULT_COUNT_INTERVAL
 from tracemill.operators import metrics
-from tracemill.operators.tokens import filter_token_events, merge_changes, token_registry
+from tracemill.operators.tokens import filter_token_events, latest_per_key, live_entries
 from tracemill.operators.validation import checked_spans
 from tracemill.plans.flows import ingest_outputs, write_ingest_outputs
-from tracemill.schemas import CANONICAL_COLUMNS, REGISTRY, TOKEN_EVENT_COLUMNS
+from tracemill.schemas import CANONICAL_COLUMNS, TOKEN_EVENT_COLUMNS
 from tracemill.sources.logs import classify_token_events, corrupt_token_events, decode_token_events
 from tracemill.streaming.commits import (
     attempt_path,
@@ -56,52 +56,50 @@ def batch_registry(
     """The registry snapshot a micro-batch uses, built once and stored for retries.
 
     ``changelog`` returns the filtered token log (creations and tombstones) as
-    it stands now. The first batch compacts it whole. Later batches start from
-    the latest stored snapshot and merge only the records that follow it: each
-    snapshot keeps, per log partition, the highest offset it covers, and a
-    key's records stay in one partition with rising offsets. So the work per
-    batch grows with the registry and the new changes, not with the history.
+    it stands now. With a ``batch_id`` column, as ``read_changelog`` gives it on
+    request, only batches that the latest stored snapshot doesn't cover are
+    read, and nothing is stored while there are none. Without it, the whole log
+    is compacted each time. Snapshots keep tombstones, so a record that lands
+    late never brings back or hides a newer one: the greatest offset wins.
     """
     attempt = committed_attempt(spark, out_dir, batch_id, log="registry")
-    if attempt is None:
-        attempt = new_attempt()
-        log = changelog()
+    if attempt is not None:
+        return _stored_registry(spark, out_dir, batch_id, attempt)
+    log, covered = changelog(), -1
+    if "batch_id" in log.columns:
         earlier = (
             committed(spark, out_dir, "registry")
             .where(F.col("batch_id") < F.lit(batch_id))
             .orderBy(F.col("batch_id").desc())
             .first()
         )
-        if earlier is None:
-            registry = token_registry(log)
-            covered = log.groupBy("partition").agg(F.max("offset").alias("max_offset"))
-        else:
-            previous = spark.read.schema(REGISTRY).parquet(
-                attempt_path(out_dir, "registry", earlier["batch_id"], earlier["attempt"])
-            )
-            previous_marks = spark.read.schema(_MARKS).parquet(
-                attempt_path(out_dir, "registry_marks", earlier["batch_id"], earlier["attempt"])
-            )
-            # One row per log partition: a fixed, small table.
-            marks = F.broadcast(previous_marks.withColumnRenamed("max_offset", "_covered"))
-            newer = (
-                log.join(marks, "partition", "left")
-                .where(F.col("offset") > F.coalesce(F.col("_covered"), F.lit(-1)))
-                .drop("_covered")
-            )
-            registry = merge_changes(previous, newer)
-            covered = (
-                previous_marks.unionByName(newer.groupBy("partition").agg(F.max("offset").alias("max_offset")))
-                .groupBy("partition")
-                .agg(F.max("max_offset").alias("max_offset"))
-            )
-        registry.write.mode("append").parquet(attempt_path(out_dir, "registry", batch_id, attempt))
-        covered.write.mode("append").parquet(attempt_path(out_dir, "registry_marks", batch_id, attempt))
-        commit(spark, out_dir, batch_id, attempt, log="registry")
-    return spark.read.schema(REGISTRY).parquet(attempt_path(out_dir, "registry", batch_id, attempt))
+        before = covered
+        if earlier is not None:
+            stored = earlier["batch_id"], earlier["attempt"]
+            before = spark.read.schema(_MARK).parquet(attempt_path(out_dir, "registry_marks", *stored)).first()[0]
+        log = log.where(F.col("batch_id") > F.lit(before))
+        newest = log.agg(F.max("batch_id")).first()[0]
+        if earlier is not None:
+            if newest is None:
+                return _stored_registry(spark, out_dir, *stored)
+            previous = spark.read.parquet(attempt_path(out_dir, "registry", *stored))
+            log = previous.unionByName(log.where(F.col("batch_id") <= F.lit(newest)).select(*previous.columns))
+        covered = before if newest is None else newest
+    attempt = new_attempt()
+    latest_per_key(log).write.mode("append").parquet(attempt_path(out_dir, "registry", batch_id, attempt))
+    spark.createDataFrame([(covered,)], _MARK).coalesce(1).write.mode("append").parquet(
+        attempt_path(out_dir, "registry_marks", batch_id, attempt)
+    )
+    commit(spark, out_dir, batch_id, attempt, log="registry")
+    return _stored_registry(spark, out_dir, batch_id, attempt)
+
+
+def _stored_registry(spark: SparkSession, out_dir: str, batch_id: int, attempt: str) -> DataFrame:
+    return live_entries(spark.read.parquet(attempt_path(out_dir, "registry", batch_id, attempt)))
 
 
-_MARKS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("max_offset", T.LongType())])
+# The last changelog batch that a snapshot covers.
+_MARK = T.StructType([T.StructField("covered", T.LongType())])
 
 
 def start_span_stream(
@@ -170,9 +168,10 @@ def start_token_stream(
     return _trigger(writer, trigger).start()
 
 
-def read_changelog(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_changelog(spark: SparkSession, out_dir: str, keep_batch_id: bool = False) -> DataFrame:
     """The filtered changelog written by ``start_token_stream``."""
-    return read_stream_output(spark, out_dir, "changelog").select(*TOKEN_EVENT_COLUMNS)
+    batch = ["batch_id"] if keep_batch_id else []
+    return read_stream_output(spark, out_dir, "changelog", keep_batch_id).select(*TOKEN_EVENT_COLUMNS, *batch)
 
 
 def start_count_stream(
@@ -181,7 +180,6 @@ def start_count_stream(
     out_dir: str,
     checkpoint: str,
     every: str = DEFAULT_COUNT_INTERVAL,
-    watermark: str = "1 hour",
     trigger: str | None = DEFAULT_TRIGGER_INTERVAL,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> StreamingQuery:
@@ -190,12 +188,10 @@ def start_count_stream(
     Each micro-batch writes its own partial counts per window; readers sum
     them (``read_stream_counts``). Rows that arrive after their window's
     watermark has passed still add to that window, so no late row is lost,
-    and a retried batch replaces its own partial counts. The arrival-time
-    watermark bounds how long a window stays open for readers that only want
-    final windows (``closed_only``).
+    and a retried batch replaces its own partial counts. Readers that want final
+    windows only name a delay in ``read_stream_counts``.
     """
     spark = span_rows.sparkSession
-    timed = span_rows.withWatermark("arrival_ts", watermark)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         registry = batch_registry(spark, changelog, out_dir, batch_id)
@@ -207,7 +203,7 @@ def start_count_stream(
         seen.write.mode("append").parquet(attempt_path(out_dir, "progress", batch_id, attempt))
         commit(spark, out_dir, batch_id, attempt)
 
-    writer = timed.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    writer = span_rows.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
