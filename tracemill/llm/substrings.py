@@ -27,7 +27,7 @@ from tracemill.llm.textbytes import U64, chunks, mix, prefix_hashes, span_hashes
 
 GRAM = 16
 COVERED, MIXED = U64(1), U64(2)  # what is known of a run after the blocks have been compared
-BLOCK_BYTES = 1 << 20  # smaller than usual, since sorting needs many times the memory of the text
+BLOCK_BYTES = 1 << 19  # smaller than usual, since sorting needs many times the memory of the text
 
 
 def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
