@@ -40,18 +40,12 @@ def test_base_score_and_counts(spark):
         assert r["score"] < 0
 
 
-def test_next_words_have_probabilities_that_sum_to_one(spark):
-    """Texts that add one word to a common context, and end: the chances of all words there add up."""
+def test_chances_of_different_texts_stay_below_one(spark):
+    """Texts that differ in what follows a common context exclude each other."""
     learnt = ["a b c"] * 9 + ["a b d"] * 4 + ["x b e"] * 5 + ["c d"] * 3 + ["f"]
-    nexts = ["a", "b", "c", "d", "e", "f", "x", "unknown"]
-    texts = learnt + [f"a b {w}" for w in nexts] + ["a b"] + [f"a b {w} {v}" for w in nexts for v in ("unknown",)]
-    docs = documents(spark, texts)
-    score = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") <= len(learnt)).collect()}
-    # P(a b w v END) / P(v END | ..) is not observable directly; a closed text set is: every text ends once.
-    n = len(learnt)
-    ended = 10 ** score[n + len(nexts) + 1]
-    assert 0 < ended < 1
-    assert sum(10 ** score[n + k] for k in range(1, len(nexts) + 1)) + ended < 1
+    texts = learnt + ["a b", *(f"a b {w}" for w in ("a", "b", "c", "d", "e", "f", "x", "unknown"))]
+    scores = score_texts(documents(spark, texts), F.col("doc_id") <= len(learnt)).where("held_out").collect()
+    assert 0 < sum(10 ** r["score"] for r in scores) < 1
 
 
 def test_tree_beats_single_words_on_held_out_texts(spark, medium_tables):
