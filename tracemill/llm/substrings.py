@@ -8,12 +8,12 @@ this work on any corpus size:
 
 - Equal strings of ``length`` bytes hold the same smallest 16-byte hash at the
   same place. Neighbouring strings mostly share it and form a run. Only runs
-  whose hash occurs twice in the corpus matter.
-- Documents are dealt into blocks in ``doc_id`` order. Where all runs of a hash
-  have the same content, the first block that has it decides about all of them.
-- Other runs begin, end or differ inside a copied passage. Their strings, and
-  those that one block has twice, are positions of the block's suffix array; a
-  string is compared with the other blocks once, by its 64-bit hash.
+  that agree in the hash and in some bytes beside it can share strings.
+- Documents are dealt into blocks in ``doc_id`` order. A run that an earlier
+  block has with the same content goes as a whole.
+- Other related runs begin, end or differ inside a copied passage. Their
+  strings are positions of the block's suffix array; a string is compared with
+  the other blocks once, by its 64-bit hash.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from tracemill.llm.textbytes import U64, chunks, mix, prefix_hashes, span_hashes
 
 GRAM = 16
 COVERED, MIXED = U64(1), U64(2)  # what is known of a run after the blocks have been compared
+MAX_CONTENTS = 8  # different runs of one hash that a block tells apart; of more, every string is compared
+ANY = U64(0)  # marks of such runs
+_PLACE = U64(0xFFFFFFFF)
 BLOCK_BYTES = 1 << 19  # smaller than usual, since sorting needs many times the memory of the text
 
 
@@ -40,31 +43,75 @@ def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
     return values
 
 
-def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All ``length``-byte strings inside one text, by their smallest 16-byte hash.
+def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """All ``length``-byte strings inside one text, by the place of their smallest 16-byte hash.
 
     Neighbouring strings mostly share it, so they come as runs: first start,
-    number of strings, hash.
+    number of strings, hash, and marks of the bytes around the hashed ones. Two
+    strings can only be equal if their runs agree in the hash and in the bytes
+    before it or after it, up to half of what a string has besides.
     """
-    starts, sizes, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, U64)]
+    out, half = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, U64), np.zeros(0, U64))], (length - GRAM + 1) // 2
     for i, j in chunks(offsets):
         part, at = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
         if len(part) < length:
             continue
-        begin = np.arange(len(part) - GRAM + 1)
-        smallest = _sliding(mix(span_hashes(prefix_hashes(part), begin, begin + GRAM)), length - GRAM + 1, np.minimum)
-        inside = np.ones(len(smallest), bool)
-        for end in at[1:-1][at[1:-1] < len(smallest) + length]:
+        begin, sums = np.arange(len(part) - GRAM + 1), prefix_hashes(part)
+        grams = mix(span_hashes(sums, begin, begin + GRAM))
+        # Of equal hashes in a string the first one counts, so a run has a single place.
+        ranked = (grams & ~_PLACE) | begin.astype(U64)
+        place = (_sliding(ranked, length - GRAM + 1, np.minimum) & _PLACE).astype(np.int64)
+        inside = np.ones(len(place), bool)
+        for end in at[1:-1][at[1:-1] < len(place) + length]:
             inside[max(0, end - length + 1) : end] = False
         inside = np.flatnonzero(inside)
-        smallest = smallest[inside]
-        new = np.ones(len(inside), bool)
-        new[1:] = (smallest[1:] != smallest[:-1]) | (inside[1:] != inside[:-1] + 1)
-        first = np.flatnonzero(new)
-        starts.append(inside[first] + offsets[i])
-        sizes.append(np.diff(np.append(first, len(inside))))
-        keys.append(smallest[first])
-    return np.concatenate(starts), np.concatenate(sizes), np.concatenate(keys)
+        place = place[inside]
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        start, size, place = inside[first], np.diff(np.append(first, len(inside))), place[first]
+        end = start + size + length - 1
+        before, after = place - half, place + GRAM + half
+        content = (mix(span_hashes(sums, start, end)) >> U64(24)) | U64(1)
+        left = _mark(span_hashes(sums, np.maximum(before, 0), place + GRAM), start <= before)
+        right = _mark(span_hashes(sums, place, np.minimum(after, len(part))), after <= end)
+        # Smallest hashes are small; mixed again, they spread evenly over the buckets.
+        out.append((start + offsets[i], size, mix(grams[place]), content << U64(24) | left << U64(12) | right))
+    return tuple(np.concatenate(x) for x in zip(*out, strict=True))
+
+
+def _mark(hashes: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """12-bit mark of each hash, 0 where the run does not reach that far."""
+    return np.where(there, mix(hashes) % U64(4095) + U64(1), U64(0))
+
+
+def _related(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Whether another run with the same key agrees in the bytes before or after the hashed ones."""
+    out = np.zeros(len(keys), bool)
+    for mark in (marks >> U64(12) & U64(4095), marks & U64(4095)):
+        pairs = keys + mark * U64(0xA24BAED4963EE407)
+        order = np.argsort(pairs)
+        same = np.diff(pairs[order]) == 0
+        found = np.zeros(len(keys), bool)
+        found[order[1:]] = same
+        found[order[:-1]] |= same
+        out |= found & (mark > 0)
+    return out
+
+
+def _contents(keys: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of key and marks of a block's runs, sorted, and the pair of each run.
+
+    A key with more than ``MAX_CONTENTS`` different runs gives one pair, marked ``ANY``.
+    """
+    order = np.lexsort((marks, keys))
+    new_key = np.diff(keys[order], prepend=U64(0)) != 0
+    new_key[:1] = True
+    new = new_key | (np.diff(marks[order], prepend=U64(0)) != 0)
+    key = np.cumsum(new_key) - 1
+    many = (np.bincount(key[new], minlength=1) > MAX_CONTENTS)[key]
+    new &= new_key | ~many
+    of = np.empty(len(keys), np.int64)
+    of[order] = np.cumsum(new) - 1
+    return keys[order][new], np.where(many, ANY, marks[order])[new], of
 
 
 def _refined(ids: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -114,33 +161,26 @@ def _expanded(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
 
 
-def _run_contents(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
-    """40-bit hash, never 0, of the bytes that each run covers."""
-    return (_string_hashes(data, starts, sizes + length - 1) >> U64(24)) | U64(1)
-
-
-def _same_content(keys: np.ndarray, amounts: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-    """``COVERED`` where an earlier block has the very run, ``MIXED`` where blocks have different ones."""
-    order = np.lexsort((blocks, keys))
-    ranked, content = keys[order], amounts[order]
-    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-    n = np.diff(np.append(first, len(keys)))
-    low, high = np.minimum.reduceat(content, first), np.maximum.reduceat(content, first)
-    mixed = np.repeat((n > 1) & ((low != high) | (low == 0)), n)
-    found = np.where(mixed, MIXED, COVERED)
-    found[first[~mixed[first]]] = 0
+def _fates(keys: np.ndarray, marks: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """``COVERED`` where an earlier block has the very run, ``MIXED`` where a different one may share strings."""
+    order = np.lexsort((blocks, marks, keys))
+    ranked, content = keys[order], marks[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (ranked[1:] != ranked[:-1]) | (content[1:] != content[:-1])
+    found = np.full(len(keys), COVERED)
+    found[new] = np.where(_related(ranked[new], content[new]), MIXED, U64(0))
+    mixed = np.isin(ranked, ranked[content == ANY]) & (new | (content == ANY))
+    found[mixed] = MIXED
     out = np.empty(len(keys), U64)
     out[order] = found
     return out
 
 
 def _runs_by_fate(table: pa.Table, answers: pa.Table, length: int):
-    """Texts of a block, its runs, the answer about each, and whether the block has its hash twice."""
+    """Texts of a block, its runs, the answer about each, and whether the block has a related one."""
     data, offsets = text_buffers(table["text"])
-    starts, sizes, keys = window_runs(data, offsets, length)
-    every, n = distinct(keys)
-    at = np.searchsorted(every, keys)
-    return data, offsets, starts, sizes, answers_of(answers, 0)[at], n[at] > 1
+    starts, sizes, keys, marks = window_runs(data, offsets, length)
+    return data, offsets, starts, sizes, answers_of(answers, 0)[_contents(keys, marks)[2]], _related(keys, marks)
 
 
 def _string_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -157,12 +197,12 @@ def _string_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 
 def _kept(table: pa.Table, answers: pa.Table, length: int) -> pa.Table:
     table = in_order(table)
-    data, offsets, starts, sizes, fate, twice = _runs_by_fate(table, answers, length)
+    data, offsets, starts, sizes, fate, related = _runs_by_fate(table, answers, length)
     cover = np.zeros(len(data) + 1, np.int32)
     covered = fate == COVERED
     np.add.at(cover, starts[covered], 1)
     np.add.at(cover, starts[covered] + sizes[covered] + length - 1, -1)
-    open_runs = (fate == MIXED) | (twice & ~covered)
+    open_runs = (fate == MIXED) | (related & ~covered)
     asked = np.repeat((fate == MIXED)[open_runs], sizes[open_runs])
     starts = _expanded(starts[open_runs], sizes[open_runs])
     if len(starts):
@@ -206,16 +246,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     buckets = blocks.buckets(0.1)
 
     def ask_keys(table: pa.Table) -> pa.Table:
-        data, offsets = text_buffers(in_order(table)["text"])
-        starts, sizes, keys = window_runs(data, offsets, length)
-        order = np.argsort(keys, kind="stable")
-        every, n = distinct(keys)
-        content = _run_contents(data, starts, sizes, length)[order]
-        if len(every):
-            first = np.cumsum(n.astype(np.int64)) - n.astype(np.int64)
-            low, high = np.minimum.reduceat(content, first), np.maximum.reduceat(content, first)
-            content = np.where(low == high, low, U64(0))
-        return pa.Table.from_batches([questions(table["block"][0].as_py(), 0, every, content, buckets)])
+        _, _, keys, marks = window_runs(*text_buffers(in_order(table)["text"]), length)
+        keys, marks, _ = _contents(keys, marks)
+        return pa.Table.from_batches([questions(table["block"][0].as_py(), 0, keys, marks, buckets)])
 
     def ask_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = table["block"][0].as_py()
@@ -224,7 +257,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         keys = distinct(_string_hashes(data, starts, np.full(len(starts), length)))[0]
         return pa.Table.from_batches([questions(block, 1, keys, None, buckets)])
 
-    places = answered(texts.applyInArrow(ask_keys, QUESTIONS), _same_content)
+    places = answered(texts.applyInArrow(ask_keys, QUESTIONS), _fates)
     strings = answered(texts.cogroup(places.groupBy("block")).applyInArrow(ask_strings, QUESTIONS), seen_earlier)
     return texts.cogroup(places.union(strings).groupBy("block")).applyInArrow(
         lambda table, answers: _kept(table, answers, length),
