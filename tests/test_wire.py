@@ -68,6 +68,26 @@ def test_flatten_two_by_two_by_two(spark):
     assert all(s["offset"] == 0 for s in spans)
 
 
+def test_request_written_out_as_bytes(spark):
+    """A made-up request, field by field as the protocol numbers them, without the library's own descriptor."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    attribute = field(1, b"host") + field(2, field(1, b"web-7"))
+    span = (
+        field(1, b"\x0a" * 16) + field(2, b"\x0b" * 8) + field(4, b"\x0c" * 8) + field(5, b"pay") + b"\x30\x02"
+        + b"\x39" + (1_700_000_000_000_000_001).to_bytes(8, "little")
+        + b"\x41" + (1_700_000_000_000_000_002).to_bytes(8, "little")
+        + field(9, attribute)
+    )
+    request = bytes.fromhex("0a") + bytes([len(span) + 4]) + bytes.fromhex("12") + bytes([len(span) + 2]) + field(2, span)
+    (row,) = logs.flatten_spans(logs.decode_payloads(_payloads(spark, [request]))).collect()
+    assert (bytes(row["trace_id"]), bytes(row["span_id"]), bytes(row["parent_span_id"])) == (b"\x0a" * 16, b"\x0b" * 8, b"\x0c" * 8)
+    assert (row["name"], row["start_ns"], row["end_ns"]) == ("pay", 1_700_000_000_000_000_001, 1_700_000_000_000_000_002)
+    assert [(a["key"], a["value"]["string_value"]) for a in row["attributes"]] == [("host", "web-7")]
+
+
 def test_resource_attributes_are_dropped_and_types_kept(spark):
     span = {"attrs": [("host", 7), ("flag", True), ("ratio", 0.5), ("list", ["a"]), ("host_address", "1.2.3.4")]}
     spans = logs.flatten_spans(logs.decode_payloads(_payloads(spark, [_request([[[span]]])]))).collect()

@@ -85,12 +85,18 @@ class CredentialLookup:
     """The stored, size-checked small side of the authorization join.
 
     ``side`` holds usable (token, secret) pairs, plus their validity interval
-    when ``as_of`` is set. Prepare it once and apply it to every span table
-    of a run.
+    when ``as_of`` is set. Intervals that lie within one day then stand in
+    ``within_day``, with that day. Prepare it once and apply it to every span
+    table of a run.
     """
 
     side: DataFrame
     as_of: bool
+    within_day: DataFrame | None = None
+
+
+def _day(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / 86_400)
 
 
 def prepare_lookup(
@@ -106,7 +112,10 @@ def prepare_lookup(
             F.col("valid_from").alias("_from"),
             F.col("valid_to").alias("_to"),
         )
-        return CredentialLookup(bounded_broadcast(live, broadcast_max_rows), as_of=True)
+        day = F.when(_day(F.col("_from")) == _day(F.col("_to")), _day(F.col("_from")))
+        live = snapshot(live.withColumn("_day", day))
+        longer, shorter = live.where(F.col("_day").isNull()).drop("_day"), live.where(F.col("_day").isNotNull())
+        return CredentialLookup(bounded_broadcast(longer, broadcast_max_rows), True, bounded_broadcast(shorter, broadcast_max_rows))
     if registry is not None:
         return CredentialLookup(bounded_broadcast(live_credentials(registry), broadcast_max_rows), as_of=False)
     return None
@@ -116,20 +125,26 @@ def apply_lookup(fields: DataFrame, lookup: CredentialLookup) -> DataFrame:
     """Add a boolean ``authorized`` column to a table with filled credentials.
 
     Registry keys are unique and one key's intervals do not overlap, so each
-    span matches at most one row and the left join never multiplies spans. The
-    as-of form is an equi-join on (token, secret) with the time range as a
-    residual condition; no per-tenant sort of spans is needed.
+    span matches at most one row and the left joins never multiply spans. The
+    as-of form joins on (token, secret) with the time range as a residual
+    condition, and on the day, too, for intervals within one day. A span so
+    meets the intervals of its own day and at most one for each midnight of
+    its token's history, however often the token changed.
     """
-    side = lookup.side
-    cond = _credential_condition(fields, side)
-    if lookup.as_of:
-        cond = (
-            cond
-            & (fields["arrival_ts"] >= side["_from"])
-            & (side["_to"].isNull() | (fields["arrival_ts"] < side["_to"]))
-        )
-    joined = fields.join(side, cond, "left")
-    return joined.withColumn(AUTHORIZED, F.col("_auth_token").isNotNull()).drop(*side.columns)
+
+    def matched(spans: DataFrame, side: DataFrame, name: str) -> DataFrame:
+        cond = _credential_condition(spans, side)
+        if lookup.as_of:
+            arrival = spans["arrival_ts"]
+            cond = cond & (arrival >= side["_from"]) & (side["_to"].isNull() | (arrival < side["_to"]))
+        if "_day" in side.columns:
+            cond = cond & (_day(arrival) == side["_day"])
+        return spans.join(side, cond, "left").withColumn(name, F.col("_auth_token").isNotNull()).drop(*side.columns)
+
+    joined = matched(fields, lookup.side, AUTHORIZED)
+    if lookup.within_day is None:
+        return joined
+    return matched(joined, lookup.within_day, "_within_day").withColumn(AUTHORIZED, F.col(AUTHORIZED) | F.col("_within_day")).drop("_within_day")
 
 
 def with_authorization(

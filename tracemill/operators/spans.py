@@ -23,6 +23,7 @@ from tracemill.functions.columns import (
 from tracemill.schemas import CANONICAL_COLUMNS
 
 RAW_ATTRIBUTE_COLUMNS: tuple[str, ...] = tuple(name for _, name in ATTRIBUTE_KEYS)
+SECRET_KEY = next(key for key, name in ATTRIBUTE_KEYS if name == "landscape_token_secret")
 FILLED_COLUMNS: tuple[str, ...] = tuple(out for out, _, _ in FILLED_ATTRIBUTES)
 
 
@@ -116,15 +117,24 @@ def canonical_spans(fields: DataFrame) -> DataFrame:
     return fields.select(*canonical_columns())
 
 
+def cluster_by_token(spans: DataFrame) -> DataFrame:
+    """Group spans of one token into neighbouring partitions without a hot task.
+
+    Range partitioning keeps each token's spans in a contiguous run of
+    partitions. The further keys split a dominant token, even if its agents
+    send one trace ID for all spans.
+    """
+    keys = ["landscape_token", "trace_id", "span_id", "start_ms"]
+    return spans.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def key_by_token(spans: DataFrame) -> DataFrame:
     """Make the landscape token the record key of each canonical span.
 
-    A keyed log sink partitions records by key, so all spans of a token land
-    together. Rows are also sorted by key within each task, so every task
-    hands a keyed sink one run per token; there is no shuffle, so a dominant
-    token is never gathered into one task.
+    Rows are grouped by key (``cluster_by_token``), so a keyed sink gets one run
+    per token and task.
     """
-    return spans.select(F.col("landscape_token").alias("key"), *spans.columns).sortWithinPartitions("key")
+    return cluster_by_token(spans).select(F.col("landscape_token").alias("key"), *spans.columns)
 
 
 def custom_projection(fields: DataFrame, convert: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -133,4 +143,7 @@ def custom_projection(fields: DataFrame, convert: Callable[[DataFrame], DataFram
     ``convert`` receives the ``span_fields`` table, which carries the raw and
     filled attributes, hex IDs and millisecond times, minus the secret.
     """
-    return fields.drop("secret", "landscape_token_secret").transform(convert)
+    safe = fields.drop("secret", "landscape_token_secret")
+    if "attributes" in safe.columns:
+        safe = safe.withColumn("attributes", F.filter("attributes", lambda a: ~a["key"].eqNullSafe(F.lit(SECRET_KEY))))
+    return safe.transform(convert)

@@ -118,6 +118,40 @@ def merge_changes(snapshot: DataFrame, newer: DataFrame) -> DataFrame:
 DEFAULT_OFFSET_BUCKET = 100_000
 
 
+def _bucketed_records(filtered: DataFrame, offset_bucket: int) -> DataFrame:
+    """Keyed records without copies, with the offset bucket that each falls in."""
+    # Copies of one record count once; the partial aggregate keeps this cheap.
+    return (
+        filtered.where(F.col("key").isNotNull())
+        .groupBy("key", "partition", "offset")
+        .agg(F.max_by(F.struct("arrival_ts", "event"), "arrival_ts").alias("_r"))
+        .select("key", "partition", "offset", "_r.*")
+        .withColumn("_bucket", F.floor(F.col("offset") / F.lit(offset_bucket)))
+    )
+
+
+def token_churn(filtered: DataFrame, offset_bucket: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
+    """Creations, changes of the secret and tombstones per key, with first and last arrival.
+
+    A creation right after another one with a different secret is a rotation,
+    too. As in ``token_validity_intervals``, a key's history is ordered within
+    buckets only, and the first record of a bucket looks up the last one before it.
+    """
+    order = ["offset", "arrival_ts", "partition"]
+    state = F.struct(F.col("event").isNotNull().alias("created"), F.col("event.token.secret").alias("secret"))
+    records = _bucketed_records(filtered, offset_bucket).withColumn("_state", state)
+    within = Window.partitionBy("key", "_bucket").orderBy(*order)
+    lasts = records.groupBy("key", "_bucket").agg(F.max_by("_state", F.struct(*order)).alias("_last"))
+    before = lasts.select("key", "_bucket", F.lag("_last").over(Window.partitionBy("key").orderBy("_bucket")).alias("_before"))
+    joined = records.withColumn("_previous", F.lag("_state").over(within)).join(before, ["key", "_bucket"], "left")
+    previous, created = F.coalesce("_previous", "_before"), F.col("_state.created")
+    rotated = created & previous["created"] & ~previous["secret"].eqNullSafe(F.col("_state.secret"))
+    return joined.groupBy("key").agg(
+        F.count_if(created).alias("creations"), F.count_if(rotated).alias("rotations"), F.count_if(~created).alias("tombstones"),
+        F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"),
+    )
+
+
 def token_validity_intervals(filtered: DataFrame, offset_bucket: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
     """Arrival-time interval during which each registered entry was live.
 
@@ -131,14 +165,7 @@ def token_validity_intervals(filtered: DataFrame, offset_bucket: int = DEFAULT_O
     last record of a group takes the first record of the key's next non-empty
     bucket, looked up in a table with one row per bucket.
     """
-    # Copies of one record count once; the partial aggregate keeps this cheap.
-    records = (
-        filtered.where(F.col("key").isNotNull())
-        .groupBy("key", "partition", "offset")
-        .agg(F.max_by(F.struct("arrival_ts", "event"), "arrival_ts").alias("_r"))
-        .select("key", "partition", "offset", "_r.*")
-        .withColumn("_bucket", F.floor(F.col("offset") / F.lit(offset_bucket)))
-    )
+    records = _bucketed_records(filtered, offset_bucket)
     order = ["offset", "arrival_ts", "partition"]
     within = Window.partitionBy("key", "_bucket").orderBy(*order)
     with_next = records.withColumn("_next_ts", F.lead("arrival_ts").over(within))

@@ -13,7 +13,6 @@ import datetime as _dt
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from tracemill.operators.tokens import (
     token_validity_intervals,
 )
 from tracemill.operators.validation import checked_fields, rejected_spans
+from tracemill.schemas import CANONICAL_COLUMNS
 from tracemill.sources.logs import (
     classify_token_events,
     corrupt_payloads,
@@ -37,7 +37,7 @@ from tracemill.sources.logs import (
     spans_and_dead_letters,
 )
 from tracemill.sources.sinks import write_spans
-from tracemill.streaming.commits import attempt_path, commit, new_attempt
+from tracemill.streaming.commits import attempt_path, commit, committed, new_attempt
 
 
 def filtered_token_log(token_log: DataFrame, schema_versions: DataFrame) -> DataFrame:
@@ -71,10 +71,12 @@ def ingest_span_rows(
 
 @dataclass
 class IngestOutputs:
-    """The lazily defined outputs of one run of the batch flow."""
+    """The lazily defined outputs of one run of the batch flow.
 
-    requests: DataFrame
-    checked: DataFrame
+    ``judged`` holds every span with its ``reject_reason`` and every dead letter.
+    """
+
+    judged: DataFrame
     accepted: DataFrame
     rejected: DataFrame
     dead_letters: DataFrame
@@ -97,43 +99,55 @@ def ingest_outputs(
     spans = flatten_spans(requests)
     lookup = prepare_lookup(registry, intervals, broadcast_max_rows)
     checked = checked_fields(spans, lookup=lookup)
-    dead = corrupt_payloads(requests)
-    counted = checked_fields(spans_and_dead_letters(requests), lookup=lookup)
+    judged = checked_fields(spans_and_dead_letters(requests), lookup=lookup)
     return IngestOutputs(
-        requests=requests,
-        checked=checked,
+        judged=judged,
         accepted=accepted_canonical(checked),
         rejected=rejected_spans(checked),
-        dead_letters=dead,
-        counts=metrics.payload_ingest_counts(counted),
+        dead_letters=corrupt_payloads(requests),
+        counts=metrics.payload_ingest_counts(judged),
+    )
+
+
+def judged_once(outputs: IngestOutputs) -> IngestOutputs:
+    """The same outputs, read from a stored table of judged spans, so decoding and rules run once."""
+    columns = [
+        *CANONICAL_COLUMNS, "trace_id_hex", "span_id_hex", "parent_span_id_hex", "start_ns", "end_ns",
+        "topic", "partition", "offset", "arrival_ts", "value", "decode_error", "reject_reason",
+    ]
+    judged = snapshot(outputs.judged.select(*columns), "judged-spans")
+    spans = judged.where(F.col("decode_error").isNull())
+    return IngestOutputs(
+        judged=judged,
+        accepted=accepted_canonical(spans),
+        rejected=rejected_spans(spans),
+        dead_letters=corrupt_payloads(judged),
+        counts=metrics.payload_ingest_counts(judged),
     )
 
 
 def write_ingest_outputs(outputs: IngestOutputs, out_dir: str, batch_id: int | None = None) -> None:
-    """Append accepted spans, rejects, counts and dead letters below ``out_dir``.
+    """Write accepted spans, rejects, counts and dead letters below ``out_dir`` and commit them.
 
-    The decoded records are persisted once, so the protobuf decode runs a
-    single time for all four outputs. With ``batch_id`` (a streaming
-    micro-batch) the outputs go to a fresh attempt folder of that batch and the
-    batch is committed afterwards, so a retried batch is read only once.
+    All four go to a fresh attempt folder, which is committed afterwards, so a
+    run that failed half way is never read. A micro-batch gives its
+    ``batch_id`` and is read once however often it is tried; a batch run takes the
+    next free number. One folder is for one stream or for batch runs, not for both.
     """
-    attempt = new_attempt() if batch_id is not None else None
+    spark, attempt = outputs.judged.sparkSession, new_attempt()
+    if batch_id is None:
+        last = committed(spark, out_dir).agg(F.max("batch_id")).first()[0]
+        batch_id = 0 if last is None else last + 1
+    outputs = judged_once(outputs)
 
     def target(name: str) -> str:
-        if batch_id is None:
-            return os.path.join(out_dir, name)
         return attempt_path(out_dir, name, batch_id, attempt)
 
-    outputs.requests.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_spans(outputs.accepted, target("spans"))
-        outputs.rejected.write.mode("append").parquet(target("rejects"))
-        outputs.counts.write.mode("append").parquet(target("counts"))
-        outputs.dead_letters.write.mode("append").parquet(target("dead_letters"))
-    finally:
-        outputs.requests.unpersist()
-    if batch_id is not None:
-        commit(outputs.requests.sparkSession, out_dir, batch_id, attempt)
+    write_spans(outputs.accepted, target("spans"))
+    outputs.rejected.write.mode("append").parquet(target("rejects"))
+    outputs.counts.write.mode("append").parquet(target("counts"))
+    outputs.dead_letters.write.mode("append").parquet(target("dead_letters"))
+    commit(spark, out_dir, batch_id, attempt)
 
 
 def counts_by_interval(checked: DataFrame, every: str = DEFAULT_COUNT_INTERVAL) -> DataFrame:

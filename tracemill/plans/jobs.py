@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.config import SPAN_SUBJECT, TOKEN_CHANGELOG_SUBJECT
-from tracemill.operators import metrics
+from tracemill.operators import metrics, structure
 from tracemill.operators import spans as span_ops
 from tracemill.operators import validation
 from tracemill.operators.auth import (
@@ -26,6 +26,7 @@ from tracemill.operators.auth import (
     unknown_token_spans as unknown_token_span_rows,
     with_authorization_asof,
 )
+from tracemill.operators.common import snapshot
 from tracemill.operators.encode import encode_spans as encode_span_records
 from tracemill.operators.encode import encode_token_events as encode_token_records
 from tracemill.operators.encode import latest_schema_id
@@ -33,15 +34,19 @@ from tracemill.operators.tokens import (
     filter_token_events as filter_token_rows,
     ignored_token_events as ignored_token_rows,
     merge_token_registry as merge_registry,
+    token_churn as churn,
     token_registry as compact_registry,
     token_registry_asof as compact_registry_asof,
     token_validity_intervals as validity_intervals,
 )
 from tracemill.plans.flows import (
+    IngestOutputs,
     accepted_canonical,
     filtered_token_log,
     ingest_outputs,
+    judged_once,
     parse_instant,
+    write_ingest_outputs,
 )
 from tracemill.plans.tables import Tables
 from tracemill.schemas import REGISTRY, SPAN_ROW_COLUMNS
@@ -273,20 +278,48 @@ def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.repeated_spans(Tables(spark, tables_dir).span_rows())
 
 
+# ------------------------------------------------------------------ landscapes
+
+
+def trace_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing parents per trace, and how many of them validation removed."""
+    t = Tables(spark, tables_dir)
+    fields = validation.checked_fields(t.span_rows(), _registry(t))
+    judged = snapshot(fields.select(*span_ops.canonical_columns(), "reject_reason"))
+    accepted = judged.where(F.col("reject_reason").isNull()).drop("reject_reason").distinct()
+    return structure.trace_completeness(accepted, judged.where(F.col("reject_reason").isNotNull()))
+
+
+def operation_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The call graph between the operations of each landscape."""
+    return structure.operation_calls(snapshot(ingest_span_rows(spark, tables_dir).distinct()))
+
+
+def landscape_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts, applications, packages, classes and methods of each landscape."""
+    return structure.landscape_structure(ingest_span_rows(spark, tables_dir).distinct())
+
+
 # ------------------------------------------------------------------ whole flows
 
 
+def _written_spans(outputs: IngestOutputs, out: str) -> DataFrame:
+    """Write spans, rejects, counts and dead letters below ``out``; returns the accepted spans."""
+    write_ingest_outputs(outputs, out)
+    return streams.read_stream_spans(outputs.judged.sparkSession, out)
+
+
 def ingest_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch flow over the raw trace log: accepted canonical spans."""
+    """Run the batch flow over the raw trace log, write all its outputs and read the accepted spans."""
     t = Tables(spark, tables_dir)
-    return ingest_outputs(t.payloads(), registry=_registry(t)).accepted
+    return _written_spans(ingest_outputs(t.payloads(), registry=_registry(t)), work_path(spark, "ingest"))
 
 
 def replay_ingest_spans_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch flow with each span authorized as of its record's arrival."""
     t = Tables(spark, tables_dir)
     intervals = validity_intervals(_filtered(t))
-    return ingest_outputs(t.payloads(), intervals=intervals).accepted
+    return _written_spans(ingest_outputs(t.payloads(), intervals=intervals), work_path(spark, "replay"))
 
 
 def encode_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,16 +337,10 @@ def publish_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     schema_id = latest_schema_id(t.schema_versions(), SPAN_SUBJECT)
-    outputs = ingest_outputs(t.payloads(), registry=_registry(t))
+    outputs = judged_once(ingest_outputs(t.payloads(), registry=_registry(t)))
     out = work_path(spark, "publish_spans")
-    outputs.requests.persist()
-    try:
-        encode_span_records(outputs.accepted, schema_id).write.mode("append").parquet(
-            os.path.join(out, "spans")
-        )
-        outputs.dead_letters.write.mode("append").parquet(os.path.join(out, "dead_letters"))
-    finally:
-        outputs.requests.unpersist()
+    encode_span_records(outputs.accepted, schema_id).write.mode("append").parquet(os.path.join(out, "spans"))
+    outputs.dead_letters.write.mode("append").parquet(os.path.join(out, "dead_letters"))
     return spark.read.parquet(os.path.join(out, "spans"))
 
 
@@ -332,6 +359,11 @@ def read_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).payloads()
 
 
+def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trace record with its nested resource, scope and span groups, or why it did not decode."""
+    return logs.decode_payloads(Tables(spark, tables_dir).payloads())
+
+
 def corrupt_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trace records that are null or do not decode."""
     return logs.corrupt_payloads(logs.decode_payloads(Tables(spark, tables_dir).payloads()))
@@ -351,8 +383,10 @@ def read_token_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_token_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed token events; tombstones have a null event."""
-    return logs.decode_token_events(_classified(Tables(spark, tables_dir)))
+    """Typed token events; tombstones have a null event, corrupt records go to a dead-letter table."""
+    classified = snapshot(_classified(Tables(spark, tables_dir)))
+    logs.corrupt_token_events(classified).write.parquet(work_path(spark, "token_dead_letters"))
+    return logs.decode_token_events(classified)
 
 
 def corrupt_token_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,6 +434,11 @@ def token_validity_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validity_intervals(_filtered(Tables(spark, tables_dir)))
 
 
+def token_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each token was created, had its secret changed and was deleted."""
+    return churn(_filtered(Tables(spark, tables_dir)))
+
+
 def write_token_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the filtered token log to a fresh changelog folder and read it back."""
     out = work_path(spark, "token_changelog")

@@ -458,6 +458,45 @@ KNOWN_TOKEN_SPANS_SQL = _span_tail(f"SELECT {_SPAN_ROW_COLUMNS} FROM checked WHE
 UNKNOWN_TOKEN_SPANS_SQL = _span_tail(f"SELECT {_SPAN_ROW_COLUMNS} FROM checked WHERE NOT ({_KNOWN})")
 
 
+_ACCEPTED = f"(SELECT DISTINCT {_CANONICAL_SELECT} FROM checked WHERE reject_reason IS NULL)"
+
+TRACE_COMPLETENESS_SQL = _span_tail(f"""SELECT landscape_token, trace_id, count(*) AS spans,
+  count(*) FILTER (WHERE parent_span_id = '') AS roots, count(*) FILTER (WHERE orphan) AS orphans,
+  count(*) FILTER (WHERE orphan AND removed) AS rejected_parents, min(start_ms) AS start_ms, max(end_ms) AS end_ms
+FROM (
+  SELECT *, parent_span_id <> '' AND (landscape_token, trace_id, parent_span_id) NOT IN
+      (SELECT (landscape_token, trace_id, span_id) FROM {_ACCEPTED}) AS orphan,
+    (trace_id, parent_span_id) IN (SELECT (trace_id_hex, span_id_hex) FROM checked
+      WHERE reject_reason IS NOT NULL AND trace_id_hex IS NOT NULL AND span_id_hex IS NOT NULL) AS removed
+  FROM {_ACCEPTED}
+) GROUP BY 1, 2""")
+
+OPERATION_CALLS_SQL = _span_tail(f"""SELECT c.landscape_token, p.app_name AS caller_app, p.operation_fqn AS caller_operation,
+  c.app_name AS callee_app, c.operation_fqn AS callee_operation, count(*) AS calls,
+  CAST(sum(c.end_ms - c.start_ms) AS BIGINT) AS total_duration_ms
+FROM {_ACCEPTED} c JOIN (SELECT DISTINCT landscape_token, trace_id, span_id, app_name, operation_fqn FROM {_ACCEPTED}) p
+  ON p.landscape_token = c.landscape_token AND p.trace_id = c.trace_id AND p.span_id = c.parent_span_id
+WHERE c.parent_span_id <> '' GROUP BY 1, 2, 3, 4, 5""")
+
+LANDSCAPE_STRUCTURE_SQL = _span_tail(f"""SELECT landscape_token, host_name, host_ip, app_name, app_instance_id, app_language,
+  array_to_string(parts[:-3], '.') AS package_name, parts[-2] AS class_name, parts[-1] AS method_name,
+  count(*) AS spans, min(start_ms) AS first_start_ms, max(start_ms) AS last_start_ms
+FROM (SELECT *, string_split(operation_fqn, '.') AS parts FROM {_ACCEPTED}) GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9""")
+
+TOKEN_CHURN_SQL = TOKEN_LOG_SQL + """,
+records AS (
+  SELECT DISTINCT ON (key, partition, "offset") * FROM filtered WHERE key IS NOT NULL
+),
+steps AS (
+  SELECT *, lag(event IS NOT NULL) OVER w AS was_created, lag(event.token.secret) OVER w AS old_secret
+  FROM records WINDOW w AS (PARTITION BY key ORDER BY "offset", arrival_ts, partition)
+)
+SELECT key, count(*) FILTER (WHERE event IS NOT NULL) AS creations,
+  count(*) FILTER (WHERE event IS NOT NULL AND was_created AND old_secret IS DISTINCT FROM event.token.secret) AS rotations,
+  count(*) FILTER (WHERE event IS NULL) AS tombstones, min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+FROM steps GROUP BY key"""
+
+
 def registry_oracles() -> dict[str, str]:
     """Query name -> DuckDB SQL for the queries that need the token registry."""
     return {
@@ -471,6 +510,10 @@ def registry_oracles() -> dict[str, str]:
         "merge_token_registry": TOKEN_REGISTRY_SQL,
         "token_registry_asof": TOKEN_REGISTRY_ASOF_SQL,
         "token_validity_intervals": TOKEN_VALIDITY_INTERVALS_SQL,
+        "token_churn": TOKEN_CHURN_SQL,
+        "trace_completeness": TRACE_COMPLETENESS_SQL,
+        "operation_calls": OPERATION_CALLS_SQL,
+        "landscape_structure": LANDSCAPE_STRUCTURE_SQL,
         "checked_spans": CHECKED_SPANS_SQL,
         "valid_spans": VALID_SPANS_SQL,
         "rejected_spans": REJECTED_SPANS_SQL,

@@ -157,7 +157,8 @@ def flatten_spans(requests: DataFrame) -> DataFrame:
 def spans_and_dead_letters(requests: DataFrame) -> DataFrame:
     """One row per span of a decoded record, plus one row per dead-lettered record.
 
-    Dead-letter rows have null span fields and a non-null ``decode_error``.
+    Dead-letter rows have null span fields, a non-null ``decode_error`` and the
+    record's ``value``.
     Counting both kinds from this single table decodes each payload once.
     """
     spans = F.flatten(
@@ -171,9 +172,9 @@ def spans_and_dead_letters(requests: DataFrame) -> DataFrame:
     ].dataType.elementType
     items = F.when(F.col("decode_error").isNull(), spans).otherwise(F.array(F.lit(None).cast(span_type)))
     rows = requests.select(
-        "partition", "offset", "arrival_ts", "decode_error", F.explode(items).alias("_span")
+        "topic", "partition", "offset", "arrival_ts", "value", "decode_error", F.explode(items).alias("_span")
     )
-    return rows.select("partition", "offset", "arrival_ts", "_span.*", "decode_error")
+    return rows.select("partition", "offset", "arrival_ts", "_span.*", "topic", "value", "decode_error")
 
 
 # ---------------------------------------------------------------- token events

@@ -3,23 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tracemill.operators.spans import cluster_by_token
 from tracemill.schemas import CANONICAL_SPAN, TOKEN_EVENTS
 
 
-def cluster_by_token(spans: DataFrame) -> DataFrame:
-    """Group spans of one token into the same files without a hot task.
-
-    Range partitioning on (token, trace id) keeps each token's spans in a
-    contiguous run of files, while a dominant token is split across several
-    partitions by trace id instead of landing in one task. Within a file rows
-    are sorted by token, so readers can skip row groups by token.
-    """
-    keys = [F.col("landscape_token"), F.col("trace_id")]
-    return spans.repartitionByRange(*keys).sortWithinPartitions(*keys)
-
-
 def write_spans(spans: DataFrame, path: str) -> None:
     """Append canonical spans to the span log folder, grouped by landscape token."""
     cluster_by_token(spans).write.mode("append").parquet(path)
