@@ -17,13 +17,13 @@ from tracemill.llm.tokens import PieceEncoder, tokenizer_path
 # Strings at which tokenizers split in special ways.
 TRICKY = [
     "it's we'll I'VE don't 'quoted' ''", "a  b   c\n\n\nd \n e\t\tf \r\n g", "x y   z 　w\u0085v", "3.14 1,000 a1b2 <|endoftext|> </w>",
+    "a <|endoftext|> b", "a  <|endoftext|>  \n<|startoftext|><|endoftext|>.", "x<|ENDOFTEXT|> <|endoftext|", "|><|endoftext|>'s",
     "end. Next!? (really) [yes]{no}\n- item\n* item", "İstanbul ΣΣ ﬁn é 가", " lead", "trail ", "\x1c\x1d\x00\x7f", "the the\nthe\n the",
 ]
 
 
 def ids_of(name: str, texts: list[str | None], end_id: int) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, end_id] for t in texts]
 
 
@@ -32,7 +32,7 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     import pyarrow as pa
 
     pick = random.Random(3)
-    parts = [p for t in TRICKY for p in t.split(" ")] + [" ", "  ", "\n", "\t", "'s", " ", "a", "B", "9", ".", "é"]
+    parts = [p for t in TRICKY for p in t.split(" ")] + [" ", "  ", "\n", "\t", "'s", "<|endoftext|>", "<|endof", "text|>", " ", "a", "B", "9", ".", "é"]
     texts = [t or "" for t in ODD_TEXTS] + TRICKY + ["".join(pick.choices(parts, k=pick.randrange(30))) for _ in range(3000)]
     ids, counts = PieceEncoder(tokenizer_path(name)).encode(*text_buffers(pa.array(texts)))
     found = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]

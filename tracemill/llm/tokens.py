@@ -4,13 +4,16 @@ A byte-level or word-level BPE tokenizer first splits a text by fixed rules and
 then encodes each part by itself. The batch is cut at places where those rules
 always split: before the last space or line break of a run that other
 characters follow, after it if it is a line break, and between a letter and ASCII
-punctuation. Each distinct piece goes through the ``tokenizers`` library once per worker, and the
+punctuation. Strings that the tokenizer file adds to the vocabulary, such as an end
+mark, have an id of their own and split a text before all other rules; they are pieces
+by themselves, and what lies between them is cut like separate texts. Each distinct piece goes through the ``tokenizers`` library once per worker, and the
 ids are put together with array operations.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +28,7 @@ _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _PUNCTUATION = np.zeros(256, bool)  # without the apostrophe, which begins contractions
 _PUNCTUATION[[c for c in range(0x21, 0x7F) if not chr(c).isalnum() and chr(c) != "'"]] = True
 MAX_PIECES = 1_000_000  # distinct pieces that a worker remembers
+MAX_IDS = 32_000_000  # ids of all pieces after which it forgets them
 _SLOTS = 1 << 20
 
 
@@ -58,7 +62,11 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        longest_first = sorted((t.content.encode() for t in added), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
+        # Added strings that are sought in normalized text, or depend on what is beside them, forbid all cuts.
+        self.whole = any(t.normalized or t.lstrip or t.rstrip or t.single_word for t in added)
         # If the tokenizer lowers all letters first, pieces that differ only in A-Z are one.
         self.lower = "Lowercase" in str(self.tokenizer.normalizer)
         self.clear()
@@ -95,12 +103,28 @@ class PieceEncoder:
                 parts.append(ids)
         return np.concatenate(parts), counts
 
+    def _borders(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Borders of all pieces, and the numbers of the pieces that are added strings."""
+        text, none = data.tobytes(), np.zeros(0, np.int64)
+        if self.whole:
+            return np.unique(offsets), none
+        if not self.added.search(text):
+            return cuts(data, offsets), none
+        texts = zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
+        first, last = np.array([m.span() for a, b in texts for m in self.added.finditer(text, a, b)], np.int64).reshape(-1, 2).T
+        borders = cuts(data, np.unique(np.concatenate([offsets, first, last])))
+        inside = np.searchsorted(first, borders, "left") > np.searchsorted(last, borders, "right")
+        borders = borders[~inside]
+        return borders, np.searchsorted(borders, first)
+
     def _encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        borders = cuts(data, offsets)
+        borders, added = self._borders(data, offsets)
         start, end = borders[:-1], borders[1:]
-        if len(self.known) + len(start) > MAX_PIECES:
+        if len(self.known) + len(start) > MAX_PIECES or self.used > MAX_IDS:
             self.clear()
-        hashes = mix(span_hashes(prefix_hashes(data, self.lower), start, end)) | U64(1)
+        hashes = mix(span_hashes(prefix_hashes(data, self.lower and not self.whole), start, end))
+        hashes[added] = ~hashes[added]  # the same letters in capitals are ordinary text
+        hashes |= U64(1)
         at = (hashes >> U64(40)).astype(np.int64) & (_SLOTS - 1)
         number = self.slots[at]
         missing = np.flatnonzero(self.tags[at] != hashes)
