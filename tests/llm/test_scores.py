@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from plain import ODD_TEXTS, documents, made_up_texts, words
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tracemill.llm.jobs import fold
 from tracemill.llm.linear import quality_scores
 from tracemill.llm.perplexity import kneser_ney, quality_rules
 from tracemill.llm.suffixtree import score_texts
-from tracemill.llm.toxicity import toxicity_scores
+from tracemill.llm.toxicity import pattern_votes, toxicity_scores
 
 END = None
 
@@ -101,6 +102,22 @@ def test_held_out_labels_are_found(spark, large_tables, scorer, label, least):
     assert found > 0.85 and right > 0.9
 
 
+def test_harmless_words_that_begin_like_insults(spark):
+    """The texts are made up for this test."""
+    insults, plain = ["pathetic", "worthless", "loser", "disgusting"], made_up_texts(21, 400)
+    learnt = [f"{t} {insults[i % 4]} {insults[(i // 4 + i + 1) % 4]}" if i % 8 < 4 else t for i, t in enumerate(plain)]
+    new = ["the path is worth it lose the disguise on the paths worth a loss", "a pathetic and worthless loser"]
+    labels = spark.createDataFrame([(i, int(i % 8 < 4)) for i in range(len(learnt))], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity_scores(documents(spark, learnt + new, 0), labels).collect()}
+    assert scores[len(learnt)] < 0.5 < scores[len(learnt) + 1]
+
+
+def test_patterns_need_no_lexicon():
+    """The texts are made up for this test."""
+    texts = ["you st*pid thing", "GO AWAY NOW", "what?!?", "you are a complete fool!", "noooo", "just get lost", "Thank you. It is 5 % of 3 * 4 in the USA", ""]
+    assert (pattern_votes(pa.array(texts)).sum(1) > 0).tolist() == [True] * 6 + [False] * 2
+
+
 @pytest.mark.parametrize("scorer", [quality_scores, toxicity_scores])
 def test_scores_without_labels_and_of_odd_texts(spark, scorer):
     labels = spark.createDataFrame([(1, 1, 1), (2, 0, 0), (3, None, None), (999, 1, 1)], "doc_id long, quality int, toxic int")
