@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tracemill.llm.jobs import fold
 from tracemill.llm.linear import quality_scores
-from tracemill.llm.perplexity import kneser_ney, quality_rules
+from tracemill.llm.perplexity import ORDER, kneser_ney, quality_rules
 from tracemill.llm.suffixtree import score_texts
 from tracemill.llm.toxicity import pattern_votes, toxicity_scores
 
@@ -81,11 +81,27 @@ def test_random_letters_leave_the_perplexity_band(spark, medium_tables):
     assert kept.where("doc_id >= 0").agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.9
 
 
-def test_kneser_ney_sums_to_one():
+def test_random_letters_and_order_raise_perplexity_in_every_script(spark):
+    """The texts are made up for this test."""
+    random = np.random.default_rng(3)
+    vocabulary = ["молоко", "дорога", "вечер", "письмо", "сторона", "город"]
+    sentence = " ".join(vocabulary)
+    letters = list("".join(vocabulary))
+    gibberish = " ".join("".join(random.choice(letters, len(w))) for w in vocabulary * 12)
+    shuffled = " ".join(random.permutation(vocabulary * 12))
+    texts = [" ".join([sentence] * 12)] * 40 + [gibberish, shuffled]
+    found = {r["doc_id"]: r["log_perplexity"] for r in quality_rules(documents(spark, texts)).collect()}
+    assert found[41] > 2 * found[1] and found[42] > 1.2 * found[1]
+
+
+def test_kneser_ney_sums_to_one(spark):
     random = np.random.default_rng(2)
-    keys = np.unique(random.integers(0, 32**4, 3000))
-    chance = 10 ** kneser_ney(keys, random.integers(1, 9, len(keys)))
-    assert (np.bincount(np.unique(keys >> 5, return_inverse=True)[1], chance) <= 1 + 1e-6).all()
+    grams = {"".join(random.choice(list("abcdéж "), ORDER)): int(random.integers(1, 9)) for _ in range(3000)}
+    rows = kneser_ney(spark.createDataFrame(list(grams.items()), "gram string, n long")).collect()
+    chance = Counter()
+    for r in rows:
+        chance[r["gram"][:-1]] += r["chance"]
+    assert len(rows) == len(grams) and 0 < max(chance.values()) <= 1 + 1e-6
 
 
 def accuracy(scores, labels, label: str, least: float) -> tuple[float, float]:

@@ -1,12 +1,11 @@
 """Quality rules for texts, with a perplexity band for each language.
 
-The language model is a modified Kneser-Ney model over the characters of words.
-Characters fall into 32 classes (each letter a-z, capitals, digits, two kinds of
-punctuation, bytes beyond ASCII, word border), so there are at most 32 ** 4
-n-grams of the highest order and the model has a fixed largest size. Spark
-counts them over all texts; tasks read the probabilities from sorted arrays of
-n-gram keys. A text is rejected if its perplexity lies far outside the range
-that is usual for its language.
+The language model is a modified Kneser-Ney model over the characters of the
+texts as they stand, white space included, so n-grams reach from word to word and
+every script has its own. It grows with the corpus and is never brought together:
+Spark counts the n-grams and derives their probabilities, and each block of
+documents asks for those that its own texts need. A text is rejected if its
+perplexity lies far outside the range that is usual for its language.
 """
 
 from __future__ import annotations
@@ -15,81 +14,84 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracemill.llm.blocks import QUESTIONS, answered, answers_of, into_blocks, questions, summed
 from tracemill.llm.textbytes import U64, chunks, gram_hashes, mix, prefix_hashes, span_hashes, text_buffers, word_spans
 from tracemill.operators.common import snapshot
 
-ORDER = 4
+ORDER = 5
+STEPS = 1 << 20  # into which a unit of log10 probability is divided to travel as an integer
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 BAND = 4.0  # how many times as far from the median as nine tenths of the texts on that side
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
-_CLASS = np.full(256, 31, np.uint8)
-_CLASS[0x21:0x7F] = 30
-_CLASS[list(b".,'-")] = 29
-_CLASS[0x30:0x3A] = 28
-_CLASS[0x41:0x5B] = 27
-_CLASS[0x61:0x7B] = np.arange(1, 27)
-
-
-def word_grams(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all ``ORDER``-grams that end inside each word or at its border, and their number."""
-    sizes = end - start + 1
-    ends = np.cumsum(sizes + ORDER - 1)
-    line = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint32)
-    first = ends - sizes
-    at = np.arange(int((sizes - 1).sum())) - np.repeat(np.cumsum(sizes - 1) - (sizes - 1), sizes - 1)
-    line[np.repeat(first, sizes - 1) + at] = _CLASS[data[np.repeat(start, sizes - 1) + at]]
-    key = np.zeros(len(line), np.uint32)
-    for k in range(ORDER):
-        key[ORDER - 1 :] |= line[ORDER - 1 - k : len(line) - k] << np.uint32(5 * k)
-    inside = np.repeat(first, sizes) + np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return key[inside], sizes
-
-
-def _distinct_words(data: np.ndarray, start: np.ndarray, end: np.ndarray):
-    """The words' hashes, the index of one word of each kind, the kind of each word."""
-    hashes = mix(span_hashes(prefix_hashes(data), start, end))
-    _, first, kind = np.unique(hashes, return_index=True, return_inverse=True)
-    return hashes, first, kind
+
+
+def gram_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of ``ORDER`` characters inside a text, and the text."""
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    start, end = characters[:-ORDER], characters[ORDER:]
+    owner = np.searchsorted(offsets, start, "right") - 1
+    inside = np.flatnonzero(end <= offsets[owner + 1])
+    return start[inside], end[inside], owner[inside]
+
+
+def _keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return mix(span_hashes(prefix_hashes(data), start, end))
+
+
+def _distinct_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys of all n-grams, how often each occurs, and start and end of one of each."""
+    keys, counts, spans = [np.zeros(0, U64)], [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
+    for i, j in chunks(offsets):
+        part = data[offsets[i] : offsets[j]]
+        start, end, _ = gram_spans(part, offsets[i : j + 1] - offsets[i])
+        found, first, n = np.unique(_keys(part, start, end), return_index=True, return_counts=True)
+        keys.append(found)
+        counts.append(n)
+        spans.append(np.column_stack([start[first], end[first]]) + offsets[i])
+    found, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    return found, np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64), np.concatenate(spans)[first]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(32**ORDER, np.int64)
     for batch in batches:
         data, offsets = text_buffers(batch["text"])
-        for i, j in chunks(offsets):
-            part = data[offsets[i] : offsets[j]]
-            start, end = word_spans(part, offsets[i : j + 1] - offsets[i])
-            if len(start):
-                _, first, kind = _distinct_words(part, start, end)
-                keys, sizes = word_grams(part, start[first], end[first])
-                total += np.bincount(keys, np.repeat(np.bincount(kind), sizes), minlength=len(total)).astype(np.int64)
-    keys = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total[keys])], names=["gram", "n"])
-
-
-def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log10 probability of the last character class of each counted n-gram, given the others."""
-    levels = [(keys, counts.astype(np.float64))]
-    for order in range(ORDER - 1, 0, -1):  # shorter n-grams count the different classes before them
-        shorter, n = np.unique(levels[-1][0] & ((1 << 5 * order) - 1), return_counts=True)
-        levels.append((shorter, n.astype(np.float64)))
-    lower = np.full(32, 1 / 32)
-    below = np.arange(32)
-    for order, (grams, n) in enumerate(reversed(levels), 1):
-        seen = [max(float((n == k).sum()), 1.0) for k in (1, 2, 3, 4)]
+        _, counts, spans = _distinct_grams(data, offsets)
+        raw = data.tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([raw[a:b] for a, b in spans.tolist()], pa.binary()), pa.array(counts)], names=["gram", "n"])
+
+
+def kneser_ney(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``chance``, the probability of its last character given the others.
+
+    ``grams`` has each n-gram of ``ORDER`` characters once, with its count ``n``.
+    """
+    levels = [grams]
+    for order in range(ORDER - 1, 0, -1):  # shorter n-grams count the different characters before them
+        shorter = levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
+        levels.append(snapshot(shorter, f"grams-{order}"))
+    lower = None
+    for order, level in enumerate(reversed(levels), 1):
+        often = dict(level.groupBy(F.least("n", F.lit(5)).alias("n")).count().collect())
+        seen = [max(often.get(k, 0), 1) for k in (1, 2, 3, 4)]
         y = seen[0] / (seen[0] + 2 * seen[1])
-        cut = np.clip([k - (k + 1) * y * seen[k] / seen[k - 1] for k in (1, 2, 3)], 0.1, [0.9, 1.8, 2.7])
-        cut = cut[np.minimum(n, 3).astype(int) - 1]
-        context, of = np.unique(grams >> 5, return_inverse=True)
-        total, freed = np.bincount(of, n), np.bincount(of, cut)
-        backed = lower[np.searchsorted(below, grams & ((1 << 5 * (order - 1)) - 1) if order > 1 else grams)]
-        lower, below = np.maximum(n - cut, 0) / total[of] + freed[of] / total[of] * backed, grams
-    return np.log10(lower)
+        cut = [min(max(k - (k + 1) * y * seen[k] / seen[k - 1], 0.1), most) for k, most in ((1, 0.9), (2, 1.8), (3, 2.7))]
+        off = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
+        context = Window.partitionBy(F.expr(f"substring(gram, 1, {order - 1})"))
+        parts = level.select(
+            "gram", (F.greatest(F.col("n") - off, F.lit(0.0)) / F.sum("n").over(context)).alias("own"),
+            (F.sum(off).over(context) / F.sum("n").over(context)).alias("freed"), F.expr("substring(gram, 2)").alias("suffix"),
+        )
+        if lower is None:
+            parts = parts.withColumn("backed", F.lit(1 / max(sum(often.values()), 1)))
+        else:
+            parts = parts.join(lower.select(F.col("gram").alias("suffix"), F.col("chance").alias("backed")), "suffix")
+        lower = parts.select("gram", (F.col("own") + F.col("freed") * F.col("backed")).alias("chance"))
+    return lower
 
 
 def _repeats(keys: np.ndarray) -> np.ndarray:
@@ -126,17 +128,15 @@ def _measures(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, logs: np.
     new_lines = np.bincount(line_owner[np.unique(lines, return_index=True)[1]], minlength=n)
 
     twice = np.zeros(len(start), bool)
-    chance, grams = np.zeros(n), np.zeros(n, np.int64)
+    first, last, of = gram_spans(data, offsets)
+    grams = np.bincount(of, minlength=n)
+    chance = np.bincount(of, logs[np.searchsorted(keys, _keys(data, first, last))], minlength=n) if len(of) else np.zeros(n)
     if len(start):
-        hashes, example, kind = _distinct_words(data, start, end)
+        hashes = _keys(data, start, end)
         triple = np.flatnonzero(owner[2:] == owner[:-2])
         again = triple[_repeats(gram_hashes(hashes, 3)[triple] + mix(owner[triple].astype(U64) + U64(1)))] if len(triple) else triple
         for k in range(3):
             twice[again + k] = True
-        found, sizes = word_grams(data, start[example], end[example])
-        values = np.add.reduceat(logs[np.searchsorted(keys, found)], np.cumsum(sizes) - sizes)
-        chance = np.bincount(owner, values[kind], minlength=n)
-        grams = np.bincount(owner, sizes[kind], minlength=n).astype(np.int64)
     return [
         np.diff(borders), total(in_word & ((data & 0xC0) != 0x80)), total(SYMBOLS[data]),
         np.bincount(line_owner, minlength=n) - new_lines, np.bincount(owner, twice, minlength=n).astype(np.int64), grams, chance,
@@ -156,24 +156,39 @@ def quality_rules(docs: DataFrame, band: float = BAND) -> DataFrame:
     missing language has a band of its own.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
-    counts = docs.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    model = counts.orderBy("gram").toArrow()  # at most 32 ** 4 rows
-    keys = model["gram"].to_numpy()
-    logs = kneser_ney(keys, model["n"].to_numpy()).astype(np.float32) if len(keys) else np.zeros(0, np.float32)
+    counts = docs.select("text").mapInArrow(_count, "gram binary, n long").groupBy(F.col("gram").cast("string").alias("gram")).agg(F.sum("n").alias("n"))
+    model = kneser_ney(snapshot(counts, "grams"))
+    blocks = into_blocks(docs, lang=F.col("lang"))
+    texts, buckets = blocks.docs.groupBy("block"), blocks.buckets(0.05)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_buffers(batch["text"])
-            for i, j in chunks(offsets):
-                found = _measures(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], keys, logs)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(i, j - i), batch["lang"].slice(i, j - i), *(pa.array(x, pa.int64()) for x in found[:-1]), pa.array(-found[-1] / np.maximum(found[-2], 1))],
-                    names=["doc_id", "lang", *MEASURES, "log_perplexity"],
-                )
-
+            data, offsets = text_buffers(batch["gram"])
+            keys = _keys(data, offsets[:-1], offsets[1:])
+            order = np.argsort(keys)
+            amounts = np.rint(-STEPS * np.log10(batch["chance"].to_numpy())).astype(U64)
+            yield questions(-1, 0, keys[order], amounts[order], buckets)
+
+    def ask(table: pa.Table) -> pa.Table:
+        keys, _, _ = _distinct_grams(*text_buffers(table["text"]))
+        return pa.Table.from_batches([questions(table["block"][0].as_py(), 0, keys, None, buckets)])
+
+    def measure(table: pa.Table, answers: pa.Table) -> pa.Table:
+        data, offsets = text_buffers(table["text"])
+        keys, _, _ = _distinct_grams(data, offsets)
+        logs = answers_of(answers, 0) / -STEPS
+        parts = [_measures(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], keys, logs) for i, j in chunks(offsets)]
+        found = [np.concatenate(x) for x in zip(*parts, strict=True)]
+        return pa.table(
+            [table["doc_id"], table["lang"], *(pa.array(x, pa.int64()) for x in found[:-1]), pa.array(-found[-1] / np.maximum(found[-2], 1))],
+            names=["doc_id", "lang", *MEASURES, "log_perplexity"],
+        )
+
+    # The model answers as one more block, the only one that adds something to a key.
+    answers = answered(texts.applyInArrow(ask, QUESTIONS).union(model.mapInArrow(tell, QUESTIONS)), summed).where("block >= 0")
     schema = "doc_id long, lang string, " + ", ".join(f"{m} long" for m in MEASURES) + ", log_perplexity double"
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    measured = snapshot(docs.mapInArrow(measure, schema).withColumn("base_failed", failed), "measures")
+    measured = snapshot(texts.cogroup(answers.groupBy("block")).applyInArrow(measure, schema).withColumn("base_failed", failed), "measures")
     low, middle, high = (F.col("q")[k] for k in range(3))
     bands = (
         measured.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of"))
