@@ -8,8 +8,10 @@ checkpoint folder, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tracemill.llm.contamination import find_benchmark_items
 from tracemill.llm.jaccard import jaccard_groups
@@ -21,6 +23,15 @@ from tracemill.llm.toxicity import toxicity_scores
 from tracemill.operators.common import snapshot
 
 
+ROW, LEFT = "_row", "_left_text"
+
+
+@F.pandas_udf(StringType())
+def whole_characters(data: pd.Series) -> pd.Series:
+    """Text of UTF-8 bytes without those that are no character."""
+    return data.map(lambda b: bytes(b).decode("utf-8", "ignore"), na_action="ignore")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     labels = table(spark, tables, "labels").where(fold(5) != 0)
@@ -37,16 +48,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without passages that an earlier one has; those with nothing left go.
 
-    Bytes of a character that was cut in two are dropped.
+    Bytes of a character that was cut in two are dropped. Rows are told apart by a
+    stored number, since ids may be missing or repeated.
     """
+    rows = snapshot(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
     whole = F.size("removed") == 0
-    left = remove_repeated_strings(docs).select(
-        "doc_id", whole.alias("whole"), F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias("left_text")
-    )
-    rest = docs.drop("text").join(left.where("whole or left_text != ''"), "doc_id")
+    left = remove_repeated_strings(rows, key=ROW).select(ROW, F.when(~whole, whole_characters("kept")).alias(LEFT))
+    rest = rows.join(left.where(f"{LEFT} is null or {LEFT} != ''"), ROW)
     return rest.select(*(
-        F.col("left_text").alias("text") if c == "text"
-        else F.when(F.col("whole"), F.col(c)).otherwise(F.char_length("left_text")).cast("long").alias(c) if c == "n_chars"
+        F.coalesce(LEFT, "text").alias(c) if c == "text"
+        else F.coalesce(F.char_length(LEFT).cast("long"), c).alias(c) if c == "n_chars"
         else F.col(c)
         for c in docs.columns
     ))

@@ -44,6 +44,16 @@ def test_stages_keep_clean_documents(spark, tables):
     assert not any("�" in (t or "") for t in last.values())
 
 
+def test_rows_without_or_with_repeated_ids_stay_as_they_are(spark, scratch):
+    """The texts are made up for this test; U+FFFD is in them as they came."""
+    passage = "a passage that is long enough to be found in both of the texts "
+    texts = [(None, "no id"), (None, "none here"), (7, "one row"), (7, "other row"), (7, "other row"), (8, "kept \ufffd sign"), (9, passage), (10, f"\ufffd{passage}end")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in texts], "doc_id long, text string, n_chars long")
+    found = [tuple(r) for r in corpus_pipeline.cut_repeated_passages(spark, docs, scratch).collect()]
+    wanted = [(i, t, len(t)) for i, t in texts[:-1]] + [(10, "\ufffdend", 4)]
+    assert sorted(found, key=str) == sorted(wanted, key=str)
+
+
 def test_whole_pipeline_packs_what_is_left(spark, small_tables):
     packed = corpus_pipeline.run(spark, small_tables)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0

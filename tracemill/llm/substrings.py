@@ -21,6 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracemill.llm.blocks import QUESTIONS, answered, answers_of, distinct, in_order, into_blocks, questions, seen_earlier
 from tracemill.llm.textbytes import U64, chunks, mix, prefix_hashes, span_hashes, text_buffers
@@ -195,7 +196,7 @@ def _string_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return out
 
 
-def _kept(table: pa.Table, answers: pa.Table, length: int) -> pa.Table:
+def _kept(table: pa.Table, answers: pa.Table, length: int, key: str | None) -> pa.Table:
     table = in_order(table)
     data, offsets, starts, sizes, fate, related = _runs_by_fate(table, answers, length)
     cover = np.zeros(len(data) + 1, np.int32)
@@ -229,19 +230,21 @@ def _kept(table: pa.Table, answers: pa.Table, length: int) -> pa.Table:
     return pa.table({
         "doc_id": table["doc_id"], "n_bytes": pa.array(np.diff(offsets), pa.int64()),
         "kept": kept.cast(pa.binary()), "removed": pa.ListArray.from_arrays(pa.array(cuts), spans),
+        **({key: table[key]} if key else {}),
     })
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str | None = None) -> DataFrame:
     """``doc_id, n_bytes, kept, removed`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Texts are UTF-8 bytes; null counts as empty. A byte goes if a ``length``-byte
     string over it also starts in a document with a smaller ``doc_id``, judged on
     the texts as they came. ``kept`` holds the other bytes, ``removed`` the
     maximal runs removed, as ``start`` and ``end`` in the text. Rows with equal
-    or null ids do not remove each other's strings.
+    or null ids do not remove each other's strings. The column ``key``, a number
+    that tells rows apart, is handed through if given.
     """
-    blocks = into_blocks(docs, BLOCK_BYTES, by_range=True)
+    blocks = into_blocks(docs, BLOCK_BYTES, by_range=True, **({key: F.col(key)} if key else {}))
     texts = blocks.docs.groupBy("block")
     buckets = blocks.buckets(0.1)
 
@@ -260,6 +263,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     places = answered(texts.applyInArrow(ask_keys, QUESTIONS), _fates)
     strings = answered(texts.cogroup(places.groupBy("block")).applyInArrow(ask_strings, QUESTIONS), seen_earlier)
     return texts.cogroup(places.union(strings).groupBy("block")).applyInArrow(
-        lambda table, answers: _kept(table, answers, length),
-        "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>",
+        lambda table, answers: _kept(table, answers, length, key),
+        "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>" + (f", {key} long" if key else ""),
     )
