@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemill.llm.centroids import cluster_digests, cluster_vectors
 from tracemill.llm.contamination import find_benchmark_items
 from tracemill.llm.jaccard import jaccard_groups
 from tracemill.llm.linear import quality_scores
 from tracemill.llm.packing import pack_documents
 from tracemill.llm.perplexity import quality_rules
+from tracemill.llm.personal import KINDS, find_personal_data, spans_text
 from tracemill.llm.substrings import remove_repeated_strings
 from tracemill.llm.suffixtree import score_texts
 from tracemill.llm.tokenfile import read_token_file, write_token_file
@@ -87,3 +89,18 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labels of four of five folds."""
     labels = table(spark, tables, "labels").where(fold(5) != 0)
     return _verdicts(toxicity_scores(table(spark, tables, "documents"), labels), TOXIC_FROM)
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster of every embedding after ten rounds, with the distances summed over each cluster and over all."""
+    return cluster_digests(cluster_vectors(table(spark, tables, "embeddings")))
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: how much the fixed patterns find, and all spans."""
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(table(spark, tables, "documents"))
+    return found.select("doc_id", *map(number_of, KINDS), F.sha2(spans_text("base").cast("binary"), 256).alias("base_sha256"), spans_text("spans").alias("spans"))
