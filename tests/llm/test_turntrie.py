@@ -56,6 +56,13 @@ def test_nodes_are_those_of_a_dictionary(spark, monkeypatch, shard_turns):
     assert sorted(map(tuple, prefix_nodes(table).collect()), key=repr) == expected(rows)
 
 
+def test_equal_conversations_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(turntrie, "SHARD_TURNS", 20)
+    rows = [(i, [("user", "same"), ("assistant", "same")]) for i in range(100)] + [(100, [("user", "other")])]
+    table = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA).coalesce(1)
+    assert sorted(map(tuple, prefix_nodes(table).collect()), key=repr) == expected(rows)
+
+
 def test_no_conversations(spark):
     table = spark.createDataFrame([(None, [("user", "no id")], "", "")], SCHEMA)
     assert prefix_nodes(table).collect() == prefix_nodes(table.limit(0)).collect() == []

@@ -217,7 +217,7 @@ def _shard_nodes(row: dict) -> pa.RecordBatch:
         "conv_id": conv[used], "depth": depth[used],
         "parent_conv_id": pa.array(conv[above], mask=above < 0),
         "n_convs": members[used], "n_children": children[used], "n_leaves": leaves[used], "saved": saved[used],
-        "ends_sha256": [None if s in keys else hashlib.sha256(texts.get(s, b"")).hexdigest() for s in used],
+        "ends_sha256": pa.array([None if s in keys else hashlib.sha256(texts.get(s, b"")).hexdigest() for s in used], pa.string()),
         "task": pa.array([row["task"]] * len(used), pa.int32()), "part": pa.array([row["part"]] * len(used), pa.int32()),
         "ends": pa.array([pieces.get(s) for s in used], pa.list_(pa.binary())),
     })
