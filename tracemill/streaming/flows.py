@@ -28,10 +28,11 @@ from tracemill.plans.flows import ingest_outputs, write_ingest_outputs
 from tracemill.schemas import CANONICAL_COLUMNS, TOKEN_EVENT_COLUMNS
 from tracemill.sources.logs import classify_token_events, corrupt_token_events, decode_token_events
 from tracemill.streaming.commits import (
+    GROUP,
     attempt_path,
     commit,
-    committed,
     committed_attempt,
+    latest_commit_before,
     new_attempt,
     read_committed,
 )
@@ -58,7 +59,8 @@ def batch_registry(
     ``changelog`` returns the filtered token log (creations and tombstones) as
     it stands now. With a ``batch_id`` column, as ``read_changelog`` gives it on
     request, only batches that the latest stored snapshot doesn't cover are
-    read, and nothing is stored while there are none. Without it, the whole log
+    read, and while there are none nothing is stored but one copy for each group
+    of the commit log, so looking back stays short. Without it, the whole log
     is compacted each time. Snapshots keep tombstones, so a record that lands
     late never brings back or hides a newer one: the greatest offset wins.
     """
@@ -67,22 +69,16 @@ def batch_registry(
         return _stored_registry(spark, out_dir, batch_id, attempt)
     log, covered = changelog(), -1
     if "batch_id" in log.columns:
-        earlier = (
-            committed(spark, out_dir, "registry")
-            .where(F.col("batch_id") < F.lit(batch_id))
-            .orderBy(F.col("batch_id").desc())
-            .first()
-        )
+        earlier = latest_commit_before(spark, out_dir, batch_id, "registry")
         before = covered
         if earlier is not None:
-            stored = earlier["batch_id"], earlier["attempt"]
-            before = spark.read.schema(_MARK).parquet(attempt_path(out_dir, "registry_marks", *stored)).first()[0]
+            before = spark.read.schema(_MARK).parquet(attempt_path(out_dir, "registry_marks", *earlier)).first()[0]
         log = log.where(F.col("batch_id") > F.lit(before))
         newest = log.agg(F.max("batch_id")).first()[0]
         if earlier is not None:
-            if newest is None:
-                return _stored_registry(spark, out_dir, *stored)
-            previous = spark.read.parquet(attempt_path(out_dir, "registry", *stored))
+            if newest is None and earlier[0] // GROUP == batch_id // GROUP:
+                return _stored_registry(spark, out_dir, *earlier)
+            previous = spark.read.parquet(attempt_path(out_dir, "registry", *earlier))
             log = previous.unionByName(log.where(F.col("batch_id") <= F.lit(newest)).select(*previous.columns))
         covered = before if newest is None else newest
     attempt = new_attempt()
