@@ -13,21 +13,22 @@ import datetime as _dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.config import ATTRIBUTE_KEYS, DEFAULT_BROADCAST_MAX_ROWS, DEFAULT_COUNT_INTERVAL
 from tracemill.operators import metrics
-from tracemill.operators.auth import prepare_lookup
+from tracemill.operators.auth import AUTHORIZED, CredentialLookup, apply_lookup, prepare_lookup
 from tracemill.operators.common import snapshot
-from tracemill.operators.spans import canonical_columns
+from tracemill.operators.spans import canonical_columns, span_fields
 from tracemill.operators.tokens import (
     filter_token_events,
     token_registry,
     token_validity_intervals,
 )
-from tracemill.operators.validation import checked_fields, rejected_spans
+from tracemill.operators.validation import apply_rules, builtin_rules, checked_fields, rejected_spans
 from tracemill.schemas import CANONICAL_COLUMNS
+from tracemill.sources.history import SpanHistory
 from tracemill.sources.logs import (
     classify_token_events,
     corrupt_payloads,
@@ -37,7 +38,11 @@ from tracemill.sources.logs import (
     spans_and_dead_letters,
 )
 from tracemill.sources.sinks import write_spans
-from tracemill.streaming.commits import attempt_path, commit, committed, new_attempt
+from tracemill.streaming.commits import attempt_path, commit, committed, new_attempt, read_committed
+
+
+# What the span log remembers of each recovered span.
+RECOVERED = "partition int, offset long, digest string, copy int"
 
 
 def filtered_token_log(token_log: DataFrame, schema_versions: DataFrame) -> DataFrame:
@@ -126,6 +131,12 @@ def judged_once(outputs: IngestOutputs) -> IngestOutputs:
     )
 
 
+def next_batch(spark: SparkSession, out_dir: str) -> int:
+    """The number that follows the last committed one below ``out_dir``."""
+    last = committed(spark, out_dir).agg(F.max("batch_id")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def write_ingest_outputs(outputs: IngestOutputs, out_dir: str, batch_id: int | None = None) -> None:
     """Write accepted spans, rejects, counts and dead letters below ``out_dir`` and commit them.
 
@@ -136,8 +147,7 @@ def write_ingest_outputs(outputs: IngestOutputs, out_dir: str, batch_id: int | N
     """
     spark, attempt = outputs.judged.sparkSession, new_attempt()
     if batch_id is None:
-        last = committed(spark, out_dir).agg(F.max("batch_id")).first()[0]
-        batch_id = 0 if last is None else last + 1
+        batch_id = next_batch(spark, out_dir)
     outputs = judged_once(outputs)
 
     def target(name: str) -> str:
@@ -150,6 +160,62 @@ def write_ingest_outputs(outputs: IngestOutputs, out_dir: str, batch_id: int | N
     commit(spark, out_dir, batch_id, attempt)
 
 
+def accepted_arrivals(payloads: DataFrame, lookup: CredentialLookup) -> DataFrame:
+    """Canonical records of the accepted spans of a trace log, with ``arrival_ts``."""
+    spans = flatten_spans(decode_payloads(payloads, attribute_keys=ATTRIBUTE_KEYS))
+    checked = checked_fields(spans, lookup=lookup)
+    return checked.where(F.col("reject_reason").isNull()).select(*canonical_columns(), "arrival_ts")
+
+
+def arrival_days(payloads: DataFrame) -> list[int]:
+    """Days, counted from 1970 in UTC, on which trace records arrived."""
+    days = payloads.select(F.floor(F.unix_seconds("timestamp") / 86_400).alias("day")).distinct()
+    return sorted(r["day"] for r in days.collect())
+
+
+def merge_history_day(history: SpanHistory, payloads: DataFrame, day: int, lookup: CredentialLookup) -> None:
+    """Merge the accepted spans of the records that arrived on ``day`` into the stored history."""
+    start, end = (F.timestamp_seconds(F.lit(d * 86_400)) for d in (day, day + 1))
+    arrived = payloads.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+    history.merge(accepted_arrivals(arrived, lookup).withColumnRenamed("arrival_ts", "first_arrival"))
+
+
+def early_spans(payloads: DataFrame, registry: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Spans that only the lookup at their arrival rejects: ``registry`` knows their token and secret by now.
+
+    Both verdicts come from one pass over the log. The canonical records carry the
+    partition and offset of their source record.
+    """
+    fields = span_fields(flatten_spans(decode_payloads(payloads, attribute_keys=ATTRIBUTE_KEYS)))
+    now = apply_lookup(fields, prepare_lookup(registry=registry)).withColumnRenamed(AUTHORIZED, "authorized_now")
+    both = apply_lookup(now, prepare_lookup(intervals=intervals))
+    judged = apply_rules(both, builtin_rules(F.col("authorized_now")))
+    return judged.where(F.col("reject_reason").isNull() & ~F.col(AUTHORIZED)).select(*canonical_columns(), "partition", "offset")
+
+
+def recover_early_spans(early: DataFrame, out_dir: str) -> None:
+    """Append ``early_spans`` to the span log below ``out_dir``, each once however often this runs.
+
+    The log remembers what it recovered: source record, digest of the canonical
+    record, and the number of the copy, since one record can hold equal spans. A
+    later run adds only what has become known since. Spans and memory are
+    committed together.
+    """
+    spark = early.sparkSession
+    source = ["partition", "offset", "digest"]
+    digest = F.sha2(F.to_json(F.struct(*CANONICAL_COLUMNS)), 256)
+    copy = F.row_number().over(Window.partitionBy(*source).orderBy("digest"))
+    found = early.withColumn("digest", digest).withColumn("copy", copy)
+    known = read_committed(spark, out_dir, "recovered", schema=RECOVERED)
+    found = snapshot(found.join(known, [*source, "copy"], "left_anti"), "early-spans")
+    if found.limit(1).count() == 0:
+        return
+    batch_id, attempt = next_batch(spark, out_dir), new_attempt()
+    write_spans(found.select(*CANONICAL_COLUMNS), attempt_path(out_dir, "spans", batch_id, attempt))
+    found.select(*source, "copy").write.parquet(attempt_path(out_dir, "recovered", batch_id, attempt))
+    commit(spark, out_dir, batch_id, attempt)
+
+
 def counts_by_interval(checked: DataFrame, every: str = DEFAULT_COUNT_INTERVAL) -> DataFrame:
     """Ingest counts per arrival interval of a checked table."""
     return metrics.ingest_counts_by_interval(checked, every)

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.config import SPAN_SUBJECT, TOKEN_CHANGELOG_SUBJECT
-from tracemill.operators import metrics, structure
+from tracemill.operators import critical, metrics, structure, summaries
 from tracemill.operators import spans as span_ops
 from tracemill.operators import validation
 from tracemill.operators.auth import (
     AUTHORIZED,
     authorized_spans as authorized_span_rows,
     known_token_spans as known_token_span_rows,
+    prepare_lookup,
     unknown_token_spans as unknown_token_span_rows,
     with_authorization_asof,
 )
@@ -42,19 +43,25 @@ from tracemill.operators.tokens import (
 from tracemill.plans.flows import (
     IngestOutputs,
     accepted_canonical,
+    arrival_days,
+    early_spans,
     filtered_token_log,
     ingest_outputs,
     judged_once,
+    merge_history_day,
     parse_instant,
+    recover_early_spans as append_early_spans,
     write_ingest_outputs,
 )
 from tracemill.plans.tables import Tables
-from tracemill.schemas import REGISTRY, SPAN_ROW_COLUMNS
+from tracemill.schemas import CANONICAL_COLUMNS, CANONICAL_SPAN, REGISTRY, SPAN_ROW_COLUMNS
 from tracemill.session import work_path
 from tracemill.sources import logs
+from tracemill.sources.history import SpanHistory
 from tracemill.sources.sinks import read_spans, read_token_changelog, write_spans as write_span_log
 from tracemill.sources.sinks import write_token_changelog as write_changelog
 from tracemill.streaming import flows as streams
+from tracemill.streaming.commits import read_committed
 
 # Instant used by the point-in-time registry jobs unless another is given.
 DEFAULT_REGISTRY_INSTANT = "2026-03-05T00:00:00Z"
@@ -300,6 +307,30 @@ def landscape_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return structure.landscape_structure(ingest_span_rows(spark, tables_dir).distinct())
 
 
+def critical_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chain of calls that held up the end of each trace."""
+    return critical.critical_paths(ingest_span_rows(spark, tables_dir))
+
+
+def peak_parallel_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many spans of each application ran at once at its busiest moment."""
+    return summaries.peak_parallel_spans(ingest_span_rows(spark, tables_dir).distinct())
+
+
+def operation_latency(
+    spark: SparkSession, tables_dir: str, from_ms: int | None = None, to_ms: int | None = None
+) -> DataFrame:
+    """Quantiles of the durations of each operation, from a stored table of hourly sketches."""
+    hourly = snapshot(summaries.hourly_durations(ingest_span_rows(spark, tables_dir).distinct()), "hourly-durations")
+    return summaries.operation_latency(hourly, from_ms, to_ms)
+
+
+def trace_carryover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traces per tenant and day, and those active the day before, from a stored table of daily sketches."""
+    daily = snapshot(summaries.daily_traces(ingest_span_rows(spark, tables_dir)), "daily-traces")
+    return summaries.trace_carryover(daily)
+
+
 # ------------------------------------------------------------------ whole flows
 
 
@@ -322,6 +353,25 @@ def replay_ingest_spans_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written_spans(ingest_outputs(t.payloads(), intervals=intervals), work_path(spark, "replay"))
 
 
+def merge_span_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the trace log into a stored span history, one arrival day after another, and read it back."""
+    t = Tables(spark, tables_dir)
+    lookup = prepare_lookup(intervals=validity_intervals(_filtered(t)))
+    history = SpanHistory(spark, work_path(spark, "span_history"))
+    for day in arrival_days(t.payloads()):
+        merge_history_day(history, t.payloads(), day, lookup)
+    return history.read()
+
+
+def recover_early_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the spans that arrived before their token to a fresh span log and read them back."""
+    t = Tables(spark, tables_dir)
+    filtered = snapshot(_filtered(t))
+    out = work_path(spark, "recovered_spans")
+    append_early_spans(early_spans(t.payloads(), compact_registry(filtered), validity_intervals(filtered)), out)
+    return read_committed(spark, out, "spans", schema=CANONICAL_SPAN.toDDL()).select(*CANONICAL_COLUMNS)
+
+
 def encode_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted span rows as keyed, framed Avro records."""
     t = Tables(spark, tables_dir)

@@ -117,11 +117,20 @@ def latest_commit_before(spark: SparkSession, out_dir: str, batch_id: int, log:
     return None
 
 
-def read_committed(spark: SparkSession, out_dir: str, name: str, log: str = "outputs") -> DataFrame:
+def read_committed(
+    spark: SparkSession, out_dir: str, name: str, log: str = "outputs", schema: str | None = None
+) -> DataFrame:
     """Rows of output ``name`` from the chosen attempt of each committed batch.
 
     Keeps ``batch_id``; the commit table has one row per batch, and Spark
-    broadcasts it or not from its file size.
+    broadcasts it or not from its file size. An output that no batch has written is an
+    error, unless ``schema`` names the columns of the empty result.
     """
-    data = spark.read.parquet(os.path.join(out_dir, name)).withColumn("batch_id", F.col("batch_id").cast("long"))
+    try:
+        data = spark.read.parquet(os.path.join(out_dir, name))
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{schema}, batch_id long")
+    data = data.withColumn("batch_id", F.col("batch_id").cast("long"))
     return data.join(committed(spark, out_dir, log), ["batch_id", "attempt"], "left_semi").drop("attempt")
