@@ -57,9 +57,10 @@ from tracemill.plans.tables import Tables
 from tracemill.schemas import CANONICAL_COLUMNS, CANONICAL_SPAN, REGISTRY, SPAN_ROW_COLUMNS
 from tracemill.session import work_path
 from tracemill.sources import logs
-from tracemill.sources.history import SpanHistory
+from tracemill.sources.history import DEFAULT_BUCKETS, SpanHistory
 from tracemill.sources.sinks import read_spans, read_token_changelog, write_spans as write_span_log
 from tracemill.sources.sinks import write_token_changelog as write_changelog
+from tracemill.streaming import deliveries
 from tracemill.streaming import flows as streams
 from tracemill.streaming.commits import read_committed
 
@@ -353,11 +354,14 @@ def replay_ingest_spans_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written_spans(ingest_outputs(t.payloads(), intervals=intervals), work_path(spark, "replay"))
 
 
-def merge_span_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the trace log into a stored span history, one arrival day after another, and read it back."""
+def merge_span_history(spark: SparkSession, tables_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge the trace log into a stored span history, one arrival day after another, and read it back.
+
+    ``buckets`` is the number of parts that the spans of one start day are split into.
+    """
     t = Tables(spark, tables_dir)
     lookup = prepare_lookup(intervals=validity_intervals(_filtered(t)))
-    history = SpanHistory(spark, work_path(spark, "span_history"))
+    history = SpanHistory(spark, work_path(spark, "span_history"), buckets)
     for day in arrival_days(t.payloads()):
         merge_history_day(history, t.payloads(), day, lookup)
     return history.read()
@@ -586,3 +590,31 @@ def stream_ingest_counts_by_interval(spark: SparkSession, tables_dir: str) -> Da
     )
     query.awaitTermination()
     return streams.read_stream_counts(spark, os.path.join(out, "output"))
+
+
+def delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream span rows into active stretches of each tenant and read them back with the silences between."""
+    out = work_path(spark, "gap_stream")
+    query = streams.start_gap_stream(
+        Tables(spark, tables_dir).span_rows(stream=True),
+        out_dir=os.path.join(out, "output"),
+        checkpoint=os.path.join(out, "checkpoint"),
+        trigger="available_now",
+    )
+    query.awaitTermination()
+    return streams.read_stream_gaps(spark, os.path.join(out, "output"))
+
+
+def stream_first_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the trace log and pass on each accepted span unless an equal one came within a day before."""
+    t = Tables(spark, tables_dir)
+    out = work_path(spark, "first_delivery_stream")
+    query = deliveries.start_first_delivery_stream(
+        t.payloads(stream=True),
+        prepare_lookup(registry=_registry(t)),
+        out_dir=os.path.join(out, "output"),
+        checkpoint=os.path.join(out, "checkpoint"),
+        trigger="available_now",
+    )
+    query.awaitTermination()
+    return deliveries.read_first_deliveries(spark, os.path.join(out, "output"))

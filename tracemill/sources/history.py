@@ -24,7 +24,7 @@ from tracemill.streaming.commits import attempt_path, commit, committed, committ
 
 HISTORY = T.StructType([*CANONICAL_SPAN.fields, T.StructField("first_arrival", T.TimestampType())])
 DAYS = 4096  # start days with different parts; later ones share them, so dirty times make no endless list
-DEFAULT_BUCKETS = 8  # parts of one start day
+DEFAULT_BUCKETS = 1  # parts of one start day; one for every few hundred MB of its spans keeps them quick to rewrite
 DAY_MS = 86_400_000
 _LOG = "history"
 _LIVE = "start_day int, bucket int, buckets int, attempt string"

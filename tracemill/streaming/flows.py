@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tracemill.config import DEFAULT_BROADCAST_MAX_ROWS, DEFAULT_COUNT_INTERVAL
-from tracemill.operators import metrics
+from tracemill.operators import gaps, metrics
 from tracemill.operators.tokens import filter_token_events, latest_per_key, live_entries
 from tracemill.operators.validation import checked_spans
 from tracemill.plans.flows import ingest_outputs, write_ingest_outputs
@@ -48,6 +48,13 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def start(
+    rows: DataFrame, run_batch: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None
+) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``run_batch``."""
+    return _trigger(rows.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint), trigger).start()
+
+
 def batch_registry(
     spark: SparkSession,
     changelog: Callable[[], DataFrame],
@@ -118,8 +125,7 @@ def start_span_stream(
         outputs = ingest_outputs(batch, registry=registry, broadcast_max_rows=broadcast_max_rows)
         write_ingest_outputs(outputs, out_dir, batch_id=batch_id)
 
-    writer = payloads.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return start(payloads, run_batch, checkpoint, trigger)
 
 
 def read_stream_output(spark: SparkSession, out_dir: str, name: str, keep_batch_id: bool = False) -> DataFrame:
@@ -160,8 +166,7 @@ def start_token_stream(
             classified.unpersist()
         commit(batch.sparkSession, out_dir, batch_id, attempt)
 
-    writer = token_log.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return start(token_log, run_batch, checkpoint, trigger)
 
 
 def read_changelog(spark: SparkSession, out_dir: str, keep_batch_id: bool = False) -> DataFrame:
@@ -199,8 +204,7 @@ def start_count_stream(
         seen.write.mode("append").parquet(attempt_path(out_dir, "progress", batch_id, attempt))
         commit(spark, out_dir, batch_id, attempt)
 
-    writer = span_rows.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return start(span_rows, run_batch, checkpoint, trigger)
 
 
 def read_stream_counts(
@@ -230,3 +234,29 @@ def read_stream_counts(
         return total.where(F.lit(False))
     window_end = F.col("window_start") + F.expr(f"INTERVAL {every}")
     return total.where(window_end <= F.lit(horizon))
+
+
+def start_gap_stream(
+    span_rows: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    silence: int = gaps.DEFAULT_SILENCE,
+    trigger: str | None = DEFAULT_TRIGGER_INTERVAL,
+) -> StreamingQuery:
+    """Active stretches of each tenant over streaming span rows.
+
+    Each micro-batch writes the stretches of its own rows; readers join them
+    (``read_stream_gaps``), so a late row can still lengthen a stretch or join two.
+    """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = new_attempt()
+        gaps.active_stretches(batch, silence).write.mode("append").parquet(attempt_path(out_dir, "stretches", batch_id, attempt))
+        commit(batch.sparkSession, out_dir, batch_id, attempt)
+
+    return start(span_rows, run_batch, checkpoint, trigger)
+
+
+def read_stream_gaps(spark: SparkSession, out_dir: str, silence: int = gaps.DEFAULT_SILENCE) -> DataFrame:
+    """Active stretches so far, and when each silence after them ended."""
+    return gaps.delivery_gaps(read_stream_output(spark, out_dir, "stretches"), silence)
