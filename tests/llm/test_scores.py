@@ -72,13 +72,35 @@ def test_measures_of_quality_rules(spark):
         assert not (r["base_failed"] and r["kept"])
 
 
-def test_random_letters_leave_the_perplexity_band(spark, medium_tables):
+@pytest.fixture
+def judged_junk(spark, medium_tables):
+    """Verdicts over the small tables with texts made up for this test: random letters, copies of them, shuffled characters."""
     docs = spark.read.parquet(f"{medium_tables}/documents.parquet").select("doc_id", "text", "lang")
     random = np.random.default_rng(1)
-    junk = [(-k, " ".join("".join(random.choice(list("qxzjkvwpf"), 6)) for _ in range(80)), "en") for k in range(1, 6)]  # made up
-    kept = quality_rules(docs.union(spark.createDataFrame(junk, docs.schema))).where("not base_failed")
-    assert kept.where("doc_id < 0 and kept").count() == 0
-    assert kept.where("doc_id >= 0").agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.9
+    junk = [" ".join("".join(random.choice(list("qxzjkvwpf"), 6)) for _ in range(80)) for _ in range(6)]
+    real = [r["text"] for r in docs.where("lang = 'en' and length(text) between 900 and 3000").orderBy("doc_id").limit(5).collect()]
+    junk += [junk[0]] * 19 + ["".join(random.permutation(list(t))) for t in real]
+    rows = docs.union(spark.createDataFrame([(-k, t, "en") for k, t in enumerate(junk, 1)], docs.schema))
+    return quality_rules(rows).where("not base_failed").select("doc_id", "log_perplexity", "kept").collect()
+
+
+def test_random_letters_and_shuffled_characters_are_less_fluent_and_go(judged_junk):
+    usual = [r["log_perplexity"] for r in judged_junk if r["doc_id"] >= 0]
+    strange = [r for r in judged_junk if r["doc_id"] < 0]
+    assert len(strange) >= 28 and not any(r["kept"] for r in strange)
+    assert min(r["log_perplexity"] for r in strange) > np.quantile(usual, 0.95)
+    assert np.mean([r["kept"] for r in judged_junk if r["doc_id"] >= 0]) > 0.9
+
+
+def test_looking_up_by_blocks_gives_the_same(spark, monkeypatch):
+    from tracemill.llm import perplexity
+
+    docs = documents(spark, ODD_TEXTS + made_up_texts(5, 80))
+    shared = sorted(map(tuple, quality_rules(docs).collect()))
+    monkeypatch.setattr(perplexity, "SHARED_GRAMS", -1)
+    asked = sorted(map(tuple, quality_rules(docs).collect()))
+    for a, b in zip(shared, asked, strict=True):
+        assert a[:6] == b[:6] and a[7:] == b[7:] and abs(a[6] - b[6]) < 1e-4
 
 
 def test_random_letters_and_order_raise_perplexity_in_every_script(spark):
@@ -89,7 +111,7 @@ def test_random_letters_and_order_raise_perplexity_in_every_script(spark):
     letters = list("".join(vocabulary))
     gibberish = " ".join("".join(random.choice(letters, len(w))) for w in vocabulary * 12)
     shuffled = " ".join(random.permutation(vocabulary * 12))
-    texts = [" ".join([sentence] * 12)] * 40 + [gibberish, shuffled]
+    texts = [" ".join([sentence] * (12 + k)) for k in range(40)] + [gibberish, shuffled]  # different, so both halves have some
     found = {r["doc_id"]: r["log_perplexity"] for r in quality_rules(documents(spark, texts)).collect()}
     assert found[41] > 2 * found[1] and found[42] > 1.2 * found[1]
 
