@@ -73,24 +73,21 @@ def test_repeated_strings_go(spark, monkeypatch, block_bytes):
 
 def test_benchmark_items_inside_long_documents(spark):
     texts = made_up_texts(8, 40)
-    items = [" ".join(t.split(" ")[5:35]) for t in texts[:20]] + [None, "", "too short", texts[1], "Not in any of these texts at all"]
+    items = [" ".join(t.split(" ")[5:35]) for t in texts[:20]] + [None, "", "Two words", "b c D", "one", "one missing", texts[1], "Not in any of these texts at all"]
     broken = [t.replace("ka", "other", 1) for t in items[:10] if t]
     docs = ODD_TEXTS + texts + [f"{' '.join(texts)} {b} end" for b in broken]
     benchmark = spark.createDataFrame([(i, t, 3) for i, t in enumerate(items)], "item_id long, text string, n_shingles int")
     found = {(r["doc_id"], r["item_id"]): (r["n_shingles"], r["n_shared"]) for r in find_benchmark_items(documents(spark, docs), benchmark).collect()}
 
-    def of(text):
-        return {s for s in shingles(text) if len(s) == 5}
-
     expected = {}
-    held = {i: of(t) for i, t in enumerate(docs, 1)}
+    held = {n: {i: {s for s in shingles(t, n) if len(s) == n} for i, t in enumerate(docs, 1)} for n in range(1, 6)}
     for k, item in enumerate(items):
-        wanted = of(item)
-        for i, s in held.items():
+        wanted = shingles(item)
+        for i, s in held[max(map(len, wanted), default=5)].items():
             if wanted and 100 * len(wanted & s) >= 80 * len(wanted):
                 expected[i, k] = (len(wanted), len(wanted & s))
     assert found == expected
-    assert len(expected) > 20
+    assert len(expected) > 20 and {k for _, k in expected} >= {items.index(t) for t in ("Two words", "b c D", "one")}
 
 
 def test_empty_tables(spark):

@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 # Let glibc keep small freed arrays for the next batch instead of returning their pages to the
 # system: faulting them in again costs more than the arithmetic done on them.
 with contextlib.suppress(OSError, AttributeError):
-    ctypes.CDLL(None).mallopt(-1, 64 << 20)  # M_TRIM_THRESHOLD
-    ctypes.CDLL(None).mallopt(-3, 32 << 20)  # M_MMAP_THRESHOLD
+    ctypes.CDLL(None).mallopt(-1, 16 << 20)  # M_TRIM_THRESHOLD
+    ctypes.CDLL(None).mallopt(-3, 8 << 20)  # M_MMAP_THRESHOLD
 
 U64 = np.uint64
 SPACE = np.zeros(256, bool)
