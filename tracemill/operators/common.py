@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 
 from tracemill.session import work_path
 
+# Bytes that a writing task holds back before it puts them on disk; a quarter of the usual size,
+# since tables of whole texts or encoded records are written by all cores at once.
+ROW_GROUP_BYTES = 32 << 20
+
 
 def snapshot(df: DataFrame, name: str = "snapshot") -> DataFrame:
     """Write ``df`` once as a table in the shared checkpoint folder and read it back.
@@ -16,5 +20,5 @@ def snapshot(df: DataFrame, name: str = "snapshot") -> DataFrame:
     read-back relation reports its real size to the planner.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
