@@ -54,6 +54,29 @@ def test_rows_without_or_with_repeated_ids_stay_as_they_are(spark, scratch):
     assert sorted(found, key=str) == sorted(wanted, key=str)
 
 
+def test_rows_without_or_with_repeated_ids_go_like_others(spark, tables):
+    """Toxic, copied and leaked texts, made up for this test, under missing and repeated ids."""
+    item = spark.read.parquet(f"{tables}/benchmark.parquet").first()["text"]
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    copy, toxic = "one text that several rows of this table hold", "clean words 3 idiotic fool3 idiotic"
+    texts = [copy, copy, toxic, f"and {item}", "short and clean"]
+    rows = [(i, t, len(t)) for i in (None, 5) for t in texts] + [(None, None, None), (None, "", 0)]
+    odd = spark.createDataFrame(rows, "doc_id long, text string, n_chars long").repartition(3)
+    clean = corpus_pipeline.drop_toxic(spark, docs.select("doc_id", "text", "n_chars").union(odd), tables)
+    assert clean.where(F.col("text") == toxic).count() == 0 and clean.where(F.col("text") == copy).count() == 4
+    single = corpus_pipeline.keep_one_of_each_group(spark, odd, tables)
+    assert sorted(str(r["text"]) for r in single.collect()) == sorted(["", "None", copy, toxic, f"and {item}", "short and clean"])
+    left = corpus_pipeline.drop_benchmark_leaks(spark, odd, tables)
+    assert left.columns == odd.columns and left.count() == len(rows) - 2 and left.where(F.contains("text", F.lit(item))).count() == 0
+
+
+def test_pipeline_over_no_documents(spark, tables, scratch):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, tables)
+        assert docs.count() == 0
+
+
 def test_whole_pipeline_packs_what_is_left(spark, small_tables):
     packed = corpus_pipeline.run(spark, small_tables)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0

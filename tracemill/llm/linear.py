@@ -8,12 +8,13 @@ penalty leaves most weights at zero, so a score is a short sparse dot product.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tracemill.llm.textbytes import SPACE, U64, chunks, gram_hashes, mix, prefix_hashes, span_hashes, text_buffers
 
@@ -82,21 +83,25 @@ def feature_rows(text: pa.ChunkedArray, extract: Callable = features) -> list[np
     return out
 
 
+def probability(weights: np.ndarray, extract: Callable = features) -> Callable[[Column | str], Column]:
+    """Function of a text column that gives the probability of label 1; null counts as empty."""
+
+    def run(text: pa.Array) -> pa.Array:
+        data, offsets = text_buffers(text)
+        total = np.full(len(offsets) - 1, float(weights[-1]))
+        for i, j in chunks(offsets):
+            every, owner = extract(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+            heavy = np.flatnonzero(weights[every])
+            pairs = np.unique((owner[heavy] << BITS) | every[heavy])
+            total[i:j] += np.bincount(pairs >> BITS, weights[pairs & ((1 << BITS) - 1)], minlength=j - i)
+        return pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+
+    return F.arrow_udf(run, DoubleType())
+
+
 def score(docs: DataFrame, weights: np.ndarray, extract: Callable = features) -> DataFrame:
     """``doc_id`` and ``score``, the probability of label 1, for every row of ``docs``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_buffers(batch["text"])
-            total = np.full(len(offsets) - 1, float(weights[-1]))
-            for i, j in chunks(offsets):
-                every, owner = extract(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-                heavy = np.flatnonzero(weights[every])
-                pairs = np.unique((owner[heavy] << BITS) | every[heavy])
-                total[i:j] += np.bincount(pairs >> BITS, weights[pairs & ((1 << BITS) - 1)], minlength=j - i)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], names=["doc_id", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), probability(weights, extract)(F.col("text").cast("string")).alias("score"))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = SAMPLE) -> DataFrame:

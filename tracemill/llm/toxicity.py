@@ -18,9 +18,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tracemill.llm.linear import BITS, SAMPLE, feature_rows, fit, labelled_sample, score, token_spans
+from tracemill.llm.linear import BITS, SAMPLE, feature_rows, fit, labelled_sample, probability, token_spans
 from tracemill.llm.textbytes import U64, chunks, mix, prefix_hashes, span_hashes, text_buffers
 
 BEGINNINGS = (5, 6, 7)  # characters of a longer word that may stand for all its forms
@@ -187,14 +188,19 @@ def learn(text: pa.ChunkedArray, toxic: np.ndarray) -> tuple[Callable, np.ndarra
     return extract, classifier(rows, posterior(votes(rows, words), pattern_votes(text), toxic, prior))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = SAMPLE) -> DataFrame:
-    """``doc_id`` and ``score``, the probability that a text is toxic, for every row of ``docs``.
+def toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = SAMPLE) -> Callable[[Column | str], Column]:
+    """Function of a text column that gives the probability that a text is toxic.
 
     ``labels`` (``doc_id`` and ``label``) gives the lexicon and the share of toxic
     texts; at most ``sample`` of its rows are used. Only texts are inputs. Null
     and empty texts get the score of a text without words; without labelled
     toxic texts every score is 0.
     """
-    text, toxic = labelled_sample(docs, labels, label, sample)
-    extract, weights = learn(text, toxic)
-    return score(docs, weights, extract)
+    extract, weights = learn(*labelled_sample(docs, labels, label, sample))
+    return probability(weights, extract)
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = SAMPLE) -> DataFrame:
+    """``doc_id`` and ``score``, the ``toxicity`` of its text, for every row of ``docs``."""
+    score = toxicity(docs, labels, label, sample)(F.col("text").cast("string"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), score.alias("score"))
