@@ -19,11 +19,11 @@ from tracemill.llm.jobs import TOXIC_FROM, fold, table
 from tracemill.llm.packing import pack_documents
 from tracemill.llm.substrings import remove_repeated_strings
 from tracemill.llm.tokens import tokenizer_path
-from tracemill.llm.toxicity import toxicity_scores
+from tracemill.llm.toxicity import toxicity
 from tracemill.operators.common import snapshot
 
 
-ROW, LEFT = "_row", "_left_text"
+ROW, LEFT, LEAK = "_row", "_left_text", "_leaked_text"
 
 
 @F.pandas_udf(StringType())
@@ -32,29 +32,37 @@ def whole_characters(data: pd.Series) -> pd.Series:
     return data.map(lambda b: bytes(b).decode("utf-8", "ignore"), na_action="ignore")
 
 
+def with_own_ids(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows and the column that tells them apart: ``doc_id``, or a stored number if ids are missing or repeated."""
+    doubtful = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if doubtful.limit(1).count() == 0:
+        return docs, "doc_id"
+    return snapshot(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered"), ROW
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
-    labels = table(spark, tables, "labels").where(fold(5) != 0)
-    toxic = toxicity_scores(docs, labels).where(F.col("score") >= TOXIC_FROM).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti")
+    """Documents that the toxicity model does not reject; it judges each row by its text alone."""
+    score = toxicity(docs, table(spark, tables, "labels").where(fold(5) != 0))
+    return docs.where(score(F.col("text").cast("string")) < TOXIC_FROM)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    others = jaccard_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    """The document with the smallest id of each group of near duplicates; texts without words all stay."""
+    rows, key = with_own_ids(docs)
+    groups = jaccard_groups(rows.select(F.col(key).alias("doc_id"), "text"))
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias(key))
+    return rows.join(others, key, "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without passages that an earlier one has; those with nothing left go.
 
-    Bytes of a character that was cut in two are dropped. Rows are told apart by a
-    stored number, since ids may be missing or repeated.
+    Bytes of a character that was cut in two are dropped.
     """
-    rows = snapshot(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    rows, key = with_own_ids(docs)
     whole = F.size("removed") == 0
-    left = remove_repeated_strings(rows, key=ROW).select(ROW, F.when(~whole, whole_characters("kept")).alias(LEFT))
-    rest = rows.join(left.where(f"{LEFT} is null or {LEFT} != ''"), ROW)
+    left = remove_repeated_strings(rows, key=None if key == "doc_id" else key).select(key, F.when(~whole, whole_characters("kept")).alias(LEFT))
+    rest = rows.join(left.where(f"{LEFT} is null or {LEFT} != ''"), key)
     return rest.select(*(
         F.coalesce(LEFT, "text").alias(c) if c == "text"
         else F.coalesce(F.char_length(LEFT).cast("long"), c).alias(c) if c == "n_chars"
@@ -64,9 +72,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    leaks = find_benchmark_items(docs, table(spark, tables, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    """Documents that hold no item of the benchmark; equal texts are judged as one, whatever their ids."""
+    text = F.xxhash64("text")
+    leaks = find_benchmark_items(docs.select(text.alias("doc_id"), "text"), table(spark, tables, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias(LEAK)).distinct(), text == F.col(LEAK), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
