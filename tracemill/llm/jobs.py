@@ -17,13 +17,19 @@ from tracemill.llm.suffixtree import score_texts
 from tracemill.llm.tokenfile import read_token_file, write_token_file
 from tracemill.llm.tokens import tokenizer_path
 from tracemill.llm.toxicity import toxicity_scores
-from tracemill.session import work_path
+from tracemill.session import RECOMMENDED_CONF, work_path
 
 GOOD_FROM = 0.3  # quality score from which a text counts as good
 TOXIC_FROM = 0.5  # toxicity score from which a text counts as toxic
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """A table of the folder. Whole texts are sent to Python in smaller batches than Spark's usual ones, unless the session says otherwise."""
+    if spark.conf.get(BATCH_ROWS, None) in (None, "10000"):
+        spark.conf.set(BATCH_ROWS, RECOMMENDED_CONF[BATCH_ROWS])
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.llm.blocks import QUESTIONS, answered, answers_of, into_blocks, questions, summed
-from tracemill.llm.textbytes import U64, chunks, gram_hashes, mix, prefix_hashes, span_hashes, text_buffers, unpack, word_spans
+from tracemill.llm.textbytes import U64, chunks, gathered, gram_hashes, mix, prefix_hashes, span_hashes, text_buffers, unpack, word_spans
 from tracemill.operators.common import snapshot
 
 ORDER = 5
@@ -31,6 +31,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 BAND = 4.0  # how many times as far from the median as nine tenths of the texts on that side
 SHARED_GRAMS = 4_000_000  # up to which every task gets all probabilities, 12 bytes each
+COUNTED_BYTES = 16 << 20  # of text whose n-grams a task counts before it hands them on
 HALVES = np.array([0, 0x5851F42D4C957F2D], U64)  # set the n-grams of the two halves apart
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -64,10 +65,10 @@ def _distinct_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-grams of each batch with their counts in the texts of either half."""
-    for batch in batches:
+    """N-grams of every few MB of text with their counts in the texts of either half."""
+    for table in gathered(batches, COUNTED_BYTES):
         for half in (0, 1):
-            data, offsets = text_buffers(batch.filter(pc.equal(batch["half"], half))["text"])
+            data, offsets = text_buffers(table.filter(pc.equal(table["half"], half))["text"])
             _, counts, spans = _distinct_grams(data, offsets)
             raw, none = data.tobytes(), np.zeros(len(counts), np.int64)
             columns = [pa.array([raw[a:b] for a, b in spans.tolist()], pa.binary()), *map(pa.array, (none, counts) if half else (counts, none))]

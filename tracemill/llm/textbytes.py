@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import ctypes
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -81,6 +82,18 @@ def chunks(offsets: np.ndarray, size: int = _CHUNK):
         i = j
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Batches put together to tables of about ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= size:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def prefix_hashes(data: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Running sums from which ``span_hashes`` derives the hash of any byte span in one step."""
     size = max(_CHUNK * 2, 1 << int(len(data) + 1).bit_length())
