@@ -143,8 +143,8 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1
     spark.createDataFrame([(k, int(i)) for k, i in enumerate(ids)], "rank long, id long").coalesce(1).write.parquet(os.path.join(path, "ranks"))
     (
         coded.where("n_tokens >= 0").drop("used")
+        .repartitionByRange("doc_id").sortWithinPartitions("doc_id")  # finding the ranges reads ids only
         .mapInArrow(lambda batches: _rerank(batches, rank), CODED)
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
         .mapInArrow(_place, f"{CODED}, part int, part_start long")
         .write.parquet(os.path.join(path, "documents"))
     )

@@ -27,8 +27,8 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _PUNCTUATION = np.zeros(256, bool)  # without the apostrophe, which begins contractions
 _PUNCTUATION[[c for c in range(0x21, 0x7F) if not chr(c).isalnum() and chr(c) != "'"]] = True
-MAX_PIECES = 400_000  # distinct pieces that a worker remembers
-MAX_IDS = 8_000_000  # ids of all pieces after which it forgets them
+MAX_PIECES = 1_000_000  # distinct pieces that a worker remembers
+MAX_IDS = 16_000_000  # ids of all pieces after which it forgets them
 _SLOTS = 1 << 20
 
 
