@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.llm.textbytes import U64, pack, unpack
+from tracemill.llm.textbytes import U64, pack, release_memory, unpack
+from tracemill.llm.tokens import forget_pieces
 
 BLOCK_BYTES = 2 << 20  # of the planner's size estimate, about 4 MB of text
 BUCKET_KEYS = 1 << 20
@@ -74,6 +75,7 @@ def into_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES, by_range: bool
 
 def questions(block: int, kind: int, keys: np.ndarray, amounts: np.ndarray | None, buckets: int) -> pa.RecordBatch:
     """Rows that ask about the sorted distinct ``keys``; ``amounts`` is what the block adds to each."""
+    forget_pieces()
     bucket = ((keys >> U64(32)) * U64(buckets)) >> U64(32)
     cuts = np.flatnonzero(np.diff(bucket, prepend=U64(2**63))) if len(keys) else np.zeros(0, np.int64)
     ends = np.append(cuts[1:], len(keys))
@@ -125,6 +127,7 @@ def answered(asked: DataFrame, answer: Callable) -> DataFrame:
                 found[at] = answer(keys[at], amounts[at], blocks[at])
         ends = np.cumsum(sizes)
         packed = [pack(found[b - n : b]) for n, b in zip(sizes, ends, strict=True)]
+        release_memory()
         kept = table.select(["kind", "bucket", "block", "n"])
         return kept.append_column("answers", pa.array(packed, pa.binary()))
 

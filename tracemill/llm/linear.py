@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tracemill.llm.textbytes import SPACE, U64, chunks, gram_hashes, mix, prefix_hashes, span_hashes, text_buffers
+from tracemill.llm.tokens import forget_pieces
 
 BITS = 20
 SAMPLE = 12_000  # most labelled rows that a model is fitted on
@@ -87,6 +88,7 @@ def probability(weights: np.ndarray, extract: Callable = features) -> Callable[[
     """Function of a text column that gives the probability of label 1; null counts as empty."""
 
     def run(text: pa.Array) -> pa.Array:
+        forget_pieces()
         data, offsets = text_buffers(text)
         total = np.full(len(offsets) - 1, float(weights[-1]))
         for i, j in chunks(offsets):

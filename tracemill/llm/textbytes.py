@@ -82,6 +82,13 @@ def chunks(offsets: np.ndarray, size: int = _CHUNK):
         i = j
 
 
+def release_memory() -> None:
+    """Give memory that a worker has freed back to the system; other workers and Spark share it."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Batches put together to tables of about ``size`` bytes."""
     held: list[pa.RecordBatch] = []

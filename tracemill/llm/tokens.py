@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from tracemill.llm.textbytes import SPACE, U64, chunks, mix, prefix_hashes, span_hashes
+from tracemill.llm.textbytes import SPACE, U64, chunks, mix, prefix_hashes, release_memory, span_hashes
 
 # Bytes that may begin white space beyond ASCII, or be white space to a tokenizer alone.
 _MAYBE_SPACE = SPACE.copy()
@@ -156,3 +156,10 @@ class PieceEncoder:
 def piece_encoder(path: str) -> PieceEncoder:
     """One encoder per worker process and tokenizer file."""
     return PieceEncoder(path)
+
+
+def forget_pieces() -> None:
+    """Drop the encoders of a worker that has gone on to other work."""
+    if piece_encoder.cache_info().currsize:
+        piece_encoder.cache_clear()
+        release_memory()
