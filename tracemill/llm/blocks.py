@@ -136,7 +136,6 @@ def answered(asked: DataFrame, answer: Callable) -> DataFrame:
 
 def answers_of(table: pa.Table, kind: int) -> np.ndarray:
     """Answers to a block's questions of one kind, in the order of its sorted keys."""
-    forget_pieces()
     rows = sorted(
         (b, n, a) for k, b, n, a in zip(*(table[c].to_pylist() for c in ("kind", "bucket", "n", "answers")), strict=True) if k == kind
     )

@@ -159,6 +159,7 @@ def piece_encoder(path: str) -> PieceEncoder:
 
 
 def forget_pieces() -> None:
-    """Drop the encoders of a worker that has gone on to other work, and free what earlier work has left."""
-    piece_encoder.cache_clear()
-    release_memory()
+    """Drop the encoders of a worker that has gone on to other work."""
+    if piece_encoder.cache_info().currsize:
+        piece_encoder.cache_clear()
+        release_memory()
