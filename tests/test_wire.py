@@ -34,8 +34,8 @@ def _request(groups):
                 span.span_id = s.get("span_id", bytes(range(8)))
                 span.parent_span_id = s.get("parent", b"")
                 span.name = s.get("name", "op")
-                span.start_time_unix_nano = s.get("start", 1668069002431999999)
-                span.end_time_unix_nano = s.get("end", 1668072086000000000)
+                span.start_time_unix_nano = s.get("start", 1772531417086999999)
+                span.end_time_unix_nano = s.get("end", 1772531419250000000)
                 for key, value in s.get("attrs", []):
                     a = span.attributes.add()
                     a.key = key
@@ -64,7 +64,7 @@ def test_flatten_two_by_two_by_two(spark):
     requests = logs.decode_payloads(_payloads(spark, [payload]))
     spans = logs.flatten_spans(requests).collect()
     assert len(spans) == 8
-    assert all(s["start_ns"] == 1668069002431999999 for s in spans)
+    assert all(s["start_ns"] == 1772531417086999999 for s in spans)
     assert all(s["offset"] == 0 for s in spans)
 
 
@@ -120,10 +120,10 @@ def test_corrupt_empty_and_null_payloads(spark):
 
 
 def test_avro_long_vectors(spark):
-    values = [0, -1, 63, 64, 123, 1668069002431, -(2**63), 2**63 - 1]
+    values = [0, -1, 63, 64, 123, 1772531417086, -(2**63), 2**63 - 1]
     df = spark.createDataFrame([(v,) for v in values], "n long")
     got = [r[0] for r in df.select(F.hex(encode_record([F.col("n")], ["long"]))).collect()]
-    assert got[:6] == ["00", "01", "7E", "8001", "F601", "FEB2C88A8C61"]
+    assert got[:6] == ["00", "01", "7E", "8001", "F601", "FCFFD7B19667"]
     assert got[6] == "FF" * 9 + "01"
     assert got[7] == "FE" + "FF" * 8 + "01"
 
@@ -154,7 +154,7 @@ def _read_span_record(value: bytes) -> tuple:
 def test_encode_spans_round_trip(spark):
     names = [c for c, _, _ in CANONICAL_FIELDS]
     row = tuple(
-        1668069002431 if c == "start_ms" else -5 if c == "end_ms" else ("ünïcode-" + c if c != "name" else "")
+        1772531417086 if c == "start_ms" else -5 if c == "end_ms" else ("ünïcode-" + c if c != "name" else "")
         for c in names
     )
     schema = ", ".join(f"{c} {'long' if c in ('start_ms', 'end_ms') else 'string'}" for c in names)
