@@ -47,6 +47,15 @@ def medium_tables() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def any_tables(request) -> str:
+    """The smallest tables, and odd ones (nulls, repeated rows and keys) where they are at hand."""
+    folder = os.path.join(data_root(), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} folder")
+    return folder
+
+
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)

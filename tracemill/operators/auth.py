@@ -186,3 +186,25 @@ def with_authorization_asof(
     ``intervals`` comes from ``token_validity_intervals``.
     """
     return apply_lookup(fields, prepare_lookup(intervals=intervals, broadcast_max_rows=broadcast_max_rows))
+
+
+def with_unauthorized_cause(spans: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Add ``cause``: why spans that failed the lookup at their arrival have no valid credentials.
+
+    ``outdated`` if their secret was replaced or deleted before, ``early`` if it was
+    registered only later, ``wrong_secret`` if the token never had it, ``unknown_token``
+    if the token was never registered. The history of a token and secret is
+    reduced to its first end and last start, so both joins meet at most one row a span.
+    """
+    known = intervals.where(F.col("value") == F.col("key")).groupBy(F.col("key").alias("_token"), F.col("secret").alias("_secret")).agg(
+        F.min("valid_to").alias("_ended"), F.max("valid_from").alias("_began")
+    )
+    secrets = bounded_broadcast(known)
+    tokens = bounded_broadcast(known.select(F.col("_token").alias("_known_token")).distinct())
+    own = (spans["landscape_token"] == secrets["_token"]) & (spans["secret"] == secrets["_secret"])
+    joined = spans.join(secrets, own, "left").join(tokens, spans["landscape_token"] == tokens["_known_token"], "left")
+    cause = (
+        F.when(F.col("_ended") <= F.col("arrival_ts"), "outdated").when(F.col("_began") > F.col("arrival_ts"), "early")
+        .when(F.col("_known_token").isNotNull(), "wrong_secret").otherwise("unknown_token")
+    )
+    return joined.withColumn("cause", cause).drop(*secrets.columns, *tokens.columns)

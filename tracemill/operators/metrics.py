@@ -104,3 +104,10 @@ def repeated_spans(spans: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select(*_SPAN_CONTENT, "copies")
     )
+
+
+def unauthorized_causes(explained: DataFrame) -> DataFrame:
+    """Spans per sender and cause, with first and last arrival, from ``with_unauthorized_cause`` rows."""
+    return explained.groupBy("landscape_token", "host_name", "app_name", "cause").agg(
+        F.count(F.lit(1)).alias("spans"), F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival")
+    )

@@ -65,6 +65,11 @@ def accepted_canonical(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reject_reason").isNull()).select(*canonical_columns())
 
 
+def accepted_with_arrival(checked: DataFrame) -> DataFrame:
+    """Canonical records of the spans that passed every rule, with ``arrival_ts``."""
+    return checked.where(F.col("reject_reason").isNull()).select(*canonical_columns(), "arrival_ts")
+
+
 def ingest_span_rows(
     spans: DataFrame,
     registry: DataFrame | None,
@@ -163,8 +168,7 @@ def write_ingest_outputs(outputs: IngestOutputs, out_dir: str, batch_id: int | N
 def accepted_arrivals(payloads: DataFrame, lookup: CredentialLookup) -> DataFrame:
     """Canonical records of the accepted spans of a trace log, with ``arrival_ts``."""
     spans = flatten_spans(decode_payloads(payloads, attribute_keys=ATTRIBUTE_KEYS))
-    checked = checked_fields(spans, lookup=lookup)
-    return checked.where(F.col("reject_reason").isNull()).select(*canonical_columns(), "arrival_ts")
+    return accepted_with_arrival(checked_fields(spans, lookup=lookup))
 
 
 def arrival_days(payloads: DataFrame) -> list[int]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.config import SPAN_SUBJECT, TOKEN_CHANGELOG_SUBJECT
-from tracemill.operators import critical, metrics, structure, summaries
+from tracemill.operators import commits, critical, metrics, structure, summaries
 from tracemill.operators import spans as span_ops
 from tracemill.operators import validation
 from tracemill.operators.auth import (
@@ -26,6 +26,7 @@ from tracemill.operators.auth import (
     prepare_lookup,
     unknown_token_spans as unknown_token_span_rows,
     with_authorization_asof,
+    with_unauthorized_cause,
 )
 from tracemill.operators.common import snapshot
 from tracemill.operators.encode import encode_spans as encode_span_records
@@ -43,6 +44,7 @@ from tracemill.operators.tokens import (
 from tracemill.plans.flows import (
     IngestOutputs,
     accepted_canonical,
+    accepted_with_arrival,
     arrival_days,
     early_spans,
     filtered_token_log,
@@ -281,6 +283,14 @@ def dead_letter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.dead_letter_counts(payload_letters, logs.corrupt_token_events(_classified(t)))
 
 
+def unauthorized_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why spans fail authorization at their arrival, per sender."""
+    t = Tables(spark, tables_dir)
+    intervals = snapshot(validity_intervals(_filtered(t)))
+    refused = validation.checked_fields(t.span_rows(), intervals=intervals).where("reject_reason = 'unauthorized'")
+    return metrics.unauthorized_causes(with_unauthorized_cause(refused, intervals))
+
+
 def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Span contents delivered more than once."""
     return metrics.repeated_spans(Tables(spark, tables_dir).span_rows())
@@ -332,6 +342,13 @@ def trace_carryover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.trace_carryover(daily)
 
 
+def commit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operations that came, went or changed their duration from one commit of an application to the next."""
+    t = Tables(spark, tables_dir)
+    accepted = accepted_with_arrival(validation.checked_fields(t.span_rows(), _registry(t)))
+    return commits.commit_changes(accepted.groupBy(*CANONICAL_COLUMNS).agg(F.min("arrival_ts").alias("first_arrival")))
+
+
 # ------------------------------------------------------------------ whole flows
 
 
@@ -354,16 +371,29 @@ def replay_ingest_spans_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written_spans(ingest_outputs(t.payloads(), intervals=intervals), work_path(spark, "replay"))
 
 
+def _merged_history(t: Tables, filtered: DataFrame, buckets: int) -> SpanHistory:
+    lookup = prepare_lookup(intervals=validity_intervals(filtered))
+    history = SpanHistory(t.spark, work_path(t.spark, "span_history"), buckets)
+    for day in arrival_days(t.payloads()):
+        merge_history_day(history, t.payloads(), day, lookup)
+    return history
+
+
 def merge_span_history(spark: SparkSession, tables_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge the trace log into a stored span history, one arrival day after another, and read it back.
 
     ``buckets`` is the number of parts that the spans of one start day are split into.
     """
     t = Tables(spark, tables_dir)
-    lookup = prepare_lookup(intervals=validity_intervals(_filtered(t)))
-    history = SpanHistory(spark, work_path(spark, "span_history"), buckets)
-    for day in arrival_days(t.payloads()):
-        merge_history_day(history, t.payloads(), day, lookup)
+    return _merged_history(t, _filtered(t), buckets).read()
+
+
+def purge_deleted_tokens(spark: SparkSession, tables_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Store the span history, erase the spans of tokens that are no longer registered, and read the rest."""
+    t = Tables(spark, tables_dir)
+    filtered = snapshot(_filtered(t))
+    history = _merged_history(t, filtered, buckets)
+    history.purge(compact_registry(filtered).select(F.col("key").alias("landscape_token")))
     return history.read()
 
 
