@@ -32,9 +32,13 @@ ANSWERS = "kind int, bucket int, block int, n int, answers binary"
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents with a ``block`` number, how many blocks there are, and the estimated size in bytes."""
+    """Documents with a ``block`` number, how many blocks there are, and the estimated size in bytes.
+
+    ``docs`` are dealt by block, ``rows`` are the same where they were read.
+    """
 
     docs: DataFrame
+    rows: DataFrame
     count: int
     size: int
 
@@ -70,7 +74,8 @@ def into_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES, by_range: bool
         block = _range_of(np.array(borders or [], np.int64))(F.col("doc_id"))
     elif by_range:
         block = F.lit(0)
-    return Blocks(docs.withColumn("block", block).repartition(max(count // 2, 12), "block"), count, size)
+    rows = docs.withColumn("block", block)
+    return Blocks(rows.repartition(max(count // 2, 12), "block"), rows, count, size)
 
 
 def questions(block: int, kind: int, keys: np.ndarray, amounts: np.ndarray | None, buckets: int) -> pa.RecordBatch:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.llm.blocks import QUESTIONS, answered, answers_of, distinct, in_order, into_blocks, questions, summed
-from tracemill.llm.textbytes import U64, gram_hashes, text_buffers, unpack, word_hashes
+from tracemill.llm.textbytes import U64, gathered, gram_hashes, text_buffers, unpack, word_hashes
 
 DEPTH = 2
 MIN_COUNT = 4  # occurrences below which a context is never a state
@@ -30,6 +30,7 @@ MIN_DEVIANCE = 8.0  # a chance of about one in ten thousand per word that follow
 ESCAPE = 0.2  # least part of a state's probability that its suffix state distributes
 _FLAG = U64(1 << 40)  # marks a context as a state; lower bits count its words seen once
 END = U64(0x5DEECE66D1CE4E5B)  # stands for the end of a text
+_BATCH = 4 << 20  # bytes of text whose words are counted together
 
 
 def _symbols(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,9 +63,9 @@ def _counts(table: pa.Table, answers: pa.Table, symbols, before) -> tuple[list[n
     return counts, context
 
 
-def _contexts(symbols: np.ndarray, before: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions that have ``n`` symbols before them, and the hashes of those symbols."""
-    at = np.flatnonzero(before >= n)
+def _contexts(symbols: np.ndarray, context: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions after ``n`` symbols that occur often enough to be a state, and the hashes of those symbols."""
+    at = np.flatnonzero(context[n - 1] >= MIN_COUNT)
     return at, symbols[at - 1] if n == 1 else gram_hashes(symbols, n)[at - n]
 
 
@@ -88,7 +89,7 @@ def _score(table: pa.Table, answers: pa.Table, total: int, known: int, once: int
     unseen = max(once, 1) / (total + max(once, 1))
     chance = np.where(counts[0] > 0, (1 - unseen) * counts[0] / max(total, 1), unseen if total else 1.0)
     for n in range(1, DEPTH + 1):
-        at, keys = _contexts(symbols, before, n)
+        at, keys = _contexts(symbols, context, n)
         state = answers_of(answers, DEPTH + n)[np.searchsorted(distinct(keys)[0], keys)]
         at, once_after = at[state >= _FLAG], (state[state >= _FLAG] & (_FLAG - U64(1))).astype(np.float64)
         escape = np.minimum(ESCAPE + (1 - ESCAPE) * once_after / context[n - 1][at], 1)
@@ -125,7 +126,7 @@ def _vocabulary(blocks, buckets: int) -> tuple[int, int, int]:
         counts = np.add.reduceat(amounts[order], first)
         return pa.table({"total": [int(counts.sum())], "known": [len(counts)], "once": [int((counts == 1).sum())]})
 
-    words = blocks.docs.mapInArrow(lambda batches: (b for x in batches for b in ask(pa.Table.from_batches([x])).to_batches()), QUESTIONS)
+    words = blocks.rows.mapInArrow(lambda batches: (b for x in gathered(batches, _BATCH) for b in ask(x).to_batches()), QUESTIONS)
     row = words.groupBy("bucket").applyInArrow(tally, "total long, known long, once long").agg(F.sum("total"), F.sum("known"), F.sum("once")).first()
     return tuple(int(x or 0) for x in row)
 
@@ -164,7 +165,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         counts, context = _counts(table, answers, symbols, before)
         rows = []
         for n, found in enumerate(_states(counts, context, total), 1):
-            at, keys = _contexts(symbols, before, n)
+            at, keys = _contexts(symbols, context, n)
             every = distinct(keys)[0]
             place = np.searchsorted(every, keys)
             amounts = np.bincount(place[(learnt & (counts[n] == 1))[at]], minlength=len(every)).astype(U64)
