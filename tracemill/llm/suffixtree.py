@@ -16,6 +16,8 @@ documents asks for the counts and states that its own texts need.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,24 +42,29 @@ def _symbols(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return symbols, np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes), sizes
 
 
-def _grams(symbols: np.ndarray, before: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For one to ``DEPTH + 1`` symbols: positions of the last symbol, and the n-grams' hashes."""
-    out = []
-    for n in range(1, DEPTH + 2):
-        last = np.flatnonzero(before >= n - 1)
-        out.append((last, symbols if n == 1 else gram_hashes(symbols, n)[last - n + 1]))
-    return out
-
+def _asked(symbols: np.ndarray, before: np.ndarray, counts: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the symbols whose count after ``n`` others matters, and the hashes of all ``n + 1``.
 
-def _counts(table: pa.Table, answers: pa.Table, symbols, before) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Training count of the n-gram that ends at each symbol, by n, and of its context; 0 if too short."""
-    counts = []
-    for n, (last, keys) in enumerate(_grams(symbols, before)):
-        order = np.argsort(keys)
-        ranked = keys[order]
-        first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
+    From two words on, a context must occur often enough to be a state.
+    """
+    enough = before >= n
+    if n > 1:
+        enough[1:] &= counts[n - 1][:-1] >= MIN_COUNT
+    last = np.flatnonzero(enough)
+    return last, symbols[last] if n == 0 else gram_hashes(symbols, n + 1)[last - n]
+
+
+def _counts(answers: pa.Table, symbols, before, depth: int = DEPTH) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Training counts of each symbol after up to ``depth`` others, and of those others; 0 if not asked."""
+    counts: list[np.ndarray] = []
+    for n in range(depth + 1):
+        last, keys = _asked(symbols, before, counts, n)
         of = np.zeros(len(symbols))
-        of[last[order]] = answers_of(answers, n).astype(np.float64)[np.cumsum(first) - 1]
+        if len(last):
+            order = np.argsort(keys)
+            ranked = keys[order]
+            first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
+            of[last[order]] = answers_of(answers, n).astype(np.float64)[np.cumsum(first) - 1]
         counts.append(of)
     context = [np.concatenate([[0.0], c[:-1]]) * (before > n) for n, c in enumerate(counts[:-1])]
     return counts, context
@@ -85,7 +92,7 @@ def _states(counts, context, total: int) -> list[np.ndarray]:
 def _score(table: pa.Table, answers: pa.Table, total: int, known: int, once: int) -> pa.Table:
     table = in_order(table)
     symbols, before, sizes = _symbols(table)
-    counts, context = _counts(table, answers, symbols, before)
+    counts, context = _counts(answers, symbols, before)
     unseen = max(once, 1) / (total + max(once, 1))
     chance = np.where(counts[0] > 0, (1 - unseen) * counts[0] / max(total, 1), unseen if total else 1.0)
     for n in range(1, DEPTH + 1):
@@ -145,12 +152,15 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     total, known, once = _vocabulary(blocks, blocks.buckets(0.05))
     texts, buckets = blocks.docs.groupBy("block"), blocks.buckets(0.4)
 
-    def ask_counts(table: pa.Table) -> pa.Table:
+    def ask_counts(table: pa.Table, answers: pa.Table | None, lengths: range) -> pa.Table:
+        """Questions about symbols after ``lengths`` others; ``answers`` are those for shorter ones."""
         table = in_order(table)
         symbols, before, sizes = _symbols(table)
         learnt = np.repeat(table["learn"].to_numpy(zero_copy_only=False), sizes)
+        known = [] if answers is None else _counts(answers, symbols, before, lengths[0] - 1)[0]
         rows = []
-        for n, (last, keys) in enumerate(_grams(symbols, before)):
+        for n in lengths:
+            last, keys = _asked(symbols, before, known, n)
             every = distinct(keys)[0]
             own, counts = distinct(keys[learnt[last]])
             amounts = np.zeros(len(every), U64)
@@ -158,11 +168,14 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             rows.append(questions(table["block"][0].as_py(), n, every, amounts, buckets))
         return pa.Table.from_batches(rows)
 
+    def ask_after(n: int) -> Callable:
+        return lambda table, answers: ask_counts(table, answers, range(n, n + 1))
+
     def ask_states(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = in_order(table)
         symbols, before, sizes = _symbols(table)
         learnt = np.repeat(table["learn"].to_numpy(zero_copy_only=False), sizes)
-        counts, context = _counts(table, answers, symbols, before)
+        counts, context = _counts(answers, symbols, before)
         rows = []
         for n, found in enumerate(_states(counts, context, total), 1):
             at, keys = _contexts(symbols, context, n)
@@ -173,7 +186,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             rows.append(questions(table["block"][0].as_py(), DEPTH + n, every, amounts, buckets))
         return pa.Table.from_batches(rows)
 
-    counts = answered(texts.applyInArrow(ask_counts, QUESTIONS), summed)
+    counts = answered(texts.applyInArrow(lambda table: ask_counts(table, None, range(2)), QUESTIONS), summed)
+    for n in range(2, DEPTH + 1):
+        counts = counts.union(answered(texts.cogroup(counts.groupBy("block")).applyInArrow(ask_after(n), QUESTIONS), summed))
     states = answered(texts.cogroup(counts.groupBy("block")).applyInArrow(ask_states, QUESTIONS), summed)
     return texts.cogroup(counts.union(states).groupBy("block")).applyInArrow(
         lambda table, answers: _score(table, answers, total, known, once), SCORES
