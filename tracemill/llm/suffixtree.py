@@ -1,6 +1,6 @@
 """Log-probabilities of texts under a probabilistic suffix tree over words.
 
-A state of the tree is a context of up to two words. A context is kept when
+A state of the tree is a context of up to ``DEPTH`` words. A context is kept when
 some word follows it far more often than its shorter suffix predicts: the
 Poisson deviance of the count must pass a threshold. Keeping a context keeps its
 suffix. Each word is predicted from the longest kept context before it. A state
@@ -11,7 +11,8 @@ training word and one symbol for all others, which gets the probability of
 words seen once.
 
 The tree grows with the corpus, so it is never brought together: each block of
-documents asks for the counts and states that its own texts need.
+documents asks for the counts and states that its own texts need. Contexts grow
+word by word, and only those that occur often enough to be states grow on.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tracemill.llm.blocks import QUESTIONS, answered, answers_of, distinct, in_order, into_blocks, questions, summed
 from tracemill.llm.textbytes import U64, gathered, gram_hashes, text_buffers, unpack, word_hashes
 
-DEPTH = 2
+DEPTH = 5  # words in the longest context; each further one takes another pass over the texts
 MIN_COUNT = 4  # occurrences below which a context is never a state
 MIN_DEVIANCE = 8.0  # a chance of about one in ten thousand per word that follows
 ESCAPE = 0.2  # least part of a state's probability that its suffix state distributes
