@@ -41,6 +41,16 @@ def test_large_group_is_split_into_matrix_blocks(spark, monkeypatch):
     assert found == expected_groups(dict(enumerate(texts, 1)))
 
 
+def test_long_words_of_two_letters_differ(spark):
+    word = "a"
+    while len(word) < 4096:  # made up: each half is the other with its letters swapped
+        word += word.translate({97: 98, 98: 97})
+    other = word.translate({97: 98, 98: 97})
+    texts = [word, other, f"{word} b c d e f", f"{other} b c d e f", f"{word} {other} {other} {word} {word} {other} {word} {other} {other}"]
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_groups(documents(spark, texts)).collect()}
+    assert found == expected_groups(dict(enumerate(texts, 1)))
+
+
 def expected_rest(texts: dict[int, str | None], length: int) -> dict[int, tuple[int, bytes, list[tuple[int, int]]]]:
     earlier: set[bytes] = set()
     out = {}
