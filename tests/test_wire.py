@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.avro import encode_record
 from tracemill.operators.encode import encode_spans, encode_token_events
 from tracemill.schemas import CANONICAL_FIELDS, PAYLOAD_LOG, TOKEN_EVENTS, TOKEN_LOG
-from tracemill.sources import logs
+from tracemill.sources import logs, otlp
 from tracemill.sources.avro import read_token_event
 from tracemill.sources.otlp import request_class
 
@@ -68,6 +68,24 @@ def test_flatten_two_by_two_by_two(spark):
     assert all(s["offset"] == 0 for s in spans)
 
 
+def test_few_payloads_are_parsed_at_once(spark, monkeypatch):
+    decode = otlp._decode_batch
+
+    def bounded(values, keys=None):
+        if sum(len(v) for v in values.to_pylist() if v) > 2 << 20:
+            raise MemoryError("more than 2 MB of payloads at once")
+        return decode(values, keys)
+
+    monkeypatch.setattr(otlp, "_decode_batch", bounded)
+    payload = _request([[[{"name": "n" * 1000}] * 100]])
+    values = [payload] * 30 + [None, b"", b"\xff"] + [payload] * 30
+    requests = logs.decode_payloads(_payloads(spark, values).coalesce(1))
+    assert sum(map(len, values[:30])) > 2 << 20
+    assert logs.flatten_spans(requests).groupBy("offset").count().where("count = 100").count() == 60
+    dead = {r["offset"]: (r["error_kind"], r["value"]) for r in logs.corrupt_payloads(requests).collect()}
+    assert dead == {30: ("null_value", None), 32: ("undecodable", b"\xff")}
+
+
 def test_request_written_out_as_bytes(spark):
     """A made-up request, field by field as the protocol numbers them, without the library's own descriptor."""
 

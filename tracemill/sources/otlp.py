@@ -1,11 +1,12 @@
 """Decoding of OTLP trace payloads (``ExportTraceServiceRequest`` protobuf).
 
-Spark cannot parse protobuf without the ``spark-protobuf`` package, so the
-payload column is handed to Python in Arrow batches (a scalar Arrow UDF) and
-parsed with the ``protobuf`` runtime. Only the ``value`` bytes cross into
-Python; the envelope columns stay in the JVM. The result per record is a
-struct of ``decode_error`` and the nested ``resource_spans`` that
-``flatten_spans`` explodes in the JVM.
+Spark cannot parse protobuf without the ``spark-protobuf`` package, so records
+are handed to Python in Arrow batches and parsed with the ``protobuf`` runtime.
+A parsed payload takes many times its own size, so each batch is decoded and
+handed back in slices: a worker's memory follows the slice, not the number of
+records that Spark puts in a batch. The result per record is its
+``decode_error`` and the nested ``resource_spans`` that ``flatten_spans``
+explodes in the JVM.
 
 The message descriptor is built in code from the public OTLP trace
 definition, so no generated classes or ``.proto`` files are needed. Start and
@@ -16,26 +17,22 @@ end times are declared ``sfixed64``: the wire bytes are the same as
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tracemill.schemas import RESOURCE_SPANS, SPAN
+from tracemill.schemas import REQUESTS, SPAN
 
-DECODED_PAYLOAD = T.StructType(
-    [
-        T.StructField("decode_error", T.StringType()),
-        T.StructField("resource_spans", RESOURCE_SPANS),
-    ]
-)
+SLICE_BYTES = 1 << 20  # of payloads that are parsed at once
 
 
-def decoded_fields_type(attribute_keys: Sequence[tuple[str, str]]) -> T.StructType:
-    """Decoder output when only some attributes are read: one string column per key."""
+def requests_type(attribute_keys: Sequence[tuple[str, str]]) -> T.StructType:
+    """``REQUESTS`` when only some attributes are read: one string column per key."""
     span = T.StructType(
         [f for f in SPAN.fields if f.name != "attributes"]
         + [T.StructField(name, T.StringType()) for _, name in attribute_keys]
@@ -45,9 +42,8 @@ def decoded_fields_type(attribute_keys: Sequence[tuple[str, str]]) -> T.StructTy
             [T.StructField("scope_spans", T.ArrayType(T.StructType([T.StructField("spans", T.ArrayType(span))])))]
         )
     )
-    return T.StructType(
-        [T.StructField("decode_error", T.StringType()), T.StructField("resource_spans", groups)]
-    )
+    return T.StructType([*REQUESTS.fields[:-1], T.StructField("resource_spans", groups)])
+
 
 NULL_VALUE = "null_value"
 UNDECODABLE = "undecodable"
@@ -184,7 +180,7 @@ _VALUE_TYPE = pa.struct(
 
 
 def _decode_batch(values: pa.Array, attribute_keys: Sequence[tuple[str, str]] | None = None) -> pa.Array:
-    """Parse a batch of payloads into the ``DECODED_PAYLOAD`` struct array.
+    """Parse payloads into a struct array of ``decode_error`` and ``resource_spans``.
 
     With ``attribute_keys`` each span carries one column per key instead of its
     attribute list: the value of the last entry with that key, ``''`` for a
@@ -303,24 +299,42 @@ def _decode_batch(values: pa.Array, attribute_keys: Sequence[tuple[str, str]] |
     )
 
 
-def decode_payload(value: Column, attribute_keys: Sequence[tuple[str, str]] | None = None) -> Column:
-    """Column expression decoding one payload into ``DECODED_PAYLOAD``.
+def _slices(values: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of records with about ``SLICE_BYTES`` of payload, one record at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start, done = 0, 0
+    while start < len(values):
+        end = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+        end = min(end, start + 1000)  # records without a payload take room, too
+        yield start, end - start
+        start, done = end, int(ends[end - 1])
+
+
+def decode_requests(records: DataFrame, attribute_keys: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """``REQUESTS`` from ``records`` with topic, partition, offset, arrival_ts and value, one row each.
 
     ``decode_error`` is ``'null_value'`` for a null payload, ``'undecodable'``
     when the bytes do not parse as a trace request, and null otherwise. An empty
-    payload is a valid request without spans. With ``attribute_keys`` the
-    decoder narrows its output: spans carry only those attributes, as columns
-    (see ``decoded_fields_type``), so attribute lists never leave Python.
+    payload is a valid request without spans. ``value`` is kept only where
+    decoding failed. With ``attribute_keys`` the decoder narrows its output:
+    spans carry only those attributes, as columns (see ``requests_type``), so
+    attribute lists never leave Python.
     """
     keys = None if attribute_keys is None else tuple(attribute_keys)
-    out_type = DECODED_PAYLOAD if keys is None else decoded_fields_type(keys)
-
-    def fn(values: pa.Array) -> pa.Array:
-        return _decode_batch(values, keys)
-
-    # Marked non-deterministic so the optimizer never copies the call into a
-    # pushed-down filter: each payload is parsed exactly once.
-    return F.arrow_udf(fn, out_type).asNondeterministic()(value)
+    envelope = ["topic", "partition", "offset", "arrival_ts"]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, size in _slices(batch["value"]):
+                part = batch.slice(start, size)
+                error, spans = _decode_batch(part["value"], keys).flatten()
+                failed = part["value"].take(pa.array(np.arange(size), mask=error.is_null().to_numpy(zero_copy_only=False)))
+                yield pa.RecordBatch.from_arrays(
+                    [*(part[c] for c in envelope), error, failed, spans],
+                    names=[*envelope, "decode_error", "value", "resource_spans"],
+                )
+
+    return records.select(*envelope, "value").mapInArrow(decode, REQUESTS if keys is None else requests_type(keys))
 
 
 # Ship this module's code with the function, so executors need not have the
