@@ -103,3 +103,9 @@ def test_first_deliveries_survive_restarts(spark, small_tables, scratch):
 def test_each_accepted_span_is_delivered(spark, small_tables):
     found = jobs.stream_first_deliveries(spark, small_tables).drop("arrival_ts").distinct()
     assert rows_of_spark(found) == rows_of_spark(jobs.ingest_spans(spark, small_tables).distinct())
+
+
+def test_spans_that_share_a_state_key_stay_apart(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(deliveries, "STATE_KEYS", 1)
+    found = jobs.stream_first_deliveries(spark, small_tables).drop("arrival_ts").distinct()
+    assert rows_of_spark(found) == rows_of_spark(jobs.ingest_spans(spark, small_tables).distinct())

@@ -2,13 +2,16 @@
 
 Equal spans meet in keyed state, which holds one arrival time for the digest of each
 span and forgets it after a time limit. Spark keeps the state in the stream's
-checkpoint, so its size follows the spans of that time and not the whole log.
+checkpoint, so its size follows the spans of that time and not the whole log. Each
+key stands for many digests, since Spark's work for a key takes far longer than
+looking up a span.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,8 @@ from tracemill.streaming.commits import attempt_path, commit, new_attempt, read_
 from tracemill.streaming.flows import DEFAULT_TRIGGER_INTERVAL, start
 
 DEFAULT_REMEMBER = 86_400  # seconds
+STATE_KEYS = 1 << 14  # digests are dealt over these; a stream's checkpoint keeps them as they are
+DIGEST_BYTES = 32
 FIRST = StructType([*CANONICAL_SPAN.fields, StructField("arrival_us", LongType())])
 
 
@@ -39,20 +44,27 @@ def first_deliveries(spans: DataFrame, remember: int = DEFAULT_REMEMBER) -> Data
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(batches).drop_duplicates("arrival_us").sort_values("arrival_us")
-        last, = state.getOption or (None,)
-        times, first = rows["arrival_us"].tolist(), []
-        for time in times:
+        digests, times = state.getOption or (b"", b"")
+        digests = [bytes(digests[i : i + DIGEST_BYTES]) for i in range(0, len(digests), DIGEST_BYTES)]
+        seen = dict(zip(digests, np.frombuffer(times, "<i8").tolist(), strict=True))
+        rows = pd.concat(batches).sort_values("arrival_us")
+        first = []
+        for digest, time in zip(map(bytes, rows["digest"]), rows["arrival_us"].tolist(), strict=True):
+            last = seen.get(digest)
             first.append(last is None or time - last > limit)
-            last = time if last is None else max(last, time)
-        state.update((last,))
-        state.setTimeoutTimestamp(max(last + limit, state.getCurrentWatermarkMs() * 1000) // 1000 + 1)
-        yield rows[first][[*CANONICAL_COLUMNS, "arrival_us"]]
-
+            seen[digest] = time if last is None else max(last, time)
+        watermark = state.getCurrentWatermarkMs() * 1000
+        seen = {digest: last for digest, last in seen.items() if last + limit >= watermark}
+        state.update((b"".join(seen), np.array(list(seen.values()), "<i8").tobytes()))
+        state.setTimeoutTimestamp(max(max(seen.values(), default=0) + limit, watermark) // 1000 + 1)
+        yield rows.loc[np.array(first), [*CANONICAL_COLUMNS, "arrival_us"]]
+
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*CANONICAL_COLUMNS)), 256))
     keyed = spans.withWatermark("arrival_ts", f"{remember} seconds").select(
-        *CANONICAL_COLUMNS, "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us"), F.sha2(F.to_json(F.struct(*CANONICAL_COLUMNS)), 256).alias("digest")
+        *CANONICAL_COLUMNS, "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us"), digest.alias("digest")
     )
-    found = keyed.groupBy("digest").applyInPandasWithState(judge, FIRST, "last long", "append", GroupStateTimeout.EventTimeTimeout)
+    keyed = keyed.withColumn("key", F.pmod(F.xxhash64("digest"), F.lit(STATE_KEYS)))
+    found = keyed.groupBy("key").applyInPandasWithState(judge, FIRST, "digests binary, times binary", "append", GroupStateTimeout.EventTimeTimeout)
     return found.select(*CANONICAL_COLUMNS, F.timestamp_micros("arrival_us").alias("arrival_ts"))
 
 
