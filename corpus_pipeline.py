@@ -23,7 +23,7 @@ from tracemill.llm.toxicity import toxicity
 from tracemill.operators.common import snapshot
 
 
-ROW, LEFT, LEAK = "_row", "_left_text", "_leaked_text"
+ROW, LEFT, LEAK, CUT, ABSENT = "_row", "_left_text", "_leaked_text", "_cut", "_absent"
 
 
 @F.pandas_udf(StringType())
@@ -32,6 +32,10 @@ def whole_characters(data: pd.Series) -> pd.Series:
     return data.map(lambda b: bytes(b).decode("utf-8", "ignore"), na_action="ignore")
 
 
+# Spark would decode all texts once more for a filter on them, in further Python workers.
+whole_characters = whole_characters.asNondeterministic()
+
+
 def with_own_ids(docs: DataFrame) -> tuple[DataFrame, str]:
     """The rows and the column that tells them apart: ``doc_id``, or a stored number if ids are missing or repeated."""
     doubtful = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
@@ -57,16 +61,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without passages that an earlier one has; those with nothing left go.
 
-    Bytes of a character that was cut in two are dropped.
+    Bytes of a character that was cut in two are dropped. The other columns travel
+    with the texts, so no text is sent a second time to join them.
     """
-    rows, key = with_own_ids(docs)
-    whole = F.size("removed") == 0
-    left = remove_repeated_strings(rows, key=None if key == "doc_id" else key).select(key, F.when(~whole, whole_characters("kept")).alias(LEFT))
-    rest = rows.join(left.where(f"{LEFT} is null or {LEFT} != ''"), key)
-    return rest.select(*(
-        F.coalesce(LEFT, "text").alias(c) if c == "text"
-        else F.coalesce(F.char_length(LEFT).cast("long"), c).alias(c) if c == "n_chars"
-        else F.col(c)
+    others = F.struct(F.col("text").isNull().alias(ABSENT), *(c for c in docs.columns if c != "text"))
+    cut = F.size("removed") > 0
+    left = remove_repeated_strings(docs.select("doc_id", "text", others.alias(ROW)), key=ROW).select(
+        ROW, cut.alias(CUT), F.when(cut, whole_characters(F.when(cut, F.col("kept")))).when(~F.col(ROW)[ABSENT], F.col("kept").cast("string")).alias(LEFT)
+    )
+    return left.where(f"not {CUT} or {LEFT} != ''").select(*(
+        F.col(LEFT).alias(c) if c == "text"
+        else F.when(F.col(CUT), F.char_length(LEFT).cast("long")).otherwise(F.col(ROW)[c]).alias(c) if c == "n_chars"
+        else F.col(ROW)[c].alias(c)
         for c in docs.columns
     ))
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import os
 
+import numpy as np
 import pytest
 from plain import ODD_TEXTS, documents, made_up_texts
 from pyspark.sql import functions as F
@@ -81,3 +83,25 @@ def test_whole_pipeline_packs_what_is_left(spark, small_tables):
     packed = corpus_pipeline.run(spark, small_tables)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
     assert 0 < packed.select("doc_id").distinct().count() <= spark.read.parquet(os.path.join(small_tables, "documents.parquet")).count()
+
+
+def test_cutting_passages_decodes_once_and_joins_nothing(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, tables)
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert "Join" not in plan
+
+
+def test_freed_memory_goes_back_to_the_system_after_a_full_collection():
+    def used() -> int:
+        with open("/proc/self/status") as status:
+            return next(int(line.split()[1]) for line in status if line.startswith("RssAnon")) >> 10
+
+    arrays = [np.ones(1 << 17) for _ in range(200)]  # 1 MB each
+    last = arrays.pop()  # what lies below it is not freed by itself
+    arrays.clear()
+    before = used()
+    gc.collect()
+    assert before - used() > 100
+    assert last.all()
