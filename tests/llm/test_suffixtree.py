@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -63,3 +64,20 @@ def test_contexts_of_more_than_two_words_count(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string, learn boolean")
     got = {r["doc_id"]: r["score"] for r in tree.score_texts(docs, F.col("learn")).collect()}
     assert got[200] > got[900] + 0.5
+
+
+def bytes_on_disk(spark) -> int:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return sum(os.path.getsize(os.path.join(at, name)) for folder in folders for at, _, names in os.walk(str(folder)) for name in names)
+
+
+def test_exchanged_data_stays_small(spark):
+    pick = random.Random(3)
+    words = ["".join(pick.choices("abcdefghijklmnop", k=6)) for _ in range(5000)]  # made up for the test
+    often = [1 / (k + 1) for k in range(len(words))]
+    texts = [(i, " ".join(pick.choices(words, often, k=400)), i % 7 != 0) for i in range(1500)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, learn boolean")
+    before = bytes_on_disk(spark)
+    scored = tree.score_texts(docs, F.col("learn"))
+    assert len(scored.collect()) == len(texts)
+    assert bytes_on_disk(spark) - before < 3.5 * sum(len(text) for _, text, _ in texts)
