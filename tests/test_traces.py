@@ -8,6 +8,7 @@ import random
 import pytest
 
 from tracemill.operators import critical, summaries
+from tracemill.plans import jobs
 from tracemill.schemas import CANONICAL_COLUMNS, CANONICAL_SPAN
 
 HOUR = 3_600_000
@@ -79,6 +80,26 @@ def test_peak_parallel_spans(spark):
     assert sorted(map(tuple, summaries.peak_parallel_spans(table(spark, spans).distinct()).collect())) == want
 
 
+def test_peak_counts_equal_spans_once_and_tells_others_apart(spark):
+    # Made-up spans whose texts differ only in nulls, empty texts or where one column ends.
+    texts = [("ab", "c"), ("a", "bc"), (None, "c"), ("", "c"), ("-", "c"), ("c", None), ("1:c", ""), ("", "1:c")]
+    spans = [{"span_id": a, "parent_span_id": b, "start_ms": 5, "end_ms": 5} for a, b in texts]
+    assert [tuple(r) for r in summaries.peak_parallel_spans(table(spark, spans * 3)).collect()] == [("x", "x", len(texts), 5)]
+
+
+def test_peak_of_spans_that_run_past_seconds_and_hours(spark):
+    times = [(10, 3 * HOUR), (999, 999), (HOUR - 1, HOUR), (HOUR, HOUR), (2 * HOUR + 1000, 2 * HOUR + 1999), (2 * HOUR + 2000, 2 * HOUR + 2000), (9, 8)]
+    spans = [{"start_ms": start, "end_ms": end} for start, end in times]
+    assert [tuple(r) for r in summaries.peak_parallel_spans(table(spark, spans)).collect()] == [("x", "x", 3, HOUR)]
+
+
+def test_peak_shuffles_only_application_and_times(spark, small_tables):
+    plan = jobs.peak_parallel_spans(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles
+    assert not [line for line in shuffles if "operation_fqn" in line or "host_name" in line or "trace_id" in line]
+
+
 @pytest.mark.parametrize("hours", [(None, None), (5 * HOUR, 40 * HOUR)])
 def test_latency_stays_within_its_error(spark, hours):
     spans = made_up_spans(4, 6000)

peak_parallel_spans: compare spans by a digest and shuffle half as much

Symptom: peak_parallel_spans shuffled 197 MB for 0.07 GB of input.
Evidence: 111 MB were whole span records, sent only to drop repeated ones; starts and ends were then sent twice as separate rows, 42 MB each time.
Fix: Application and times are shuffled with a SHA-256 digest of the other columns. Spans with equal start and end become one row, which is split into its start and end only in the task that adds them up.
Effect: at 1 GB of input CPU 813 -> 709 s, shuffle 2.35 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 52 -> 41 s, peak JVM execution memory of a task 252 -> 168 MB; at 6 GB of input CPU 3187 -> 2951 s, shuffle 14.30 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.83 GB, longest task 71 -> 70 s, peak JVM execution memory of a task 371 -> 369 MB; with hot keys, at 1 GB of input CPU 680 -> 778 s, shuffle 2.35 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 252 -> 168 MB.

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_MS = 60_000  # a slice has at most this many different times, however many spans run
-HOUR_MS, DAY_MS = 3_600_000, 86_400_000
+SECOND_MS, HOUR_MS, DAY_MS = 1_000, 3_600_000, 86_400_000
 APPLICATION = ["landscape_token", "app_name"]
 OPERATION = [*APPLICATION, "operation_fqn"]
 KLL_SIZE = 800  # ranks are off by less than half a percent, far within the two that are promised
@@ -19,27 +18,53 @@ THETA_LOG_SIZE = 14  # estimates are off by less than a percent as a rule
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
+def _digest(columns: list[str]) -> Column:
+    """SHA-256 digest of a row's text columns.
+
+    Each value stands behind its length in bytes, and nulls have a mark of their
+    own, so different rows never give the same text.
+    """
+    values = [F.coalesce(F.concat(F.octet_length(c), F.lit(":"), c), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*values), 256))
+
+
+def _joined_up(parts: DataFrame, *keys: str, by: str) -> DataFrame:
+    """One row per ``keys`` from the parts of its time, which follow each other in the order of ``by``.
+
+    ``n`` is by how much the number of running spans changes in a part. ``top`` is the
+    greatest number in it, counted from the part's start, with its negated time.
+    """
+    before = F.sum("n").over(Window.partitionBy(*keys).orderBy(by)) - F.col("n")
+    top = F.struct((before + F.col("top.running")).alias("running"), F.col("top.ms").alias("ms"))
+    return parts.withColumn("top", top).groupBy(*keys).agg(F.sum("n").alias("n"), F.max("top").alias("top"))
+
+
 def peak_parallel_spans(spans: DataFrame) -> DataFrame:
     """Greatest number of spans of each application that ran in one millisecond, and the first such one.
 
-    A span runs from ``start_ms`` to ``end_ms``, both included; one that ends before
-    it starts never runs. Starts and ends are summed up per millisecond and added up
-    within slices of a minute, so a dominant application is spread over its minutes;
-    what still runs at the start of a slice comes from one row per slice.
+    Equal spans count once. A span runs from ``start_ms`` to ``end_ms``, both included;
+    one that ends before it starts never runs. Columns that only tell spans apart are
+    shuffled as a digest, and spans with the same start and end go on as one row. That
+    row is sent whole to the second in which it starts and to the one in which it is
+    over, mostly the same, and becomes two changes there. Seconds are joined up to hours
+    and hours to the whole time, so a dominant application is spread over its seconds.
     """
-    changes = spans.where("end_ms >= start_ms").select(
-        *APPLICATION, F.inline(F.array(*(F.struct(at.alias("ms"), F.lit(n).alias("n")) for at, n in ((F.col("start_ms"), 1), (F.col("end_ms") + 1, -1)))))
-    )
-    changes = changes.groupBy(*APPLICATION, F.floor(F.col("ms") / SLICE_MS).alias("slice"), "ms").agg(F.sum("n").alias("n"))
-    inside = Window.partitionBy(*APPLICATION, "slice").orderBy("ms")
-    slices = changes.withColumn("running", F.sum("n").over(inside)).groupBy(*APPLICATION, "slice").agg(
-        F.sum("n").alias("n"), F.max(F.struct("running", (-F.col("ms")).alias("ms"))).alias("top")
-    )
-    before = F.sum("n").over(Window.partitionBy(*APPLICATION).orderBy("slice")) - F.col("n")
-    tops = slices.select(*APPLICATION, F.struct((before + F.col("top.running")).alias("running"), F.col("top.ms").alias("ms")).alias("top"))
-    return tops.groupBy(*APPLICATION).agg(F.max("top").alias("top")).select(
-        *APPLICATION, F.col("top.running").alias("peak"), (-F.col("top.ms")).alias("peak_ms")
-    )
+
+    def second(ms: Column) -> Column:
+        return F.floor(ms / SECOND_MS)
+
+    times = [*APPLICATION, "start_ms", "end_ms"]
+    others = _digest([c for c in spans.columns if c not in times]).alias("others")
+    runs = spans.where("end_ms >= start_ms").select(*times, others).groupBy(*times).agg(F.count_distinct("others").alias("spans"))
+    start, over = F.col("start_ms"), F.col("end_ms") + 1
+    runs = runs.withColumn("second", F.explode(F.array_distinct(F.array(second(start), second(over))))).repartition(*APPLICATION, "second")
+    both = F.array(*(F.struct(ms.alias("ms"), n.alias("n")) for ms, n in ((start, F.col("spans")), (over, -F.col("spans")))))
+    changes = runs.select(*APPLICATION, "second", F.inline(both)).where(second(F.col("ms")) == F.col("second"))
+    # Changes of one millisecond are peers in the window, so each of them sees the number after all of them.
+    changes = changes.withColumn("top", F.struct(F.col("n").alias("running"), (-F.col("ms")).alias("ms")))
+    seconds = _joined_up(changes, *APPLICATION, "second", by="ms").withColumn("hour", F.floor(F.col("second") * SECOND_MS / HOUR_MS))
+    whole = _joined_up(_joined_up(seconds, *APPLICATION, "hour", by="second"), *APPLICATION, by="hour")
+    return whole.select(*APPLICATION, F.col("top.running").alias("peak"), (-F.col("top.ms")).alias("peak_ms"))
 
 
 def hourly_durations(spans: DataFrame) -> DataFrame:

@@ -325,7 +325,7 @@ def critical_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def peak_parallel_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many spans of each application ran at once at its busiest moment."""
-    return summaries.peak_parallel_spans(ingest_span_rows(spark, tables_dir).distinct())
+    return summaries.peak_parallel_spans(ingest_span_rows(spark, tables_dir))
 
 
 def operation_latency(
